@@ -46,7 +46,7 @@ def product_text(raw: Column) -> Column:
     """
     tokens = F.regexp_extract_all(raw, F.lit(_QUOTED), 0)
     as_list = F.array_join(F.transform(tokens, _unquote), ", ")
-    single = _unquote(F.trim(raw, " \t"))
+    single = _unquote(F.trim(raw, F.lit(" \t")))
     return (
         F.when(raw.rlike(_LIST_LITERAL), as_list)
         .when(raw.rlike(_STRING_LITERAL), single)

@@ -1,9 +1,9 @@
 """Checks and parsing of landing lines, and reports about landing files.
 
-All functions take a landing frame (file_name, received_at, csv_text) and
-build on ``sources.landing.checked_files``, which validates each file inside
-its own row. The file verdict (all 13 header names present and every line
-valid) is therefore known before the lines are exploded, without a shuffle.
+All functions take a landing frame (file_name, received_at, csv_text). Lines
+are exploded and parsed by ``sources.landing``; the per-file verdict (all 13
+header names present and every line valid) is a small per-file aggregate
+joined back to the lines where a job needs it.
 """
 
 from __future__ import annotations
@@ -12,33 +12,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions import landing_rules as rules
-from tillsight.schema import FACT_COLUMNS
-from tillsight.sources.landing import checked_files, with_structure, raw_record, _fields
-
-
-def _exploded(files: DataFrame) -> DataFrame:
-    checked = checked_files(files)
-    return checked.select(
-        "file_name", "received_at", "header_ok", "file_ok", F.inline("lines")
-    )
+from tillsight.sources.landing import (
+    checked_lines,
+    file_checks,
+    landing_lines,
+    with_file_verdict,
+    with_structure,
+)
 
 
 def fact_row(lines: DataFrame) -> DataFrame:
-    """Typed fact columns from checked lines that passed every rule."""
+    """Typed fact columns (plus file_name, line_no) from checked lines."""
     return lines.select(
-        F.col("transaction_id"),
-        F.col("transaction_ts"),
-        F.coalesce(F.col("raw.Customer_Name"), F.lit("")).alias("customer_name"),
-        F.col("product"),
-        F.col("total_items"),
-        F.col("total_cost"),
-        F.coalesce(F.col("raw.Payment_Method"), F.lit("")).alias("payment_method"),
-        F.coalesce(F.col("raw.City"), F.lit("")).alias("city"),
-        F.coalesce(F.col("raw.Store_Type"), F.lit("")).alias("store_type"),
-        rules.discount_flag(F.col("raw.Discount_Applied")).alias("discount_applied"),
-        F.coalesce(F.col("raw.Customer_Category"), F.lit("")).alias("customer_category"),
-        F.coalesce(F.col("raw.Season"), F.lit("")).alias("season"),
-        rules.promotion_text(F.col("raw.Promotion")).alias("promotion"),
+        F.col("parsed_transaction_id").alias("transaction_id"),
+        F.col("parsed_transaction_ts").alias("transaction_ts"),
+        F.coalesce(F.col("Customer_Name"), F.lit("")).alias("customer_name"),
+        F.col("parsed_product").alias("product"),
+        F.col("parsed_total_items").alias("total_items"),
+        F.col("parsed_total_cost").alias("total_cost"),
+        F.coalesce(F.col("Payment_Method"), F.lit("")).alias("payment_method"),
+        F.coalesce(F.col("City"), F.lit("")).alias("city"),
+        F.coalesce(F.col("Store_Type"), F.lit("")).alias("store_type"),
+        rules.discount_flag(F.col("Discount_Applied")).alias("discount_applied"),
+        F.coalesce(F.col("Customer_Category"), F.lit("")).alias("customer_category"),
+        F.coalesce(F.col("Season"), F.lit("")).alias("season"),
+        rules.promotion_text(F.col("Promotion")).alias("promotion"),
         F.col("file_name"),
         F.col("line_no"),
     )
@@ -53,24 +51,23 @@ def validate_landing_rows(files: DataFrame) -> DataFrame:
     failing rule of the line (bad_product, bad_id, bad_date, bad_items,
     bad_cost) or NULL. The rejected rows form the quarantine output.
     """
-    checked = checked_files(files)
-    bad_header = checked.filter(~F.col("header_ok")).select(
+    lines = checked_lines(files).filter(F.col("header_ok"))
+    checks = file_checks(files, lines)
+    bad_header = checks.filter(~F.col("header_ok")).select(
         "file_name",
         F.lit(0).cast("long").alias("line_no"),
         F.lit(False).alias("line_ok"),
         F.lit(False).alias("file_ok"),
         F.lit("missing_column").alias("reason"),
     )
-    lines = checked.filter(F.col("header_ok")).select(
-        "file_name", "file_ok", F.inline("lines")
-    ).select(
+    good_header = with_file_verdict(lines, checks).select(
         "file_name",
         "line_no",
         F.col("reason").isNull().alias("line_ok"),
         "file_ok",
         "reason",
     )
-    return lines.unionByName(bad_header)
+    return good_header.unionByName(bad_header)
 
 
 def quarantine(files: DataFrame) -> DataFrame:
@@ -84,14 +81,15 @@ def parse_transaction_rows(files: DataFrame) -> DataFrame:
     Only files whose header holds all 13 names take part. Columns: the 13 fact
     columns, file_name and line_no.
     """
-    lines = _exploded(files).filter(F.col("header_ok") & F.col("reason").isNull())
+    lines = checked_lines(files).filter(F.col("header_ok") & F.col("reason").isNull())
     return fact_row(lines)
 
 
 def loadable_rows(files: DataFrame) -> DataFrame:
-    """Fact rows of the files that load as a whole (every line valid)."""
-    lines = _exploded(files).filter(F.col("file_ok"))
-    return fact_row(lines)
+    """Fact rows of the files that load as a whole (header complete, every line valid)."""
+    lines = checked_lines(files).filter(F.col("header_ok"))
+    checks = file_checks(files, lines)
+    return fact_row(with_file_verdict(lines, checks).filter(F.col("file_ok")))
 
 
 def file_verdicts(files: DataFrame) -> DataFrame:
@@ -99,9 +97,9 @@ def file_verdicts(files: DataFrame) -> DataFrame:
 
     ``reason`` names the missing header columns or the first failing line.
     """
-    checked = checked_files(files)
-    first_bad = F.filter("lines", lambda r: r["reason"].isNotNull())
-    return checked.select(
+    lines = checked_lines(files).filter(F.col("header_ok"))
+    checks = file_checks(files, lines)
+    return checks.select(
         "file_name",
         "received_at",
         F.col("line_count").alias("lines"),
@@ -111,11 +109,9 @@ def file_verdicts(files: DataFrame) -> DataFrame:
             F.concat(F.lit("missing_column: "), F.array_join("missing", ", ")),
         )
         .when(
-            F.size(first_bad) > 0,
+            F.col("first_bad").isNotNull(),
             F.concat(
-                F.element_at(first_bad, 1)["reason"],
-                F.lit(" at line "),
-                F.element_at(first_bad, 1)["line_no"].cast("string"),
+                F.col("first_bad.reason"), F.lit(" at line "), F.col("first_bad.line_no").cast("string")
             ),
         )
         .alias("reason"),
@@ -128,18 +124,24 @@ def landing_file_report(files: DataFrame) -> DataFrame:
     first_ts and last_ts span the valid lines of the file (NULL when none is
     valid or the header is incomplete).
     """
-    checked = checked_files(files)
-    good_ts = F.transform(
-        F.filter("lines", lambda r: r["reason"].isNull() & F.col("header_ok")),
-        lambda r: r["transaction_ts"],
+    lines = checked_lines(files)
+    per_file = lines.groupBy("file_name").agg(
+        F.count(F.lit(1)).cast("long").alias("lines"),
+        F.min(F.when(F.col("header_ok") & F.col("reason").isNull(), F.col("parsed_transaction_ts"))).alias("first_ts"),
+        F.max(F.when(F.col("header_ok") & F.col("reason").isNull(), F.col("parsed_transaction_ts"))).alias("last_ts"),
+        F.count_if(F.col("reason").isNotNull()).alias("_bad"),
+    )
+    heads = with_structure(files).select(
+        "file_name", "received_at", (F.size("missing") == 0).alias("header_ok")
     )
-    return checked.select(
+    joined = heads.join(per_file, "file_name", "left")
+    return joined.select(
         "file_name",
         "received_at",
-        F.col("line_count").alias("lines"),
-        F.col("file_ok").alias("loadable"),
-        F.array_min(good_ts).alias("first_ts"),
-        F.array_max(good_ts).alias("last_ts"),
+        F.coalesce(F.col("lines"), F.lit(0)).cast("long").alias("lines"),
+        (F.col("header_ok") & (F.coalesce(F.col("_bad"), F.lit(0)) == 0)).alias("loadable"),
+        "first_ts",
+        "last_ts",
     )
 
 
@@ -148,19 +150,16 @@ def late_landing_rows(files: DataFrame, max_lag_days: int = 7) -> DataFrame:
 
     lag_days counts calendar days from the sale date to the arrival date.
     """
-    lines = _exploded(files).filter(F.col("header_ok") & F.col("reason").isNull())
-    lag = F.datediff(F.to_date("received_at"), F.to_date("transaction_ts")).cast("long")
-    return (
-        lines.select(
-            "file_name",
-            "line_no",
-            "transaction_id",
-            "transaction_ts",
-            "received_at",
-            lag.alias("lag_days"),
-        )
-        .filter(F.col("lag_days") > F.lit(max_lag_days))
-    )
+    lines = checked_lines(files).filter(F.col("header_ok") & F.col("reason").isNull())
+    lag = F.datediff(F.to_date("received_at"), F.to_date("parsed_transaction_ts")).cast("long")
+    return lines.select(
+        "file_name",
+        "line_no",
+        F.col("parsed_transaction_id").alias("transaction_id"),
+        F.col("parsed_transaction_ts").alias("transaction_ts"),
+        "received_at",
+        lag.alias("lag_days"),
+    ).filter(F.col("lag_days") > F.lit(max_lag_days))
 
 
 def normalize_products(files: DataFrame) -> DataFrame:
@@ -168,20 +167,8 @@ def normalize_products(files: DataFrame) -> DataFrame:
 
     product is NULL when the text is not a list or string literal.
     """
-    structured = with_structure(files).filter(
-        F.array_position(F.col("header"), F.lit("Product")) > 0
-    )
-    per_line = structured.select(
-        "file_name",
-        F.transform(
-            "data_lines",
-            lambda line, i: F.struct(
-                (i + F.lit(1)).cast("long").alias("line_no"),
-                rules.product_text(raw_record(_fields(line))["Product"]).alias("product"),
-            ),
-        ).alias("rows"),
-    )
-    return per_line.select("file_name", F.inline("rows"))
+    lines = landing_lines(files).filter(~F.array_contains("missing", "Product"))
+    return lines.select("file_name", "line_no", rules.product_text(F.col("Product")).alias("product"))
 
 
 def duplicate_landing_files(files: DataFrame) -> DataFrame:

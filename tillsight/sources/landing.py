@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.functions import landing_rules as rules
+from tillsight.functions.arrays import bind
 from tillsight.schema import CSV_HEADER
 
 # Fields read per line; later fields are ignored, as are columns beyond this
@@ -24,7 +25,21 @@ CSV_OPTIONS = {"escape": '"', "quote": '"', "sep": ",", "mode": "PERMISSIVE"}
 
 def read_landing_table(spark: SparkSession, path: str) -> DataFrame:
     """Landing files stored as a Parquet table of (file_name, received_at, csv_text)."""
-    return spark.read.parquet(path).select("file_name", "received_at", "csv_text")
+    return spread(spark.read.parquet(path).select("file_name", "received_at", "csv_text"))
+
+
+def spread(files: DataFrame) -> DataFrame:
+    """Spread files over the cluster's cores when the read yields fewer partitions.
+
+    A landing table of a few large rows can come back as a single Parquet
+    split, which would parse every file in one task. Parsing costs far more
+    than moving the raw text, so such a read is redistributed round-robin;
+    a read that already has enough partitions is left alone.
+    """
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() < cores:
+        return files.repartition(cores)
+    return files
 
 
 def read_landing_folder(spark: SparkSession, path: str) -> DataFrame:
@@ -44,83 +59,155 @@ def read_landing_folder(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _fields(line: Column) -> Column:
-    parsed = F.from_csv(line, _FIELD_SCHEMA, CSV_OPTIONS)
-    return F.array(*[parsed[f"_c{i}"] for i in range(MAX_FIELDS)])
+def _lines(text: Column) -> Column:
+    return F.array_remove(F.split(text, r"\r?\n"), "")
 
 
-def _lines(text: Column) -> Column:
-    return F.filter(F.split(text, r"\r?\n"), lambda line: line != F.lit(""))
+def _parse(line: Column) -> Column:
+    return F.from_csv(line, _FIELD_SCHEMA, CSV_OPTIONS)
 
 
 def with_structure(files: DataFrame) -> DataFrame:
-    """Add ``header`` (field names), ``data_lines`` and ``missing`` (absent names)."""
-    all_lines = _lines(F.col("csv_text"))
+    """Add ``header`` (field names), ``positions`` (1-based place of each of the
+    13 names in the header, 0 when absent), ``missing`` (absent names) and
+    ``data_lines`` (the lines after the header). One row per file."""
+    staged = (
+        files.withColumn("_all", _lines(F.col("csv_text")))
+        .withColumn("_hdr", _parse(F.element_at(F.col("_all"), 1)))
+        .withColumn("header", F.array(*[F.col(f"_hdr._c{i}") for i in range(MAX_FIELDS)]))
+        .drop("_hdr")
+    )
     return (
-        files.withColumn("_all", all_lines)
-        .withColumn("header", _fields(F.element_at(F.col("_all"), 1)))
-        .withColumn("data_lines", F.slice(F.col("_all"), 2, F.greatest(F.size("_all"), F.lit(1))))
+        staged.withColumn(
+            "positions",
+            F.array(*[F.array_position(F.col("header"), F.lit(h)).cast("int") for h in CSV_HEADER]),
+        )
         .withColumn(
             "missing",
-            F.filter(
-                F.array(*[F.lit(h) for h in CSV_HEADER]),
-                lambda h: F.array_position(F.col("header"), h) == 0,
+            bind(
+                F.col("header"),
+                lambda header: F.filter(
+                    F.array(*[F.lit(h) for h in CSV_HEADER]),
+                    lambda h: F.array_position(header, h) == 0,
+                ),
             ),
         )
+        .withColumn("data_lines", F.slice(F.col("_all"), 2, F.greatest(F.size("_all"), F.lit(1))))
         .drop("_all")
     )
 
 
-def _by_name(fields: Column, name: str) -> Column:
-    pos = F.array_position(F.col("header"), F.lit(name)).cast("int")
-    return F.when(pos > 0, F.try_element_at(fields, pos))
-
-
-def raw_record(fields: Column) -> Column:
-    """The 13 header-named fields of one parsed line, as a struct of strings."""
-    return F.struct(*[_by_name(fields, h).alias(h) for h in CSV_HEADER])
-
-
-def checked_record(line: Column, index: Column) -> Column:
-    """One line: its number, raw fields, parsed values and first failing rule."""
-    raw = raw_record(_fields(line))
-    product = rules.product_text(raw["Product"])
-    tid = rules.transaction_id(raw["Transaction_ID"])
-    ts = rules.sale_time(raw["Date"])
-    n_items = rules.total_items(raw["Total_Items"])
-    cost = rules.total_cost(raw["Total_Cost"])
-    return F.struct(
-        (index + F.lit(1)).cast("long").alias("line_no"),
-        raw.alias("raw"),
-        product.alias("product"),
-        tid.alias("transaction_id"),
-        ts.alias("transaction_ts"),
-        n_items.alias("total_items"),
-        cost.alias("total_cost"),
-        rules.first_failure(product, tid, ts, n_items, cost).alias("reason"),
-    )
-
+def landing_lines(files: DataFrame) -> DataFrame:
+    """One row per data line with its file's context and raw fields.
 
-def checked_files(files: DataFrame) -> DataFrame:
-    """One row per file with every line checked and the file verdict.
-
-    Columns: file_name, received_at, header_ok, missing, lines (array of
-    checked records), line_count, file_ok. All work stays inside the file's row.
+    Columns: file_name, received_at, header_ok, missing, line_no and the 13
+    header-named raw fields (NULL when blank, short or absent from the
+    header). Lines are exploded first, a narrow step, so the per-line
+    parsing below runs as ordinary generated code with each line parsed once.
     """
     structured = with_structure(files)
-    checked = structured.select(
+    exploded = structured.select(
         "file_name",
         "received_at",
         (F.size("missing") == 0).alias("header_ok"),
         "missing",
-        F.transform("data_lines", checked_record).alias("lines"),
+        "positions",
+        F.posexplode("data_lines").alias("_pos", "_line"),
+    )
+    parsed = exploded.withColumn("_p", _parse(F.col("_line"))).withColumn(
+        "_fields", F.array(*[F.col(f"_p._c{i}") for i in range(MAX_FIELDS)])
+    )
+    positions = F.col("positions")
+    raw_fields = F.struct(
+        *[
+            F.when(positions[k] > 0, F.try_element_at(F.col("_fields"), positions[k])).alias(h)
+            for k, h in enumerate(CSV_HEADER)
+        ]
     )
-    return checked.withColumn("line_count", F.size("lines").cast("long")).withColumn(
-        "file_ok",
-        F.col("header_ok") & F.forall("lines", lambda r: r["reason"].isNull()),
+    # The one-element inline is a plan barrier: filters on the raw fields stay
+    # above it instead of being rewritten into copies of the CSV parse.
+    return parsed.select(
+        "file_name",
+        "received_at",
+        "header_ok",
+        "missing",
+        (F.col("_pos") + F.lit(1)).cast("long").alias("line_no"),
+        F.inline(F.array(raw_fields)),
     )
 
 
+def checked_lines(files: DataFrame) -> DataFrame:
+    """Every data line with its parsed values and first failing rule (``reason``).
+
+    Parsed values are named ``parsed_<fact column>``; they are NULL where the
+    field breaks its rule.
+    """
+    raw = landing_lines(files)
+    typed = raw.select(
+        "*",
+        rules.product_text(F.col("Product")).alias("parsed_product"),
+        rules.transaction_id(F.col("Transaction_ID")).alias("parsed_transaction_id"),
+        rules.sale_time(F.col("Date")).alias("parsed_transaction_ts"),
+        rules.total_items(F.col("Total_Items")).alias("parsed_total_items"),
+        rules.total_cost(F.col("Total_Cost")).alias("parsed_total_cost"),
+    )
+    return typed.withColumn(
+        "reason",
+        rules.first_failure(
+            F.col("parsed_product"),
+            F.col("parsed_transaction_id"),
+            F.col("parsed_transaction_ts"),
+            F.col("parsed_total_items"),
+            F.col("parsed_total_cost"),
+        ),
+    )
+
+
+# Largest number of files whose verdicts are broadcast to the line rows; above
+# it the verdicts are joined by a shuffle on file_name.
+BROADCAST_FILE_LIMIT = 2_000_000
+
+
+def file_checks(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """One row per file: file_name, received_at, header_ok, missing, line_count,
+    file_ok and first_bad (line_no, reason) of the first failing line.
+
+    Lines of one file sit in one partition after the explode, so the partial
+    aggregate already reduces them to one row per file before the shuffle.
+    """
+    per_file = lines.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("line_count"),
+        F.min(F.when(F.col("reason").isNotNull(), F.struct("line_no", "reason"))).alias("first_bad"),
+    )
+    heads = with_structure(files).select(
+        "file_name", "received_at", (F.size("missing") == 0).alias("header_ok"), "missing"
+    )
+    out = heads.join(per_file, "file_name", "left")
+    return out.select(
+        "file_name",
+        "received_at",
+        "header_ok",
+        "missing",
+        F.coalesce(F.col("line_count"), F.lit(0)).cast("long").alias("line_count"),
+        (F.col("header_ok") & F.col("first_bad").isNull()).alias("file_ok"),
+        "first_bad",
+    )
+
+
+def with_file_verdict(lines: DataFrame, checks: DataFrame) -> DataFrame:
+    """Attach each file's ``file_ok`` to its lines.
+
+    The verdicts are one small row per file. They are broadcast when the
+    landing batch holds at most ``BROADCAST_FILE_LIMIT`` files (counted
+    first), and joined through a shuffle otherwise.
+    """
+    verdicts = checks.select("file_name", "file_ok")
+    n_files = checks.count()
+    if n_files <= BROADCAST_FILE_LIMIT:
+        verdicts = F.broadcast(verdicts)
+    return lines.join(verdicts, "file_name", "inner")
+
+
 def csv_scan(files: DataFrame) -> DataFrame:
     """Every data line of every file as raw text columns matched by header name.
 
@@ -129,17 +216,4 @@ def csv_scan(files: DataFrame) -> DataFrame:
     field missing because the line is short, or a column absent from that
     file's header is NULL; extra fields are ignored. Nothing is validated.
     """
-    structured = with_structure(files)
-    per_line = structured.select(
-        "file_name",
-        F.transform(
-            "data_lines",
-            lambda line, i: F.struct(
-                (i + F.lit(1)).cast("long").alias("line_no"),
-                raw_record(_fields(line)).alias("raw"),
-            ),
-        ).alias("rows"),
-    )
-    return per_line.select("file_name", F.inline("rows")).select(
-        "file_name", "line_no", *[F.col(f"raw.{h}").alias(h) for h in CSV_HEADER]
-    )
+    return landing_lines(files).select("file_name", "line_no", *CSV_HEADER)
