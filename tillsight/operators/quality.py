@@ -118,3 +118,23 @@ SELECT CAST(year(transaction_ts) AS BIGINT) AS year, count(*) AS total_rows,
                       ELSE len(string_split(product, ', ')) END) AS BIGINT) AS short_rows
 FROM pos_transactions GROUP BY 1
 """
+
+_FOLD = "lower(trim(nfc_normalize({c}), ' \t'))"
+
+FACT_COLUMN_PROFILE_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name, CAST(count_if({c} = '') AS BIGINT) AS blank_rows,
+       CAST(count_if(regexp_matches({c}, '^\\s|\\s$')) AS BIGINT) AS padded_rows,
+       count(DISTINCT {c}) AS distinct_values,
+       count(DISTINCT {_FOLD.format(c=c)}) AS distinct_folded
+FROM pos_transactions"""
+    for c in TEXT_COLUMNS
+)
+
+LABEL_VARIANTS_SQL = " UNION ALL ".join(
+    f"""SELECT column_name, folded_value, raw_value, row_count FROM (
+  SELECT '{c}' AS column_name, {_FOLD.format(c=c)} AS folded_value, {c} AS raw_value,
+         count(*) AS row_count,
+         count(*) OVER (PARTITION BY {_FOLD.format(c=c)}) AS variants
+  FROM pos_transactions GROUP BY {c}) WHERE variants >= 2"""
+    for c in LABEL_COLUMNS
+)

@@ -56,13 +56,13 @@ def load_transactions(files: DataFrame, fact_table: str = FACT_TABLE) -> DataFra
     verdicts = file_verdicts(files).cache()
     done = ledger.filter(F.col("loaded")).select("file_name").distinct()
     pending = verdicts.join(done, "file_name", "left_anti")
-    rejected = pending.filter(~F.col("loaded"))
+    rejected = pending.filter(~F.col("loadable"))
     n_rejected = rejected.count()
     if n_rejected:
         log.warning("%d landing files rejected; see %s", n_rejected, ledger_name)
 
     accepted_files = files.join(
-        pending.filter(F.col("loaded")).select("file_name"), "file_name", "left_semi"
+        pending.filter(F.col("loadable")).select("file_name"), "file_name", "left_semi"
     )
     new_rows = loadable_rows(accepted_files)
     table_append(new_rows.select(*FACT_COLUMNS), fact_table)
