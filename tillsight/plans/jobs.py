@@ -401,3 +401,21 @@ def approx_top_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_transactions_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     return approximate.sample_transactions_by_city(fact(spark, data_dir))
+
+
+# Models ----------------------------------------------------------------------
+
+
+def customer_segments_kmeans(spark: SparkSession, data_dir: str, as_of: str = REPORT_DATE) -> DataFrame:
+    """Four k-means customer segments over standardized RFM features."""
+    from tillsight.operators.segmentation import customer_features, kmeans_segments
+
+    return kmeans_segments(customer_features(fact(spark, data_dir), as_of), k=4)
+
+
+def promo_uptake_model(spark: SparkSession, data_dir: str, cutoff: str = "2023-07-01") -> DataFrame:
+    """Train and save the promotion uptake model; score rows from ``cutoff`` on."""
+    from tillsight.operators.promo_model import promo_uptake
+
+    path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/models/promo_uptake"
+    return promo_uptake(fact(spark, data_dir), path, cutoff)
