@@ -17,21 +17,20 @@ from tillsight.functions.text import basket_items
 
 
 def item_counts(tx: DataFrame) -> DataFrame:
-    """Per item: baskets listing it at least once, and total listings."""
-    # One (item, times listed) pair per distinct item of each basket.
-    per_row = tx.select(
-        F.explode(
-            F.transform(
-                F.array_distinct(basket_items("product")),
-                lambda i: F.struct(
-                    i.alias("item"),
-                    F.size(F.filter(basket_items("product"), lambda x: x == i)).alias("times"),
-                ),
-            )
-        ).alias("p")
-    ).select("p.item", "p.times")
-    return per_row.groupBy("item").agg(
-        n().alias("baskets"), F.sum("times").cast("long").alias("occurrences")
+    """Per item: baskets listing it at least once, and total listings.
+
+    Each basket explodes its distinct items; an item's listings in that
+    basket are the basket size minus the size left after removing the item.
+    """
+    with_items = tx.select(basket_items("product").alias("listed"))
+    per_item = with_items.select("listed", F.explode(F.array_distinct("listed")).alias("item"))
+    counted = per_item.select(
+        "item",
+        F.size(F.array_remove(F.col("listed"), F.col("item"))).alias("_rest"),
+        F.size("listed").alias("_all"),
+    )
+    return counted.groupBy("item").agg(
+        n().alias("baskets"), F.sum(F.col("_all") - F.col("_rest")).cast("long").alias("occurrences")
     )
 
 
@@ -44,23 +43,23 @@ def product_pairs(tx: DataFrame, k: int = 50) -> DataFrame:
     """The ``k`` pairs of different items bought together in most baskets.
 
     Each basket emits each unordered pair of its distinct items once (item_a
-    the smaller by code point). A basket of m distinct items emits
-    m(m-1)/2 pairs, bounded by that one row's size; large baskets count in
-    full. Pair counts combine on each partition before the shuffle.
+    the smaller by code point): every item is exploded with its position in
+    the sorted distinct list, then paired with the items after it by a second
+    explode. A basket of m distinct items emits m(m-1)/2 pairs, bounded by
+    that one row's size; large baskets count in full. Both explodes run as
+    generated code, and pair counts combine on each partition before the
+    shuffle.
     """
-    distinct_sorted = F.array_sort(F.array_distinct(basket_items("product")))
-    pairs = F.flatten(
-        F.transform(
-            distinct_sorted,
-            lambda a, i: F.transform(
-                F.slice(distinct_sorted, i + 2, F.greatest(F.size(distinct_sorted), F.lit(1))),
-                lambda b: F.struct(a.alias("item_a"), b.alias("item_b")),
-            ),
-        )
+    distinct_sorted = tx.select(
+        F.array_sort(F.array_distinct(basket_items("product"))).alias("items")
+    )
+    firsts = distinct_sorted.select("items", F.posexplode("items").alias("pos", "item_a"))
+    pairs = firsts.select(
+        "item_a",
+        F.explode(F.slice("items", F.col("pos") + 2, F.greatest(F.size("items"), F.lit(1)))).alias("item_b"),
     )
-    exploded = tx.select(F.explode(pairs).alias("p")).select("p.item_a", "p.item_b")
     return (
-        exploded.groupBy("item_a", "item_b")
+        pairs.groupBy("item_a", "item_b")
         .agg(n().alias("baskets"))
         .orderBy(F.desc("baskets"), F.asc("item_a"), F.asc("item_b"))
         .limit(k)

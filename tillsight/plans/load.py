@@ -1,83 +1,115 @@
 """Load job: landing CSV files into the fact table, each file all or nothing.
 
-Steps: check every file's header and lines (inside the file's row, no
-shuffle); create the namespace and fact table if absent; append the rows of
-every accepted file that the load ledger has not seen; record each file's
-verdict in the ledger. Rejected files append nothing and are recorded with
-their reason. A retry after a failed or stopped run skips files the ledger
-already lists as loaded, so each file is appended once.
+Steps: check every file's header and lines; create the namespace and fact
+table if absent; stage the rows of every accepted file that the load ledger
+has not seen under a folder of this load; append the staged rows to the fact
+table; record each file's verdict in the ledger. Rejected files append nothing
+and are recorded with their reason. A retry after a failed or stopped run
+skips files the ledger already lists as loaded (same name and same SHA-256
+of the text), so each file is appended once; a different file that reuses a
+name is a new file.
+Lines are parsed once per load: the checked lines are persisted while the
+verdicts and the staged rows are derived from them.
 """
 
 from __future__ import annotations
 
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.operators.landing import file_verdicts, loadable_rows
+from tillsight.operators.landing import fact_row
 from tillsight.plans.catalog import ensure_database, table_append, table_create
 from tillsight.schema import FACT_COLUMNS, FACT_TABLE
-from tillsight.session import database_location
+from tillsight.session import database_location, unique_suffix
+from tillsight.sources.landing import checked_lines, file_checks, with_file_verdict
 
 log = logging.getLogger(__name__)
 
-LEDGER_COLUMNS = "file_name string, received_at timestamp_ntz, loaded boolean, reason string, line_count bigint, recorded_at timestamp"
+LEDGER_COLUMNS = (
+    "file_name string, digest string, received_at timestamp_ntz, loaded boolean, reason string, "
+    "line_count bigint, load_id string, recorded_at timestamp"
+)
 
 
 def ledger_table_for(fact_table: str) -> str:
     return f"{fact_table}_load_ledger"
 
 
-def _ensure_ledger(spark, ledger: str) -> DataFrame:
+def _ensure_ledger(spark, ledger: str) -> tuple[DataFrame, str]:
     db, _, name = ledger.rpartition(".")
     ensure_database(spark, db)
+    location = f"{database_location(spark, db)}/{name}"
     if not spark.catalog.tableExists(ledger):
-        location = f"{database_location(spark, db)}/{name}"
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS `{db}`.`{name}` ({LEDGER_COLUMNS}) USING parquet LOCATION '{location}'"
         )
-    return spark.table(ledger)
+    return spark.table(ledger), location
 
 
 def load_transactions(files: DataFrame, fact_table: str = FACT_TABLE) -> DataFrame:
-    """Load landing files into ``fact_table`` and return the accepted rows.
+    """Load landing files into ``fact_table`` and return the accepted files' rows.
 
-    Returns the fact rows of every accepted file, with file_name, whether they
-    were appended by this call or by an earlier attempt of the same load.
-    Rejected files are listed in the ledger table ``<fact_table>_load_ledger``
-    with the reason.
+    Returns the fact rows, with file_name, of every accepted file of
+    ``files``: those appended now and those an earlier attempt appended. Rejected files are listed in the ledger table
+    ``<fact_table>_load_ledger`` with the reason; the staged rows of each load
+    stay beside the ledger under ``_loads/<load id>`` as its audit trail.
     """
     spark = files.sparkSession
     table_create(spark, fact_table)
     ledger_name = ledger_table_for(fact_table)
-    ledger = _ensure_ledger(spark, ledger_name)
-
-    verdicts = file_verdicts(files).cache()
-    done = ledger.filter(F.col("loaded")).select("file_name").distinct()
-    pending = verdicts.join(done, "file_name", "left_anti")
-    rejected = pending.filter(~F.col("loadable"))
-    n_rejected = rejected.count()
+    ledger, ledger_location = _ensure_ledger(spark, ledger_name)
+    load_id = unique_suffix()
+
+    keyed = files.withColumn("digest", F.sha2(F.col("csv_text"), 256))
+    done = ledger.filter(F.col("loaded")).select("file_name", "digest", "load_id").distinct()
+    # Files an earlier load appended. Read lazily, the ledger will also hold
+    # this load's rows, which are excluded by their load id.
+    earlier = keyed.select("file_name", "digest").join(
+        done.filter(F.col("load_id") != F.lit(load_id)), ["file_name", "digest"]
+    )
+    pending_files = keyed.join(done, ["file_name", "digest"], "left_anti")
+    lines = checked_lines(pending_files).filter(F.col("header_ok")).persist(StorageLevel.MEMORY_AND_DISK)
+    checks = file_checks(pending_files, lines).persist(StorageLevel.MEMORY_AND_DISK)
+    n_rejected = checks.filter(~F.col("file_ok")).count()
     if n_rejected:
         log.warning("%d landing files rejected; see %s", n_rejected, ledger_name)
 
-    accepted_files = files.join(
-        pending.filter(F.col("loadable")).select("file_name"), "file_name", "left_semi"
-    )
-    new_rows = loadable_rows(accepted_files)
-    table_append(new_rows.select(*FACT_COLUMNS), fact_table)
+    staged = f"{ledger_location}/_loads/{load_id}"
+    accepted = fact_row(with_file_verdict(lines, checks).filter(F.col("file_ok")))
+    accepted.select(*FACT_COLUMNS, "file_name", F.lit(load_id).alias("load_id")).sortWithinPartitions(
+        "transaction_id"
+    ).write.parquet(staged)
+    lines.unpersist()
 
+    table_append(spark.read.parquet(staged).select(*FACT_COLUMNS), fact_table)
     (
-        pending.select(
+        checks.join(pending_files.select("file_name", "digest"), "file_name")
+        .select(
             "file_name",
+            "digest",
             "received_at",
-            F.col("loadable").alias("loaded"),
-            "reason",
-            F.col("lines").alias("line_count"),
+            F.col("file_ok").alias("loaded"),
+            F.when(~F.col("header_ok"), F.concat(F.lit("missing_column: "), F.array_join("missing", ", ")))
+            .when(
+                F.col("first_bad").isNotNull(),
+                F.concat(F.col("first_bad.reason"), F.lit(" at line "), F.col("first_bad.line_no").cast("string")),
+            )
+            .alias("reason"),
+            "line_count",
+            F.lit(load_id).alias("load_id"),
             F.current_timestamp().alias("recorded_at"),
         )
         .write.mode("append")
         .insertInto(ledger_name)
     )
-    verdicts.unpersist()
-    return loadable_rows(files)
+    checks.unpersist()
+    this_load = spark.read.parquet(staged).drop("load_id")
+    if earlier.limit(1).count() == 0:
+        return this_load
+    before = spark.read.parquet(f"{ledger_location}/_loads/*").join(
+        earlier.select("file_name", "load_id"), ["file_name", "load_id"], "left_semi"
+    )
+    return this_load.unionByName(before.select(*this_load.columns))
