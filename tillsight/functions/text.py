@@ -5,7 +5,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
@@ -29,6 +29,22 @@ def _nfc(values: pd.Series) -> pd.Series:
     )
 
 
+_ASCII = r"^[\x00-\x7F]*$"
+
+
+def with_folded(df: DataFrame, column: str, out: str) -> DataFrame:
+    """Add ``out``, the folded form of ``column`` (see ``fold``).
+
+    ASCII text is already in NFC form, so only the other rows pass through
+    the Python normalizer; the two halves are unioned back.
+    """
+    ascii_rows = df.filter(F.col(column).rlike(_ASCII)).withColumn(
+        out, F.lower(F.regexp_replace(F.col(column), r"^[ \t]+|[ \t]+$", ""))
+    )
+    other_rows = df.filter(~F.col(column).rlike(_ASCII)).withColumn(out, fold(column))
+    return ascii_rows.unionByName(other_rows)
+
+
 def fold(c: str | Column) -> Column:
     """Folded form of a label: Unicode NFC, spaces and tabs trimmed, lower case.
 

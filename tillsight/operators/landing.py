@@ -60,7 +60,7 @@ def validate_landing_rows(files: DataFrame) -> DataFrame:
         F.lit(False).alias("file_ok"),
         F.lit("missing_column").alias("reason"),
     )
-    good_header = with_file_verdict(lines, checks).select(
+    good_header = with_file_verdict(lines, checks, files).select(
         "file_name",
         "line_no",
         F.col("reason").isNull().alias("line_ok"),
@@ -89,7 +89,7 @@ def loadable_rows(files: DataFrame) -> DataFrame:
     """Fact rows of the files that load as a whole (header complete, every line valid)."""
     lines = checked_lines(files).filter(F.col("header_ok"))
     checks = file_checks(files, lines)
-    return fact_row(with_file_verdict(lines, checks).filter(F.col("file_ok")))
+    return fact_row(with_file_verdict(lines, checks, files).filter(F.col("file_ok")))
 
 
 def file_verdicts(files: DataFrame) -> DataFrame:

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.measures import n, year
-from tillsight.functions.text import basket_items, fold, has_padding
+from pyspark.sql import Window
+
+from tillsight.functions.text import basket_items, has_padding, with_folded
 from tillsight.schema import FACT_COLUMNS, LABEL_COLUMNS, TEXT_COLUMNS
 
 
@@ -60,13 +62,13 @@ def fact_column_profile(tx: DataFrame) -> DataFrame:
     The folded form (NFC, trimmed of spaces and tabs, lower case) is computed
     once per distinct value, after aggregation, not per fact row.
     """
-    counts = _value_counts(tx, TEXT_COLUMNS)
+    counts = with_folded(_value_counts(tx, TEXT_COLUMNS), "value", "_folded")
     per_value = counts.select(
         "column_name",
         "rows",
         F.when(F.col("value") == "", F.col("rows")).otherwise(0).alias("_blank"),
         F.when(has_padding("value"), F.col("rows")).otherwise(0).alias("_padded"),
-        fold("value").alias("_folded"),
+        "_folded",
     )
     return per_value.groupBy("column_name").agg(
         F.sum("_blank").cast("long").alias("blank_rows"),
@@ -81,13 +83,12 @@ def label_variants(tx: DataFrame) -> DataFrame:
 
     One row per column and exact value: folded_value, raw_value, row_count.
     """
-    counts = _value_counts(tx, LABEL_COLUMNS).withColumn("folded_value", fold("value"))
-    shared = (
-        counts.groupBy("column_name", "folded_value")
-        .agg(n().alias("_variants"))
-        .filter(F.col("_variants") >= 2)
-    )
-    return counts.join(shared, ["column_name", "folded_value"], "left_semi").select(
+    counts = with_folded(_value_counts(tx, LABEL_COLUMNS), "value", "folded_value")
+    # A folded form groups only its own spelling variants, so window
+    # partitions stay small even for the busiest label.
+    variants = F.count(F.lit(1)).over(Window.partitionBy("column_name", "folded_value"))
+    shared = counts.withColumn("_variants", variants).filter(F.col("_variants") >= 2)
+    return shared.select(
         "column_name",
         "folded_value",
         F.col("value").alias("raw_value"),

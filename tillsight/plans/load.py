@@ -78,7 +78,7 @@ def load_transactions(files: DataFrame, fact_table: str = FACT_TABLE) -> DataFra
         log.warning("%d landing files rejected; see %s", n_rejected, ledger_name)
 
     staged = f"{ledger_location}/_loads/{load_id}"
-    accepted = fact_row(with_file_verdict(lines, checks).filter(F.col("file_ok")))
+    accepted = fact_row(with_file_verdict(lines, checks, files).filter(F.col("file_ok")))
     accepted.select(*FACT_COLUMNS, "file_name", F.lit(load_id).alias("load_id")).sortWithinPartitions(
         "transaction_id"
     ).write.parquet(staged)

@@ -194,15 +194,16 @@ def file_checks(files: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def with_file_verdict(lines: DataFrame, checks: DataFrame) -> DataFrame:
+def with_file_verdict(lines: DataFrame, checks: DataFrame, files: DataFrame) -> DataFrame:
     """Attach each file's ``file_ok`` to its lines.
 
-    The verdicts are one small row per file. They are broadcast when the
-    landing batch holds at most ``BROADCAST_FILE_LIMIT`` files (counted
-    first), and joined through a shuffle otherwise.
+    The verdicts are one small row per landing file. They are broadcast when
+    the landing batch holds at most ``BROADCAST_FILE_LIMIT`` files (counted
+    on the file names alone, which prunes the file text from the scan), and
+    joined through a shuffle otherwise.
     """
     verdicts = checks.select("file_name", "file_ok")
-    n_files = checks.count()
+    n_files = files.select("file_name").count()
     if n_files <= BROADCAST_FILE_LIMIT:
         verdicts = F.broadcast(verdicts)
     return lines.join(verdicts, "file_name", "inner")
