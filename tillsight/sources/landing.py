@@ -151,6 +151,9 @@ def checked_lines(files: DataFrame) -> DataFrame:
         rules.total_items(F.col("Total_Items")).alias("parsed_total_items"),
         rules.total_cost(F.col("Total_Cost")).alias("parsed_total_cost"),
     )
+    # A second one-element inline keeps the rule checks out of the code that
+    # later aggregates the lines, so neither grows too large for the JIT.
+    typed = typed.select(F.inline(F.array(F.struct(*[F.col(c) for c in typed.columns]))))
     return typed.withColumn(
         "reason",
         rules.first_failure(
