@@ -419,3 +419,26 @@ def promo_uptake_model(spark: SparkSession, data_dir: str, cutoff: str = "2023-0
 
     path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/models/promo_uptake"
     return promo_uptake(fact(spark, data_dir), path, cutoff)
+
+
+def customer_churn_model(spark: SparkSession, data_dir: str, horizon_days: int = 90) -> DataFrame:
+    """Churn probability per customer for the next ``horizon_days``; the model is saved."""
+    from tillsight.operators.churn import churn_model
+
+    model, _auc, scored = churn_model(fact(spark, data_dir), horizon_days)
+    model.write().overwrite().save(spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/models/churn")
+    return scored
+
+
+def daily_revenue_forecast(spark: SparkSession, data_dir: str, horizon_days: int = 30) -> DataFrame:
+    """Each city's daily revenue forecast for the next ``horizon_days`` days."""
+    from tillsight.operators.forecasting import daily_revenue_forecast as forecast
+
+    return forecast(fact(spark, data_dir), horizon_days)
+
+
+def item_recommendations(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Top ``k`` unbought items per customer from ALS over basket counts."""
+    from tillsight.operators.recommend import item_recommendations as recommend
+
+    return recommend(fact(spark, data_dir), k)
