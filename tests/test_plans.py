@@ -17,3 +17,17 @@ def test_plans_stay_in_the_jvm_and_push_down(spark, sf001):
         assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
     scan = reports.payment_metrics(fact)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<total_items:bigint,total_cost:decimal(12,2),payment_method:string>" in scan
+
+
+def test_yearly_top_k_limits_before_the_shuffle(spark, sf001):
+    df = jobs.top_customers_by_year(spark, sf001)
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_landing_parse_runs_without_python(spark, sf001):
+    from tillsight.operators.landing import validate_landing_rows
+
+    plan = validate_landing_rows(jobs.landing_files(spark, sf001))._jdf.queryExecution().executedPlan().toString()
+    assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan

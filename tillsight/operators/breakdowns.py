@@ -58,8 +58,13 @@ def promo_lift(tx: DataFrame) -> DataFrame:
 def basket_size_histogram(tx: DataFrame) -> DataFrame:
     """Transactions per reported item count and their share of all rows."""
     counts = tx.groupBy("total_items").agg(n().alias("transactions"))
-    total = F.sum("transactions").over(Window.partitionBy())
-    return counts.withColumn("share", F.col("transactions") / total)
+    # The grand total is a one-row aggregate joined on a constant key.
+    total = counts.agg(F.sum("transactions").alias("_all")).withColumn("_k", F.lit(1))
+    return (
+        counts.withColumn("_k", F.lit(1))
+        .join(total, "_k")
+        .select("total_items", "transactions", (F.col("transactions") / F.col("_all")).alias("share"))
+    )
 
 
 def payment_share_by_city(tx: DataFrame) -> DataFrame:

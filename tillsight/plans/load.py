@@ -34,6 +34,26 @@ LEDGER_COLUMNS = (
 )
 
 
+# Columns of a checked line that the fact row is built from.
+PARSED = [
+    "parsed_transaction_id",
+    "parsed_transaction_ts",
+    "parsed_product",
+    "parsed_total_items",
+    "parsed_total_cost",
+]
+PASSED_THROUGH = [
+    "Customer_Name",
+    "Payment_Method",
+    "City",
+    "Store_Type",
+    "Discount_Applied",
+    "Customer_Category",
+    "Season",
+    "Promotion",
+]
+
+
 def ledger_table_for(fact_table: str) -> str:
     return f"{fact_table}_load_ledger"
 
@@ -63,7 +83,9 @@ def load_transactions(files: DataFrame, fact_table: str = FACT_TABLE) -> DataFra
     ledger, ledger_location = _ensure_ledger(spark, ledger_name)
     load_id = unique_suffix()
 
-    keyed = files.withColumn("digest", F.sha2(F.col("csv_text"), 256))
+    # The files are read several times below (headers, lines, ledger); keep
+    # them with their digests for the duration of the load.
+    keyed = files.withColumn("digest", F.sha2(F.col("csv_text"), 256)).persist(StorageLevel.MEMORY_AND_DISK)
     done = ledger.filter(F.col("loaded")).select("file_name", "digest", "load_id").distinct()
     # Files an earlier load appended. Read lazily, the ledger will also hold
     # this load's rows, which are excluded by their load id.
@@ -71,7 +93,12 @@ def load_transactions(files: DataFrame, fact_table: str = FACT_TABLE) -> DataFra
         done.filter(F.col("load_id") != F.lit(load_id)), ["file_name", "digest"]
     )
     pending_files = keyed.join(done, ["file_name", "digest"], "left_anti")
-    lines = checked_lines(pending_files).filter(F.col("header_ok")).persist(StorageLevel.MEMORY_AND_DISK)
+    lines = (
+        checked_lines(pending_files)
+        .filter(F.col("header_ok"))
+        .select("file_name", "line_no", "reason", *PARSED, *PASSED_THROUGH)
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
     checks = file_checks(pending_files, lines).persist(StorageLevel.MEMORY_AND_DISK)
     n_rejected = checks.filter(~F.col("file_ok")).count()
     if n_rejected:
@@ -107,7 +134,9 @@ def load_transactions(files: DataFrame, fact_table: str = FACT_TABLE) -> DataFra
     )
     checks.unpersist()
     this_load = spark.read.parquet(staged).drop("load_id")
-    if earlier.limit(1).count() == 0:
+    has_earlier = earlier.limit(1).count() > 0
+    keyed.unpersist()
+    if not has_earlier:
         return this_load
     before = spark.read.parquet(f"{ledger_location}/_loads/*").join(
         earlier.select("file_name", "load_id"), ["file_name", "load_id"], "left_semi"
