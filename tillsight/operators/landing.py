@@ -8,7 +8,7 @@ joined back to the lines where a job needs it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions import landing_rules as rules
@@ -51,22 +51,28 @@ def validate_landing_rows(files: DataFrame) -> DataFrame:
     failing rule of the line (bad_product, bad_id, bad_date, bad_items,
     bad_cost) or NULL. The rejected rows form the quarantine output.
     """
-    lines = checked_lines(files).filter(F.col("header_ok"))
-    checks = file_checks(files, lines)
-    bad_header = checks.filter(~F.col("header_ok")).select(
-        "file_name",
-        F.lit(0).cast("long").alias("line_no"),
-        F.lit(False).alias("line_ok"),
-        F.lit(False).alias("file_ok"),
-        F.lit("missing_column").alias("reason"),
-    )
-    good_header = with_file_verdict(lines, checks, files).select(
+    lines = checked_lines(files).filter(F.col("header_ok")).select("file_name", "line_no", "reason")
+    # The verdict needs only (file, line, reason) per line, so the window
+    # shuffles three small columns; a file's lines come from one input row.
+    file_ok = F.min(F.col("reason").isNull()).over(Window.partitionBy("file_name"))
+    good_header = lines.select(
         "file_name",
         "line_no",
         F.col("reason").isNull().alias("line_ok"),
-        "file_ok",
+        file_ok.alias("file_ok"),
         "reason",
     )
+    bad_header = (
+        with_structure(files)
+        .filter(F.size("missing") > 0)
+        .select(
+            "file_name",
+            F.lit(0).cast("long").alias("line_no"),
+            F.lit(False).alias("line_ok"),
+            F.lit(False).alias("file_ok"),
+            F.lit("missing_column").alias("reason"),
+        )
+    )
     return good_header.unionByName(bad_header)
 
 
