@@ -70,9 +70,9 @@ def area_under_roc(scored: DataFrame) -> float:
 
 
 def promo_uptake(tx: DataFrame, model_path: str, cutoff: str = "2023-07-01") -> DataFrame:
-    """Train, save the model to ``model_path``, log the AUC and return the scores."""
+    """Train, save the model to the new folder ``model_path``, log the AUC and return the scores."""
     model = train_promo_model(tx, cutoff)
-    model.write().overwrite().save(model_path)
+    model.write().save(model_path)
     scored = score_promo(model, tx, cutoff)
     log.warning("promotion uptake model AUC on scored rows: %.4f", area_under_roc(scored))
     return scored.drop("_y")

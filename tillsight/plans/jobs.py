@@ -406,6 +406,13 @@ def sample_transactions_by_city(spark: SparkSession, data_dir: str) -> DataFrame
 # Models ----------------------------------------------------------------------
 
 
+def _model_folder(spark: SparkSession, name: str) -> str:
+    """A new folder for one trained model under ``<warehouse>/models/<name>/``."""
+    from tillsight.session import unique_suffix
+
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/models/{name}/v_{unique_suffix()}"
+
+
 def customer_segments_kmeans(spark: SparkSession, data_dir: str, as_of: str = REPORT_DATE) -> DataFrame:
     """Four k-means customer segments over standardized RFM features."""
     from tillsight.operators.segmentation import customer_features, kmeans_segments
@@ -417,8 +424,7 @@ def promo_uptake_model(spark: SparkSession, data_dir: str, cutoff: str = "2023-0
     """Train and save the promotion uptake model; score rows from ``cutoff`` on."""
     from tillsight.operators.promo_model import promo_uptake
 
-    path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/models/promo_uptake"
-    return promo_uptake(fact(spark, data_dir), path, cutoff)
+    return promo_uptake(fact(spark, data_dir), _model_folder(spark, "promo_uptake"), cutoff)
 
 
 def customer_churn_model(spark: SparkSession, data_dir: str, horizon_days: int = 90) -> DataFrame:
@@ -426,7 +432,7 @@ def customer_churn_model(spark: SparkSession, data_dir: str, horizon_days: int =
     from tillsight.operators.churn import churn_model
 
     model, _auc, scored = churn_model(fact(spark, data_dir), horizon_days)
-    model.write().overwrite().save(spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/models/churn")
+    model.write().save(_model_folder(spark, "churn"))
     return scored
 
 
