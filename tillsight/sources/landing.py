@@ -49,8 +49,7 @@ def read_landing_folder(spark: SparkSession, path: str) -> DataFrame:
     so a single file must fit in one task's memory.
     """
     return (
-        spark.read.option("wholetext", True)
-        .text(path)
+        spark.read.text(path, wholetext=True)
         .select(
             F.col("_metadata.file_path").alias("file_name"),
             F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
