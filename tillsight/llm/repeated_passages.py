@@ -176,6 +176,13 @@ def _settle_strings(table: pa.Table) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict({"id": ids[string[spans[first]]], "start": start[spans[first]], "size": size})
 
 
+def _with_text(documents: DataFrame) -> DataFrame:
+    """The rows that can repeat one another, in one form, so that Spark shuffles them once."""
+    return documents.where("doc_id is not null and text is not null").select(
+        F.col("doc_id").cast("long").alias("doc_id"), "text"
+    )
+
+
 def repeated_spans(documents: DataFrame) -> DataFrame:
     """Byte ranges that are covered by a passage which also starts earlier.
 
@@ -188,9 +195,7 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     text share their spans, so ids should be unique.
     """
     checkpoint_root(documents.sparkSession)
-    texts = documents.where("doc_id is not null and text is not null").select(
-        F.col("doc_id").cast("long").alias("doc_id"), "text"
-    )
+    texts = _with_text(documents)
 
     def settle_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _by_anchor(batches, _settle_runs, lambda table: table.num_rows >= 200_000)
@@ -244,8 +249,11 @@ def _report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def report_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document of ``documents``: its bytes, those removed, and a digest of the rest."""
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
-    texts = documents.select("doc_id", "text")
-    marked = texts.join(repeated_spans(documents), F.col("doc_id") == F.col("id"), "left")
-    return marked.select("doc_id", "text", "spans").mapInArrow(
+    spans = repeated_spans(documents)
+    marked = _with_text(documents).join(spans, F.col("doc_id") == F.col("id"), "left").select("doc_id", "text", "spans")
+    others = documents.where("doc_id is null or text is null").select(
+        F.col("doc_id").cast("long").alias("doc_id"), "text", F.lit(None).cast(spans.schema["spans"].dataType).alias("spans")
+    )
+    return marked.unionByName(others).mapInArrow(
         _report, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
     )

@@ -20,8 +20,10 @@ HASH_BITS = 20
 #: Hashed terms that the model weighs: those that tell the labels apart best.
 TERMS = 1024
 FACTORS = 4
+#: Chi-square of a term below which its choice of labels may be chance.
+LEAST_SURPRISE = 20
 #: Labelled documents that a model learns from at most.
-TRAINING_DOCUMENTS = 16_000
+TRAINING_DOCUMENTS = 30_000
 
 
 def hashed_terms(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -97,9 +99,8 @@ def _telling_terms(rows: list[np.ndarray], y: np.ndarray) -> np.ndarray:
     total = counts.sum(axis=0)
     expected = total * y.mean()
     surprise = (counts[1] - expected) ** 2 / np.maximum(expected * (1 - y.mean()), 1e-9)
-    surprise[total < 2] = 0
     best = np.argsort(-surprise, kind="stable")[:TERMS]
-    return np.sort(best[surprise[best] > 0])
+    return np.sort(best[surprise[best] >= LEAST_SURPRISE])
 
 
 def _descend(

@@ -64,20 +64,26 @@ def labelled_features(
 
 def calibrate(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     """Slope and offset of the logistic curve that turns margins into probabilities."""
-    slope, offset = 1.0, 0.0
     # Smoothed targets keep the curve finite where the margins separate the labels.
     positive, negative = labels.sum(), len(labels) - labels.sum()
     target = np.where(labels == 1, (positive + 1) / (positive + 2), 1 / (negative + 2))
+    scale = max(float(np.abs(margins).mean()), 1e-9) if len(margins) else 1.0
+    x = np.stack([margins / scale, np.ones(len(margins))], axis=1)
+
+    def loss(curve: np.ndarray) -> float:
+        return float((np.logaddexp(0, x @ curve) - target * (x @ curve)).sum())
+
+    curve = np.zeros(2)
     for _ in range(50):
-        p = 1 / (1 + np.exp(-np.clip(slope * margins + offset, -30, 30)))
-        weight = p * (1 - p) + 1e-9
-        gradient = np.array([((p - target) * margins).sum(), (p - target).sum()])
-        a, b, c = (weight * margins**2).sum() + 1e-6, (weight * margins).sum(), weight.sum() + 1e-6
-        step = np.linalg.solve([[a, b], [b, c]], gradient)
-        slope, offset = slope - step[0], offset - step[1]
-        if np.abs(step).max() < 1e-6:
+        p = 1 / (1 + np.exp(-np.clip(x @ curve, -30, 30)))
+        bend = x.T @ (x * (p * (1 - p))[:, None]) + 1e-6 * np.eye(2)
+        step = np.linalg.solve(bend, x.T @ (p - target))
+        while loss(curve - step) > loss(curve) and np.abs(step).max() > 1e-6:
+            step = step / 2
+        curve = curve - step
+        if np.abs(step).max() <= 1e-6:
             break
-    return float(slope), float(offset)
+    return float(curve[0] / scale), float(curve[1])
 
 
 def score_texts(documents: DataFrame, score: Callable[[Texts], np.ndarray], column: str = "score") -> DataFrame:
