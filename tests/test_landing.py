@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from tests import landing_bruteforce as bf
 from tests.compare import rows_equal
+from tillsight.functions.landing_rules import product_text
 from tillsight.operators import landing
 from tillsight.plans import jobs
 from tillsight.sources.landing import csv_scan
 
+LANDING = "file_name string, received_at timestamp_ntz, csv_text string"
 DATA_SETS = ["sf0.01", "odd"]
 
 
@@ -219,3 +221,28 @@ def test_landing_folder_reads_files_like_the_table(spark):
     assert sorted(map(tuple, got), key=str) == sorted(map(tuple, want), key=str)
     with pytest.raises(AnalysisException):
         read_landing_folder(spark, os.path.join(folder, "missing")).count()
+
+
+def test_header_names_are_found_past_many_other_columns(spark):
+    header = ",".join([f"extra_{i}" for i in range(40)] + bf.HEADER)
+    line = ",".join(["x"] * 40 + ["7", "2024-06-03 1:02:03", "A", "['Tea']", "1", "2.50"] + ["b"] * 7)
+    files = spark.createDataFrame([("f", dt.datetime(2024, 6, 4), f"\r\n{header}\r\n{line}\r\n")], LANDING)
+    row = landing.parse_transaction_rows(files).first()
+    assert (row.transaction_id, row.product, row.promotion) == (7, "Tea", "b")
+
+
+def test_product_literals_read_as_python_reads_them(spark):
+    literals = [
+        str([f"item {i}" for i in range(2000)]),
+        r"['caf\xe9', '\u00fc\U0001F600', 'a\\b\'c\"', '\101\t|']",
+        r"'\x4'",
+        r"['\u12']",
+        r"['ok\\x', 'z']",
+        r"['ok\\\x']",
+        "['a' 5]",
+        "[,]",
+        "['a', ]",
+    ]
+    rows = spark.createDataFrame(list(enumerate(literals)), "i int, raw string")
+    found = {r.i: r.product for r in rows.select("i", product_text(F.col("raw")).alias("product")).collect()}
+    assert found == {i: bf.product(text) for i, text in enumerate(literals)}

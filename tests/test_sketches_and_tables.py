@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import itertools
 import math
+import json
 import tempfile
 from collections import Counter
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillsight.operators import approximate, baskets, reports, summaries
 from tillsight.plans import catalog, dashboard, jobs
@@ -106,24 +109,30 @@ def test_table_create_keeps_existing_rows(spark, tx):
     assert catalog.table_create(spark, table).count() == 2 * tx.count()
 
 
-def test_snapshot_fallback_when_fact_is_missing(spark, sf001):
-    snaps = jobs.snapshots(spark, sf001)
-    df, source = dashboard.with_fallback(
-        lambda: reports.payment_metrics(spark.read.parquet(f"{sf001}/no_such_table.parquet")),
-        snaps,
-        "payment_metrics",
-        __import__("pyspark.sql.types", fromlist=["StructType"]).StructType.fromDDL(jobs.REPORT_SCHEMAS["payment_metrics"]),
-    )
+def test_snapshot_fallback_serves_what_there_is(spark, sf001):
+    schema = StructType.fromDDL(jobs.REPORT_SCHEMAS["payment_metrics"])
+
+    def missing():
+        return spark.read.parquet(f"{sf001}/no_such_table.parquet")
+
+    def report(build, snapshots):
+        return dashboard.with_fallback(spark, build, snapshots, "payment_metrics", schema)
+
+    rows, source = report(missing, lambda: jobs.snapshots(spark, sf001))
     assert source == "snapshot"
-    rows = df.collect()
-    assert rows and all(r.payment_method and r.transaction_count > 0 for r in rows)
-    empty, source = dashboard.with_fallback(
-        lambda: spark.table("no_such_db.no_such_table"),
-        snaps,
-        "promo_response",
-        __import__("pyspark.sql.types", fromlist=["StructType"]).StructType.fromDDL(jobs.REPORT_SCHEMAS["promo_response"]),
-    )
-    assert empty.count() == 0 and empty.columns[0] == "customer_name"
+    assert rows.count() and all(r.payment_method and r.transaction_count > 0 for r in rows.collect())
+    rows, source = report(lambda: jobs.payment_metrics(spark, sf001), missing)
+    assert source == "live" and rows.count()
+    rows, source = report(missing, missing)
+    assert source == "empty" and rows.count() == 0 and rows.columns == schema.names
+    with pytest.raises(AnalysisException):
+        report(lambda: reports.payment_metrics(jobs.fact(spark, sf001).drop("total_items")), missing)
+
+
+def test_tab_returns_the_rows_of_its_panels(spark, sf001):
+    rows = jobs.payment_behavior_tab(spark, sf001).where("panel = 'payment_metrics'").collect()
+    expected = [r.asDict() for r in jobs.payment_metrics(spark, sf001).collect()]
+    assert sorted((json.loads(r.row) for r in rows), key=str) == sorted(expected, key=str)
 
 
 def test_export_writes_labelled_snapshots(spark, sf001):

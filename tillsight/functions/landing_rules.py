@@ -14,41 +14,59 @@ from pyspark.sql import functions as F
 MAX_BIGINT = 9223372036854775807
 MAX_UINT32 = 4294967295
 
-# A Python string literal in single or double quotes, with backslash escapes.
-_QUOTED = r"""(?:'(?:[^'\\\r\n]|\\.)*'|"(?:[^"\\\r\n]|\\.)*")"""
-_LIST_LITERAL = r"^[ \t]*\[[ \t]*(?:" + _QUOTED + r"[ \t]*(?:,[ \t]*" + _QUOTED + r"[ \t]*)*,?[ \t]*)?\][ \t]*$"
+# A Python string literal in single or double quotes, with backslash escapes. The
+# possessive quantifiers never step back, so a list may be as long as it likes.
+_QUOTED = r"""(?:'[^'\\\r\n]*+(?:\\.[^'\\\r\n]*+)*+'|"[^"\\\r\n]*+(?:\\.[^"\\\r\n]*+)*+")"""
+_LIST_LITERAL = (
+    r"^[ \t]*+\[[ \t]*+(?:" + _QUOTED + r"[ \t]*+(?:,[ \t]*+" + _QUOTED + r"[ \t]*+)*+(?:,[ \t]*+)?+)?+\][ \t]*+$"
+)
 _STRING_LITERAL = r"^[ \t]*" + _QUOTED + r"[ \t]*$"
 _DATE = r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2}):(\d{1,2})$"
 _DIGITS = r"^[0-9]+$"
 _MONEY = r"^[+-]?(?:[0-9]+(?:\.[0-9]{0,2})?|\.[0-9]{1,2})$"
 
-# A backslash escape is replaced by the character it stands for; an escaped
-# backslash is parked on U+0000 first so that it is not read as an escape.
-_PARK = "\u0000"
+# Escapes that stand for one character, and those that give its number.
+_ESCAPED = {"n": "\n", "t": "\t", "r": "\r", "a": "\a", "b": "\b", "f": "\f", "v": "\v", "\\": "\\", "'": "'", '"': '"'}
+_PIECES = r"[^\\]++|\\x[0-9A-Fa-f]{2}|\\u[0-9A-Fa-f]{4}|\\U[0-9A-Fa-f]{8}|\\[0-7]{1,3}|\\."
+# Escapes that are no valid literal: too few digits, no character, or a character's name.
+_BAD_ESCAPE = (
+    r"^[^\\]*+(?:\\[^xuUN][^\\]*+|\\x[0-9A-Fa-f]{2}[^\\]*+|\\u(?![dD][89A-Fa-f])[0-9A-Fa-f]{4}[^\\]*+"
+    r"|\\U(?!0000[dD][89A-Fa-f])(?:000|0010(?=[0-9A-Fa-f]{4}))[0-9A-Fa-f]{4,5}[^\\]*+)*+\\[xuUN]"
+)
+
+
+def _character(hexadecimal: Column) -> Column:
+    return F.decode(F.unhex(F.lpad(hexadecimal, 8, "0")), "UTF-32")
+
+
+def _unescape(piece: Column) -> Column:
+    out = F.when(piece.rlike(r"^\\[xuU]."), _character(F.substring(piece, F.lit(3), F.lit(8))))
+    out = out.when(piece.rlike(r"^\\[0-7]"), _character(F.conv(F.substring(piece, F.lit(2), F.lit(3)), 8, 16)))
+    for letter, character in _ESCAPED.items():
+        out = out.when(piece == F.lit("\\" + letter), F.lit(character))
+    return out.otherwise(piece)
 
 
 def _unquote(token: Column) -> Column:
     inner = F.substring(token, F.lit(2), F.length(token) - F.lit(2))
-    inner = F.regexp_replace(inner, r"\\\\", _PARK)
-    inner = F.regexp_replace(inner, r"\\n", "\n")
-    inner = F.regexp_replace(inner, r"\\t", "\t")
-    inner = F.regexp_replace(inner, r"\\r", "\r")
-    inner = F.regexp_replace(inner, r"\\(['\"])", "$1")
-    return F.regexp_replace(inner, _PARK, "\\\\")
+    pieces = F.regexp_extract_all(inner, F.lit(_PIECES), F.lit(0))
+    return F.when(inner.contains("\\"), F.array_join(F.transform(pieces, _unescape), "")).otherwise(inner)
 
 
 def product_text(raw: Column) -> Column:
     """Flat product text from a list literal or a single string literal.
 
     ``['Milk', "Baker's Yeast"]`` gives ``Milk, Baker's Yeast``; ``[]`` gives
-    ``''``; ``'Tea'`` gives ``Tea``. Anything else (blank, unquoted words,
-    numbers, tuples) gives NULL.
+    ``''``; ``'Tea'`` gives ``Tea``. Escapes become the characters they stand
+    for. Anything else (blank, unquoted words, numbers, tuples, escapes that
+    name no character) gives NULL.
     """
     tokens = F.regexp_extract_all(raw, F.lit(_QUOTED), 0)
     as_list = F.array_join(F.transform(tokens, _unquote), ", ")
     single = _unquote(F.trim(raw, F.lit(" \t")))
     return (
-        F.when(raw.rlike(_LIST_LITERAL), as_list)
+        F.when(raw.contains("\\") & raw.rlike(_BAD_ESCAPE), F.lit(None))
+        .when(raw.rlike(_LIST_LITERAL), as_list)
         .when(raw.rlike(_STRING_LITERAL), single)
     )
 

@@ -10,7 +10,6 @@ with its nearest centre. Only the k centres (k x 3 numbers) reach the driver.
 from __future__ import annotations
 
 import datetime as dt
-import logging
 import math
 
 from pyspark.ml.clustering import KMeans
@@ -21,7 +20,6 @@ from pyspark.sql import functions as F
 from tillsight.functions.measures import n
 from tillsight.session import ensure_checkpoint_dir
 
-log = logging.getLogger(__name__)
 
 FEATURES = ["f1", "f2", "f3"]
 
@@ -71,7 +69,7 @@ def _nearest(centres: list[list[float]]) -> Column:
     return best_idx
 
 
-def kmeans_segments(features: DataFrame, k: int = 4, seed: int = 7, max_rounds: int = 100) -> DataFrame:
+def kmeans_segments(features: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """Assign each customer a segment 0..k-1 and report its centre (c1, c2, c3)."""
     ensure_checkpoint_dir(features.sparkSession)
     points = features.checkpoint(eager=True)
@@ -79,17 +77,15 @@ def kmeans_segments(features: DataFrame, k: int = 4, seed: int = 7, max_rounds:
     model = KMeans(k=k, seed=seed, maxIter=50, featuresCol="features").fit(vectors)
     centres = [list(map(float, c)) for c in model.clusterCenters()]
 
-    for _ in range(max_rounds):
+    while True:
         assigned = points.withColumn("segment", _nearest(centres))
         means = assigned.groupBy("segment").agg(*[F.avg(f).alias(f) for f in FEATURES]).collect()
         updated = [list(c) for c in centres]
         for row in means:
             updated[row["segment"]] = [float(row[f]) for f in FEATURES]
-        if all(math.isclose(a, b, rel_tol=0, abs_tol=1e-12) for u, c in zip(updated, centres) for a, b in zip(u, c)):
+        if all(math.isclose(a, b, rel_tol=0, abs_tol=1e-9) for u, c in zip(updated, centres) for a, b in zip(u, c)):
             break
         centres = updated
-    else:
-        log.warning("k-means refinement stopped after %d rounds", max_rounds)
 
     segment = _nearest(centres)
     out = points.withColumn("segment", segment.cast("int"))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -34,42 +35,53 @@ DISPLAY_LABELS = {
 }
 
 
+MISSING = ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND")
+
+
+def _open(build: Callable[[], DataFrame]) -> DataFrame | None:
+    """What ``build`` reads, or None if its table is missing; other errors are raised."""
+    try:
+        return build()
+    except AnalysisException as error:
+        if (error.getCondition() or "").split(".")[0] not in MISSING:
+            raise
+        log.warning("table not found: %s", error)
+        return None
+
+
 def with_fallback(
+    spark: SparkSession,
     build: Callable[[], DataFrame],
-    snapshots: DataFrame | None,
+    snapshots: Callable[[], DataFrame],
     report_name: str,
     schema: StructType,
 ) -> tuple[DataFrame, str]:
-    """Run ``build``; on an analysis error serve the report's saved snapshot.
+    """Run ``build``; where its table is missing serve the report's saved snapshot.
 
-    Returns the frame and its source: ``live``, ``snapshot`` or ``empty``
-    (no snapshot either: zero rows with ``schema``).
+    Returns the frame and its source: ``live``, ``snapshot`` or ``empty`` (no
+    snapshots either: zero rows with ``schema``). The snapshots are opened only
+    when they are needed.
     """
-    try:
-        df = build()
-        df.schema
-        return df, "live"
-    except AnalysisException as err:
-        log.warning("report %s falls back to its snapshot: %s", report_name, err)
-    if snapshots is not None:
-        rows = snapshot_rows(snapshots, report_name, schema)
-        return rows, "snapshot"
-    spark = SparkSession.getActiveSession()
+    live = _open(build)
+    if live is not None:
+        return live, "live"
+    saved = _open(snapshots)
+    if saved is not None:
+        return snapshot_rows(saved, report_name, schema), "snapshot"
     return spark.createDataFrame([], schema), "empty"
 
 
-def panel_summary(panels: dict[str, tuple[DataFrame, str]]) -> DataFrame:
-    """One row per panel of a tab: panel, source and row count."""
+def panel_rows(panels: dict[str, tuple[DataFrame, str]]) -> DataFrame:
+    """The rows of all panels of a tab: panel, source and the row as JSON."""
     parts = [
-        df.agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("panel"), F.lit(source).alias("source"), "row_count"
+        df.select(
+            F.lit(name).alias("panel"),
+            F.lit(source).alias("source"),
+            F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("row"),
         )
         for name, (df, source) in panels.items()
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, parts)
 
 
 def _hadoop_fs(spark: SparkSession, path: str):

@@ -201,20 +201,12 @@ REPORT_SCHEMAS = {
 
 def snapshot_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payment metrics, or its saved snapshot when the fact table cannot be read."""
-    df, _ = dashboard.with_fallback(
-        lambda: reports.payment_metrics(fact(spark, data_dir)),
-        snapshots(spark, data_dir),
-        "payment_metrics",
-        StructType.fromDDL(REPORT_SCHEMAS["payment_metrics"]),
-    )
-    return df
-
-
+    return _panel(spark, data_dir, "payment_metrics", lambda: payment_metrics(spark, data_dir))[0]
 
 
 def _panel(spark, data_dir, name, build):
     return dashboard.with_fallback(
-        build, snapshots(spark, data_dir), name, StructType.fromDDL(REPORT_SCHEMAS[name])
+        spark, build, lambda: snapshots(spark, data_dir), name, StructType.fromDDL(REPORT_SCHEMAS[name])
     )
 
 
@@ -229,7 +221,7 @@ def customer_analysis_tab(spark: SparkSession, data_dir: str, as_of: str = REPOR
         "promo_buckets": (reports.promo_buckets(classified), response[1]),
         "loyalty_score": _panel(spark, data_dir, "loyalty_score", lambda: loyalty_score(spark, data_dir, as_of)),
     }
-    return dashboard.panel_summary(panels)
+    return dashboard.panel_rows(panels)
 
 
 def city_metrics_tab(spark: SparkSession, data_dir: str, city: str = DEFAULT_CITY) -> DataFrame:
@@ -241,7 +233,7 @@ def city_metrics_tab(spark: SparkSession, data_dir: str, city: str = DEFAULT_CIT
         "city_options": (reports.city_options(yoy[0]), yoy[1]),
         "city_trend": (reports.city_trend(yoy[0], city), yoy[1]),
     }
-    return dashboard.panel_summary(panels)
+    return dashboard.panel_rows(panels)
 
 
 def payment_behavior_tab(spark: SparkSession, data_dir: str, method: str = DEFAULT_PAYMENT_METHOD) -> DataFrame:
@@ -254,7 +246,7 @@ def payment_behavior_tab(spark: SparkSession, data_dir: str, method: str = DEFAU
         "payment_trend": (reports.payment_trend(yoy[0], method), yoy[1]),
         "avg_tx_by_payment": _panel(spark, data_dir, "avg_tx_by_payment", lambda: avg_tx_by_payment(spark, data_dir)),
     }
-    return dashboard.panel_summary(panels)
+    return dashboard.panel_rows(panels)
 
 
 def export_report_snapshots(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

@@ -16,10 +16,6 @@ from tillsight.functions import landing_rules as rules
 from tillsight.functions.arrays import bind
 from tillsight.schema import CSV_HEADER
 
-# Fields read per line; later fields are ignored, as are columns beyond this
-# width in a header.
-MAX_FIELDS = 32
-_FIELD_SCHEMA = ", ".join(f"_c{i} string" for i in range(MAX_FIELDS))
 CSV_OPTIONS = {"escape": '"', "quote": '"', "sep": ",", "mode": "PERMISSIVE"}
 
 
@@ -29,17 +25,15 @@ def read_landing_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def spread(files: DataFrame) -> DataFrame:
-    """Spread files over the cluster's cores when the read yields fewer partitions.
+    """Spread files over the cluster's cores.
 
     A landing table of a few large rows can come back as a single Parquet
     split, which would parse every file in one task. Parsing costs far more
-    than moving the raw text, so such a read is redistributed round-robin;
-    a read that already has enough partitions is left alone.
+    than moving the raw text, so the files are always dealt out anew.
     """
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() < cores:
-        return files.repartition(cores)
-    return files
+    session = files.sparkSession
+    tasks = int(session.conf.get("spark.sql.shuffle.partitions"))
+    return files.repartition(max(tasks, session.sparkContext.defaultParallelism))
 
 
 def read_landing_folder(spark: SparkSession, path: str) -> DataFrame:
@@ -62,37 +56,39 @@ def _lines(text: Column) -> Column:
     return F.array_remove(F.split(text, r"\r?\n"), "")
 
 
-def _parse(line: Column) -> Column:
-    return F.from_csv(line, _FIELD_SCHEMA, CSV_OPTIONS)
+def _header_line() -> Column:
+    """The first line of a file that is not empty."""
+    text = F.ltrim(F.col("csv_text"), F.lit("\r\n"))
+    return F.rtrim(F.substring_index(text, "\n", 1), F.lit("\r"))
 
 
-def with_structure(files: DataFrame) -> DataFrame:
+def _width(files: DataFrame) -> int:
+    """Number of fields of the widest header; a line's later fields have no name."""
+    commas = files.agg(F.max(F.regexp_count(_header_line(), F.lit(",")))).first()[0]
+    return (commas or 0) + 1
+
+
+def fields(line: Column, width: int) -> Column:
+    """The first ``width`` fields of a CSV line as an array, NULL where it has fewer."""
+    schema = ", ".join(f"_c{i} string" for i in range(width))
+    parsed = F.from_csv(line, schema, CSV_OPTIONS)
+    return bind(parsed, lambda row: F.array(*[row[f"_c{i}"] for i in range(width)]))
+
+
+def with_structure(files: DataFrame, width: int | None = None) -> DataFrame:
     """Add ``header`` (field names), ``positions`` (1-based place of each of the
     13 names in the header, 0 when absent), ``missing`` (absent names) and
     ``data_lines`` (the lines after the header). One row per file."""
-    staged = (
-        files.withColumn("_all", _lines(F.col("csv_text")))
-        .withColumn("_hdr", _parse(F.element_at(F.col("_all"), 1)))
-        .withColumn("header", F.array(*[F.col(f"_hdr._c{i}") for i in range(MAX_FIELDS)]))
-        .drop("_hdr")
-    )
+    header = fields(_header_line(), width or _width(files))
+    # The one-element inline is a plan barrier: filters on what the header lacks
+    # stay above it instead of parsing the header again.
+    staged = files.select("*", F.inline(F.array(F.struct(header.alias("header")))))
+    names = [F.lit(h) for h in CSV_HEADER]
+    lines = _lines(F.col("csv_text"))
     return (
-        staged.withColumn(
-            "positions",
-            F.array(*[F.array_position(F.col("header"), F.lit(h)).cast("int") for h in CSV_HEADER]),
-        )
-        .withColumn(
-            "missing",
-            bind(
-                F.col("header"),
-                lambda header: F.filter(
-                    F.array(*[F.lit(h) for h in CSV_HEADER]),
-                    lambda h: F.array_position(header, h) == 0,
-                ),
-            ),
-        )
-        .withColumn("data_lines", F.slice(F.col("_all"), 2, F.greatest(F.size("_all"), F.lit(1))))
-        .drop("_all")
+        staged.withColumn("positions", F.array(*[F.array_position("header", h).cast("int") for h in names]))
+        .withColumn("missing", F.array_except(F.array(*names), F.coalesce("header", F.array().cast("array<string>"))))
+        .withColumn("data_lines", bind(lines, lambda all_: F.slice(all_, 2, F.greatest(F.size(all_), F.lit(1)))))
     )
 
 
@@ -104,7 +100,8 @@ def landing_lines(files: DataFrame) -> DataFrame:
     header). Lines are exploded first, a narrow step, so the per-line
     parsing below runs as ordinary generated code with each line parsed once.
     """
-    structured = with_structure(files)
+    width = _width(files)
+    structured = with_structure(files, width)
     exploded = structured.select(
         "file_name",
         "received_at",
@@ -113,9 +110,7 @@ def landing_lines(files: DataFrame) -> DataFrame:
         "positions",
         F.posexplode("data_lines").alias("_pos", "_line"),
     )
-    parsed = exploded.withColumn("_p", _parse(F.col("_line"))).withColumn(
-        "_fields", F.array(*[F.col(f"_p._c{i}") for i in range(MAX_FIELDS)])
-    )
+    parsed = exploded.withColumn("_fields", fields(F.col("_line"), width))
     positions = F.col("positions")
     raw_fields = F.struct(
         *[
@@ -165,11 +160,6 @@ def checked_lines(files: DataFrame) -> DataFrame:
     )
 
 
-# Largest number of files whose verdicts are broadcast to the line rows; above
-# it the verdicts are joined by a shuffle on file_name.
-BROADCAST_FILE_LIMIT = 2_000_000
-
-
 def file_checks(files: DataFrame, lines: DataFrame) -> DataFrame:
     """One row per file: file_name, received_at, header_ok, missing, line_count,
     file_ok and first_bad (line_no, reason) of the first failing line.
@@ -196,19 +186,9 @@ def file_checks(files: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def with_file_verdict(lines: DataFrame, checks: DataFrame, files: DataFrame) -> DataFrame:
-    """Attach each file's ``file_ok`` to its lines.
-
-    The verdicts are one small row per landing file. They are broadcast when
-    the landing batch holds at most ``BROADCAST_FILE_LIMIT`` files (counted
-    on the file names alone, which prunes the file text from the scan), and
-    joined through a shuffle otherwise.
-    """
-    verdicts = checks.select("file_name", "file_ok")
-    n_files = files.select("file_name").count()
-    if n_files <= BROADCAST_FILE_LIMIT:
-        verdicts = F.broadcast(verdicts)
-    return lines.join(verdicts, "file_name", "inner")
+def with_file_verdict(lines: DataFrame, checks: DataFrame) -> DataFrame:
+    """Attach each file's ``file_ok`` to its lines."""
+    return lines.join(checks.select("file_name", "file_ok"), "file_name")
 
 
 def csv_scan(files: DataFrame) -> DataFrame:

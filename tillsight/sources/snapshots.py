@@ -12,9 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillsight.sources.landing import CSV_OPTIONS, MAX_FIELDS
-
-_FIELDS = ", ".join(f"_c{i} string" for i in range(MAX_FIELDS))
+from tillsight.sources.landing import fields
 
 
 def snapshot_rows(snapshots: DataFrame, report_name: str, schema: StructType) -> DataFrame:
@@ -28,10 +26,10 @@ def snapshot_rows(snapshots: DataFrame, report_name: str, schema: StructType) ->
             "pos", "line"
         )
     ).filter(F.col("pos") > 0)
-    parsed = lines.select(F.from_csv("line", _FIELDS, CSV_OPTIONS).alias("r"))
+    parsed = lines.select(fields(F.col("line"), len(schema.fields)).alias("r"))
     return parsed.select(
         *[
-            F.col(f"r._c{i}").cast(field.dataType).alias(field.name)
+            F.col("r")[i].cast(field.dataType).alias(field.name)
             for i, field in enumerate(schema.fields)
         ]
     )
