@@ -56,7 +56,7 @@ def _anchors(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, Callable
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs of windows with one anchor; repeats within some texts are settled at once."""
     for batch in batches:
-        ids = batch.column("id").to_numpy()
+        ids = batch.column("id").to_numpy().astype(np.int64)
         for texts in text_slices(batch.column("text")):
             window, place, anchor, hash_of = _anchors(texts)
             if not len(window):
@@ -148,7 +148,7 @@ def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 len(begin),
                 [None, pa.py_buffer(np.concatenate([[0], ends]).astype(np.int32)), pa.py_buffer(data[at])],
             )
-            ids = batch.column("doc_id").take(pa.array(text[part]))
+            ids = batch.column("doc_id").take(pa.array(text[part])).cast(pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [pa.array(anchor[part]), ids, pa.array(start[part]), string], ["anchor", "id", "start", "string"]
             )
@@ -178,9 +178,7 @@ def _settle_strings(table: pa.Table) -> pa.RecordBatch:
 
 def _with_text(documents: DataFrame) -> DataFrame:
     """The rows that can repeat one another, in one form, so that Spark shuffles them once."""
-    return documents.where("doc_id is not null and text is not null").select(
-        F.col("doc_id").cast("long").alias("doc_id"), "text"
-    )
+    return documents.where("doc_id is not null and text is not null").select("doc_id", "text")
 
 
 def repeated_spans(documents: DataFrame) -> DataFrame:
@@ -235,7 +233,7 @@ def _report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sizes = np.diff(texts.offsets)
             yield pa.RecordBatch.from_pydict(
                 {
-                    "doc_id": batch.column("doc_id").slice(texts.first_row, len(texts)),
+                    "doc_id": batch.column("doc_id").slice(texts.first_row, len(texts)).cast(pa.int64()),
                     "n_bytes": sizes,
                     "n_removed": sizes - np.diff(offsets),
                     "n_spans": np.bincount(text[apart], minlength=len(texts)),
@@ -252,7 +250,7 @@ def report_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     spans = repeated_spans(documents)
     marked = _with_text(documents).join(spans, F.col("doc_id") == F.col("id"), "left").select("doc_id", "text", "spans")
     others = documents.where("doc_id is null or text is null").select(
-        F.col("doc_id").cast("long").alias("doc_id"), "text", F.lit(None).cast(spans.schema["spans"].dataType).alias("spans")
+        "doc_id", "text", F.lit(None).cast(spans.schema["spans"].dataType).alias("spans")
     )
     return marked.unionByName(others).mapInArrow(
         _report, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
