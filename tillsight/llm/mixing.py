@@ -62,8 +62,9 @@ def mix_sources(
         "target",
         "number",
         "key",
-        # Keys run from 0 up; this spreads them over bins in order.
-        F.floor((1 - F.exp(-F.col("key"))) * F.col("bins")).alias("bin"),
+        # A weight only shifts the logarithm of a key, so whatever the weights are, no
+        # stretch of a given length holds more than 37% of the documents per unit.
+        F.floor(F.log("key") * F.col("bins") / 3).alias("bin"),
         F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0).alias("passes"),
     )
     placed = placed.withColumn("budget", F.round("target").cast("long") - F.col("passes") * F.col("source_size"))
