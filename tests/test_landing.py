@@ -202,27 +202,6 @@ def test_reordered_header_matches_by_name(spark):
     )
 
 
-def test_landing_folder_reads_files_like_the_table(spark):
-    import os
-    import tempfile
-
-    from pyspark.errors import AnalysisException
-
-    from tillsight.sources.landing import read_landing_folder
-
-    folder = tempfile.mkdtemp(prefix="drops-")
-    crlf = EDGE_CSV.replace("\r\n", "\n").replace("\n", "\r\n")
-    for name, text in (("a.csv", EDGE_CSV), ("b.csv", crlf)):
-        with open(os.path.join(folder, name), "w", newline="") as fh:
-            fh.write(text)
-    files = read_landing_folder(spark, folder)
-    got = csv_scan(files).drop("file_name").collect()
-    want = csv_scan(_files(spark, EDGE_CSV, EDGE_CSV)).drop("file_name").collect()
-    assert sorted(map(tuple, got), key=str) == sorted(map(tuple, want), key=str)
-    with pytest.raises(AnalysisException):
-        read_landing_folder(spark, os.path.join(folder, "missing")).count()
-
-
 def test_header_names_are_found_past_many_other_columns(spark):
     header = ",".join([f"extra_{i}" for i in range(40)] + bf.HEADER)
     line = ",".join(["x"] * 40 + ["7", "2024-06-03 1:02:03", "A", "['Tea']", "1", "2.50"] + ["b"] * 7)

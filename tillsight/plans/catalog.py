@@ -2,9 +2,11 @@
 
 Tables are Parquet data-source tables. A summary is replaced by writing the
 new result to a fresh versioned folder first and only then pointing the table
-at it, so a failed rebuild leaves the previous table readable. The fact table
-is append-only: every append is one write job, which Spark's commit protocol
-makes visible all at once or not at all.
+at it, so a failed rebuild leaves the previous table readable.
+
+The fact table is append-only and partitioned by load: each append writes a new
+partition folder, and readers see it only once the table lists that partition.
+So an append shows all of its rows or none, wherever it is interrupted.
 """
 
 from __future__ import annotations
@@ -12,8 +14,9 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillsight.schema import FACT_SCHEMA
+from tillsight.schema import FACT_COLUMNS, FACT_SCHEMA
 from tillsight.session import database_location, unique_suffix
 from tillsight.sources.fact import conform
 
@@ -32,39 +35,83 @@ def ensure_database(spark: SparkSession, database: str) -> None:
 
 
 def fact_table_ddl() -> str:
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in FACT_SCHEMA.fields)
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in FACT_SCHEMA.fields)
+    return f"{columns}, file_name string, load_id string"
+
+
+def _location(spark: SparkSession, table: str) -> str:
+    db, name = _split(table)
+    return f"{database_location(spark, db)}/{name}"
+
+
+def fact_rows(spark: SparkSession, table: str) -> DataFrame:
+    """The fact columns of every row in ``table``, without where each row came from."""
+    return spark.table(table).select(*FACT_COLUMNS)
 
 
 def table_create(spark: SparkSession, table: str) -> DataFrame:
-    """Create the empty fact table if absent and return the table.
+    """Create the empty fact table if absent and return its rows.
 
     The namespace is created if needed. An existing table keeps its rows and
     columns: nothing is dropped, altered or rewritten, and running twice
     changes nothing. The table lives in a fixed folder under its database, so
     a table whose files outlive the catalog entry is picked up again as is.
+    Beside the fact columns it holds each row's ``file_name`` and ``load_id``.
     """
     db, name = _split(table)
     ensure_database(spark, db)
     if not spark.catalog.tableExists(table):
-        location = f"{database_location(spark, db)}/{name}"
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS `{db}`.`{name}` ({fact_table_ddl()}) "
-            f"USING parquet LOCATION '{location}'"
+            f"USING parquet PARTITIONED BY (load_id) LOCATION '{_location(spark, table)}'"
         )
-    return spark.table(table)
+        attach_loads(spark, table)
+    return fact_rows(spark, table)
 
 
-def table_append(tx: DataFrame, table: str) -> DataFrame:
-    """Append fact rows to ``table`` with no deduplication; return the table.
+def attach_loads(spark: SparkSession, table: str) -> None:
+    """List every completely written load as a partition of ``table``.
 
-    Rows are sorted by transaction_id within each written file, which keeps
-    Parquet min/max statistics tight on the table's natural key. Existing
-    files are never touched, and a failed append commits no rows.
+    Spark marks a folder as complete after its last file; folders of interrupted
+    loads lack the mark and stay invisible.
     """
-    conform(tx).sortWithinPartitions("transaction_id").write.mode("append").insertInto(table)
-    spark = tx.sparkSession
+    db, name = _split(table)
+    done = spark._jvm.org.apache.hadoop.fs.Path(f"{_location(spark, table)}/load_id=*/_SUCCESS")
+    found = done.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(done) or []
+    written = {status.getPath().getParent().getName().split("=", 1)[1] for status in found}
+    new = sorted(written - {r.load_id for r in committed_loads(spark, table).collect()})
+    if new:
+        parts = " ".join(f"PARTITION (load_id='{load_id}')" for load_id in new)
+        spark.sql(f"ALTER TABLE `{db}`.`{name}` ADD IF NOT EXISTS {parts}")
     spark.catalog.refreshTable(table)
-    return spark.table(table)
+
+
+def committed_loads(spark: SparkSession, table: str) -> DataFrame:
+    """The ``load_id`` of every load that readers of ``table`` see now."""
+    db, name = _split(table)
+    return spark.sql(f"SHOW PARTITIONS `{db}`.`{name}`").select(
+        F.substring_index("partition", "=", -1).alias("load_id")
+    )
+
+
+def append_load(rows: DataFrame, table: str, load_id: str) -> None:
+    """Append ``rows`` (fact columns and optionally ``file_name``) as one load, all or nothing.
+
+    Rows are sorted by transaction_id within each written file, which keeps
+    Parquet min/max statistics tight on the table's natural key.
+    """
+    folder = f"{_location(rows.sparkSession, table)}/load_id={load_id}"
+    rows.sortWithinPartitions("transaction_id").write.parquet(folder)
+    attach_loads(rows.sparkSession, table)
+
+
+def table_append(tx: DataFrame, table: str) -> DataFrame:
+    """Append fact rows to ``table`` with no deduplication; return the table's rows.
+
+    Existing files are never touched, and a failed append adds no rows.
+    """
+    append_load(conform(tx), table, unique_suffix())
+    return fact_rows(tx.sparkSession, table)
 
 
 def summary_replace(df: DataFrame, table: str, sort_by: list[str]) -> DataFrame:
@@ -95,13 +142,3 @@ def register_view(df: DataFrame, name: str) -> DataFrame:
     """Expose a frame to SQL queries under ``name`` for the session."""
     df.createOrReplaceTempView(name)
     return df
-
-
-__all__ = [
-    "ensure_database",
-    "table_create",
-    "table_append",
-    "summary_replace",
-    "table_query",
-    "register_view",
-]

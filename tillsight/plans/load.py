@@ -1,30 +1,29 @@
-"""Load job: landing CSV files into the fact table, each file all or nothing.
-
-Steps: check every file's header and lines; create the namespace and fact
-table if absent; stage the rows of every accepted file that the load ledger
-has not seen under a folder of this load; append the staged rows to the fact
-table; record each file's verdict in the ledger. Rejected files append nothing
-and are recorded with their reason. A retry after a failed or stopped run
-skips files the ledger already lists as loaded (same name and same SHA-256
-of the text), so each file is appended once; a different file that reuses a
-name is a new file.
-Lines are parsed once per load: the checked lines are persisted while the
-verdicts and the staged rows are derived from them.
+"""Load job: CSV files into the fact table, each file all or nothing.
+
+A load checks every file's header and lines, records each file's verdict in the
+ledger and appends the rows of the accepted files as one load of the fact table.
+The ledger counts only for loads that the fact table lists, and the table lists a
+load when all its rows are written. So a load interrupted at any point leaves no
+rows behind, and the next one takes the same files again; files that a finished load
+holds (same name and same content) are skipped. A different file that reuses a name is
+a new file.
+
+Each line is parsed once: the checked lines are staged beside the cluster's
+checkpoints, and both the verdicts and the rows come from there.
 """
 
 from __future__ import annotations
 
 import logging
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.operators.landing import fact_row
-from tillsight.plans.catalog import ensure_database, table_append, table_create
+from tillsight.plans.catalog import append_load, attach_loads, committed_loads, ensure_database, table_create
 from tillsight.schema import FACT_COLUMNS, FACT_TABLE
-from tillsight.session import database_location, unique_suffix
-from tillsight.sources.landing import checked_lines, file_checks, with_file_verdict
+from tillsight.session import checkpoint_root, database_location, unique_suffix
+from tillsight.sources.landing import checked_lines, file_checks, list_csv_files, numbered_lines, read_csv_lines
 
 log = logging.getLogger(__name__)
 
@@ -58,7 +57,7 @@ def ledger_table_for(fact_table: str) -> str:
     return f"{fact_table}_load_ledger"
 
 
-def _ensure_ledger(spark, ledger: str) -> tuple[DataFrame, str]:
+def _ensure_ledger(spark: SparkSession, ledger: str) -> None:
     db, _, name = ledger.rpartition(".")
     ensure_database(spark, db)
     location = f"{database_location(spark, db)}/{name}"
@@ -66,79 +65,99 @@ def _ensure_ledger(spark, ledger: str) -> tuple[DataFrame, str]:
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS `{db}`.`{name}` ({LEDGER_COLUMNS}) USING parquet LOCATION '{location}'"
         )
-    return spark.table(ledger), location
 
 
 def load_transactions(files: DataFrame, fact_table: str = FACT_TABLE) -> DataFrame:
-    """Load landing files into ``fact_table`` and return the accepted files' rows.
+    """Load landing files (file_name, received_at, csv_text) into ``fact_table``.
 
-    Returns the fact rows, with file_name, of every accepted file of
-    ``files``: those appended now and those an earlier attempt appended. Rejected files are listed in the ledger table
-    ``<fact_table>_load_ledger`` with the reason; the staged rows of each load
-    stay beside the ledger under ``_loads/<load id>`` as its audit trail.
+    Returns the fact rows, with file_name, of every accepted file of ``files``:
+    those appended now and those an earlier attempt appended. Rejected files are
+    listed with the reason in the ledger table ``<fact_table>_load_ledger``.
     """
+    return _load(files.withColumn("digest", F.sha2("csv_text", 256)), None, fact_table)
+
+
+def load_folder(spark: SparkSession, path: str, fact_table: str = FACT_TABLE) -> DataFrame:
+    """Load a CSV file, or all files below a folder, as ``load_transactions`` does.
+
+    Files may have any size: their lines are spread over tasks. ``file_name`` is the path
+    below the folder. A missing path is an error and changes nothing; an empty folder
+    loads nothing.
+    """
+    found = list_csv_files(spark, path)
+    staged = f"{checkpoint_root(spark)}/csv-{unique_suffix()}"
+    read_csv_lines(spark, path).write.parquet(staged)
+    lines = numbered_lines(spark.read.parquet(staged))
+    content = F.sum(F.xxhash64("line_no", "line").cast("decimal(38,0)")).cast("string")
+    heads = lines.groupBy("file_name").agg(
+        F.max(F.when(F.col("line_no") == 0, F.col("line"))).alias("csv_text"),
+        F.concat_ws("/", F.count("*").cast("string"), content).alias("digest"),
+    )
+    files = found.join(heads, "file_name", "left").fillna("", ["csv_text", "digest"])
+    rows = _load(files, lines.where("line_no > 0"), fact_table)
+    _remove(spark, staged)
+    return rows
+
+
+def _load(files: DataFrame, lines: DataFrame | None, fact_table: str) -> DataFrame:
+    """Load files with a ``digest``, whose data lines are in ``csv_text`` or in ``lines``."""
     spark = files.sparkSession
     table_create(spark, fact_table)
+    attach_loads(spark, fact_table)
     ledger_name = ledger_table_for(fact_table)
-    ledger, ledger_location = _ensure_ledger(spark, ledger_name)
+    _ensure_ledger(spark, ledger_name)
     load_id = unique_suffix()
-
-    # The files are read several times below (headers, lines, ledger); keep
-    # them with their digests for the duration of the load.
-    keyed = files.withColumn("digest", F.sha2(F.col("csv_text"), 256)).persist(StorageLevel.MEMORY_AND_DISK)
-    done = ledger.filter(F.col("loaded")).select("file_name", "digest", "load_id").distinct()
-    # Files an earlier load appended. Read lazily, the ledger will also hold
-    # this load's rows, which are excluded by their load id.
-    earlier = keyed.select("file_name", "digest").join(
-        done.filter(F.col("load_id") != F.lit(load_id)), ["file_name", "digest"]
-    )
-    pending_files = keyed.join(done, ["file_name", "digest"], "left_anti")
-    lines = (
-        checked_lines(pending_files)
-        .filter(F.col("header_ok"))
-        .select("file_name", "line_no", "reason", *PARSED, *PASSED_THROUGH)
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    checks = file_checks(pending_files, lines).persist(StorageLevel.MEMORY_AND_DISK)
-    n_rejected = checks.filter(~F.col("file_ok")).count()
+    pending = files.join(_loaded_files(spark, fact_table), ["file_name", "digest"], "left_anti")
+
+    staged = f"{checkpoint_root(spark)}/landing-{load_id}"
+    checked = checked_lines(pending, lines).filter(F.col("header_ok"))
+    checked.select("file_name", "line_no", "reason", *PARSED, *PASSED_THROUGH).write.parquet(staged)
+    checked = spark.read.parquet(staged)
+    verdicts = file_checks(pending, checked).join(pending.select("file_name", "digest"), "file_name")
+    verdicts.select(
+        "file_name",
+        "digest",
+        "received_at",
+        F.col("file_ok").alias("loaded"),
+        F.when(~F.col("header_ok"), F.concat(F.lit("missing_column: "), F.array_join("missing", ", ")))
+        .when(
+            F.col("first_bad").isNotNull(),
+            F.concat(F.col("first_bad.reason"), F.lit(" at line "), F.col("first_bad.line_no").cast("string")),
+        )
+        .alias("reason"),
+        "line_count",
+        F.lit(load_id).alias("load_id"),
+        F.current_timestamp().alias("recorded_at"),
+    ).write.mode("append").insertInto(ledger_name)
+    spark.catalog.refreshTable(ledger_name)
+
+    now = spark.table(ledger_name).where(F.col("load_id") == load_id)
+    n_accepted, n_rejected = now.agg(F.count_if("loaded"), F.count_if(~F.col("loaded"))).first()
     if n_rejected:
         log.warning("%d landing files rejected; see %s", n_rejected, ledger_name)
+    if n_accepted:
+        accepted = checked.join(now.where("loaded").select("file_name"), "file_name", "left_semi")
+        append_load(fact_row(accepted).select(*FACT_COLUMNS, "file_name"), fact_table, load_id)
+    _remove(spark, staged)
+    return loaded_rows(files, fact_table)
 
-    staged = f"{ledger_location}/_loads/{load_id}"
-    accepted = fact_row(with_file_verdict(lines, checks).filter(F.col("file_ok")))
-    accepted.select(*FACT_COLUMNS, "file_name", F.lit(load_id).alias("load_id")).sortWithinPartitions(
-        "transaction_id"
-    ).write.parquet(staged)
-    lines.unpersist()
-
-    table_append(spark.read.parquet(staged).select(*FACT_COLUMNS), fact_table)
-    (
-        checks.join(pending_files.select("file_name", "digest"), "file_name")
-        .select(
-            "file_name",
-            "digest",
-            "received_at",
-            F.col("file_ok").alias("loaded"),
-            F.when(~F.col("header_ok"), F.concat(F.lit("missing_column: "), F.array_join("missing", ", ")))
-            .when(
-                F.col("first_bad").isNotNull(),
-                F.concat(F.col("first_bad.reason"), F.lit(" at line "), F.col("first_bad.line_no").cast("string")),
-            )
-            .alias("reason"),
-            "line_count",
-            F.lit(load_id).alias("load_id"),
-            F.current_timestamp().alias("recorded_at"),
-        )
-        .write.mode("append")
-        .insertInto(ledger_name)
-    )
-    checks.unpersist()
-    this_load = spark.read.parquet(staged).drop("load_id")
-    has_earlier = earlier.limit(1).count() > 0
-    keyed.unpersist()
-    if not has_earlier:
-        return this_load
-    before = spark.read.parquet(f"{ledger_location}/_loads/*").join(
-        earlier.select("file_name", "load_id"), ["file_name", "load_id"], "left_semi"
-    )
-    return this_load.unionByName(before.select(*this_load.columns))
+
+def _loaded_files(spark: SparkSession, fact_table: str) -> DataFrame:
+    """Name, digest and load of every file that the fact table holds."""
+    ledger = spark.table(ledger_table_for(fact_table)).where("loaded")
+    return ledger.join(committed_loads(spark, fact_table), "load_id").select("file_name", "digest", "load_id")
+
+
+def loaded_rows(files: DataFrame, fact_table: str = FACT_TABLE) -> DataFrame:
+    """Rows of the fact table, with file_name, that came from ``files`` (file_name, digest)."""
+    spark = files.sparkSession
+    loads = files.select("file_name", "digest").join(_loaded_files(spark, fact_table), ["file_name", "digest"])
+    loads = loads.select("file_name", "load_id").checkpoint()
+    rows = spark.table(fact_table).join(loads, ["file_name", "load_id"], "left_semi")
+    return rows.select(*FACT_COLUMNS, "file_name")
+
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    """Delete a staging folder that this load wrote."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

@@ -9,7 +9,7 @@ per-file verdicts of the loader need no shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions import landing_rules as rules
@@ -36,19 +36,55 @@ def spread(files: DataFrame) -> DataFrame:
     return files.repartition(max(tasks, session.sparkContext.defaultParallelism))
 
 
-def read_landing_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Landing files in a folder of CSV files, one row per file.
+def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of a CSV file, or of all files below a folder, that are not empty.
 
-    ``received_at`` is the file's modification time. Each file is read whole,
-    so a single file must fit in one task's memory.
+    Large files are read in parts. ``part`` tells where a line's part begins in its
+    file, and ``place`` grows with the lines of a part, without gaps. ``file_name`` is
+    the path below the folder. Files whose names begin with ``_`` or ``.`` are hidden.
     """
+    lines = spark.read.option("lineSep", "\n").option("recursiveFileLookup", True).text(path)
     return (
-        spark.read.text(path, wholetext=True)
-        .select(
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
-            F.col("value").alias("csv_text"),
+        lines.select(
+            _name_below(spark, path),
+            F.col("_metadata.file_block_start").alias("part"),
+            F.regexp_replace("value", "\r$", "").alias("line"),
         )
+        .where("line <> ''")
+        .withColumn("place", F.monotonically_increasing_id())
+    )
+
+
+def list_csv_files(spark: SparkSession, path: str) -> DataFrame:
+    """Name and modification time (``received_at``) of the files that ``path`` holds."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return files.select(
+        _name_below(spark, path), F.col("modificationTime").cast("timestamp_ntz").alias("received_at")
+    )
+
+
+def _name_below(spark: SparkSession, path: str) -> Column:
+    root = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    root = fs.makeQualified(root)
+    if fs.exists(root) and fs.getFileStatus(root).isFile():
+        root = root.getParent()
+    # Spark gives file paths as URIs, in which only "+" stands for itself.
+    full = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    below = F.regexp_replace(full, r"^[^:/]+:(//[^/]*)?", "")
+    return F.substring(below, len(root.toUri().getPath().rstrip("/")) + 2, 1 << 30).alias("file_name")
+
+
+def numbered_lines(lines: DataFrame) -> DataFrame:
+    """Number the lines of ``read_csv_lines`` from 0, the header, in each file.
+
+    Only the sizes of the parts of a file are put in order, never its lines.
+    """
+    parts = lines.groupBy("file_name", "part").agg(F.min("place").alias("first"), F.count("*").alias("n"))
+    earlier = Window.partitionBy("file_name").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = parts.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0))).drop("n")
+    return lines.join(starts, ["file_name", "part"]).select(
+        "file_name", (F.col("place") - F.col("first") + F.col("before")).alias("line_no"), "line"
     )
 
 
@@ -92,9 +128,12 @@ def with_structure(files: DataFrame, width: int | None = None) -> DataFrame:
     )
 
 
-def landing_lines(files: DataFrame) -> DataFrame:
+def landing_lines(files: DataFrame, lines: DataFrame | None = None) -> DataFrame:
     """One row per data line with its file's context and raw fields.
 
+    The lines are those of ``csv_text``, or of ``lines`` (file_name, line_no, line)
+    where ``csv_text`` holds only the header.
+
     Columns: file_name, received_at, header_ok, missing, line_no and the 13
     header-named raw fields (NULL when blank, short or absent from the
     header). Lines are exploded first, a narrow step, so the per-line
@@ -102,15 +141,19 @@ def landing_lines(files: DataFrame) -> DataFrame:
     """
     width = _width(files)
     structured = with_structure(files, width)
-    exploded = structured.select(
+    context = [
         "file_name",
         "received_at",
         (F.size("missing") == 0).alias("header_ok"),
         "missing",
         "positions",
-        F.posexplode("data_lines").alias("_pos", "_line"),
-    )
-    parsed = exploded.withColumn("_fields", fields(F.col("_line"), width))
+    ]
+    if lines is None:
+        exploded = structured.select(*context, F.posexplode("data_lines").alias("_pos", "line"))
+        exploded = exploded.withColumn("line_no", F.col("_pos") + F.lit(1))
+    else:
+        exploded = lines.join(structured.select(*context), "file_name")
+    parsed = exploded.withColumn("_fields", fields(F.col("line"), width))
     positions = F.col("positions")
     raw_fields = F.struct(
         *[
@@ -125,18 +168,18 @@ def landing_lines(files: DataFrame) -> DataFrame:
         "received_at",
         "header_ok",
         "missing",
-        (F.col("_pos") + F.lit(1)).cast("long").alias("line_no"),
+        F.col("line_no").cast("long").alias("line_no"),
         F.inline(F.array(raw_fields)),
     )
 
 
-def checked_lines(files: DataFrame) -> DataFrame:
+def checked_lines(files: DataFrame, lines: DataFrame | None = None) -> DataFrame:
     """Every data line with its parsed values and first failing rule (``reason``).
 
     Parsed values are named ``parsed_<fact column>``; they are NULL where the
     field breaks its rule.
     """
-    raw = landing_lines(files)
+    raw = landing_lines(files, lines)
     typed = raw.select(
         "*",
         rules.product_text(F.col("Product")).alias("parsed_product"),

@@ -1,25 +1,20 @@
 """Continuous load of landing files, with the same result as the batch load.
 
-Arriving files are read as a stream of (file_name, received_at, csv_text)
-rows. Each micro-batch validates its files exactly like the batch load (all
-or nothing per file) and appends the accepted files' rows, with their
-file_name, to the loaded-rows table; rejected files go to the rejects table
-with their reason. Before appending, files whose name already appears in
-either table are skipped, so a micro-batch replayed after a crash (its rows
-written, its progress not yet committed) appends nothing twice, and no file
-name is ever loaded twice. Lines load however late their sale date is.
+Arriving files are read as a stream of (file_name, received_at, csv_text) rows. Each
+micro-batch is one load of the fact table, by the same code and ledger as the batch
+load. A micro-batch replayed after a crash finds its files in the ledger and appends
+nothing twice. Lines load however late their sale date is.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillsight.operators.landing import file_verdicts, loadable_rows
-from tillsight.schema import FACT_COLUMNS
+from tillsight.plans.load import load_transactions
+from tillsight.schema import FACT_TABLE
+from tillsight.sources.landing import spread
 
 LANDING_SCHEMA = "file_name string, received_at timestamp_ntz, csv_text string"
-REJECTS_SCHEMA = "file_name string, received_at timestamp_ntz, lines bigint, reason string"
 
 
 def read_landing_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
@@ -30,45 +25,12 @@ def read_landing_stream(spark: SparkSession, source: str, files_per_batch: int |
     return reader.parquet(source)
 
 
-def _names(spark: SparkSession, path: str) -> DataFrame | None:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    if not p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p):
-        return None
-    return spark.read.parquet(path).select("file_name").distinct()
-
-
-def load_batch(batch: DataFrame, loaded: str, rejects: str) -> None:
-    """Validate one micro-batch of files and append its results exactly once."""
-    spark = batch.sparkSession
-    fresh = batch
-    for seen in (_names(spark, loaded), _names(spark, rejects)):
-        if seen is not None:
-            fresh = fresh.join(seen, "file_name", "left_anti")
-    fresh = fresh.persist()
-    verdicts = file_verdicts(fresh)
-    (
-        verdicts.filter(~F.col("loadable"))
-        .select("file_name", "received_at", "lines", "reason")
-        .write.mode("append")
-        .parquet(rejects)
-    )
-    (
-        loadable_rows(fresh)
-        .select(*FACT_COLUMNS, "file_name")
-        .sortWithinPartitions("file_name", "transaction_id")
-        .write.mode("append")
-        .parquet(loaded)
-    )
-    fresh.unpersist()
-
-
 def run_landing_stream(
-    files: DataFrame, loaded: str, rejects: str, checkpoint: str, available_now: bool = True
+    files: DataFrame, checkpoint: str, fact_table: str = FACT_TABLE, available_now: bool = True
 ):
-    """Start the continuous load; returns the streaming query."""
+    """Start the continuous load into ``fact_table``; returns the streaming query."""
     writer = files.writeStream.foreachBatch(
-        lambda batch, _batch_id: load_batch(batch, loaded, rejects)
+        lambda batch, _batch_id: load_transactions(spread(batch), fact_table)
     ).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
