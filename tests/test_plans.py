@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tillsight.operators import reports, summaries
+from tillsight.operators import quality, reports, summaries
 from tillsight.plans import jobs
 
 
@@ -12,6 +12,8 @@ def test_plans_stay_in_the_jvm_and_push_down(spark, sf001):
     assert "PushedFilters: [IsNotNull(promotion), Not(EqualTo(promotion,None))]" in promo_plan
     top_plan = reports.top_customers(fact)._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject" in top_plan
+    variants = quality.label_variants(fact)._jdf.queryExecution().executedPlan().toString()
+    assert variants.count("FileScan") == 1
     for df in (reports.loyalty_score(fact, "2024-06-01"), reports.promo_response(fact), reports.city_metrics(summaries.daily_city_metrics(fact))):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import itertools
 import math
 import json
@@ -139,5 +140,19 @@ def test_export_writes_labelled_snapshots(spark, sf001):
     folder = tempfile.mkdtemp(prefix="snapshots-")
     out = {r.report_name: r.row_count for r in jobs.export_report_snapshots(spark, sf001, folder).collect()}
     assert out["payment_metrics"] == jobs.payment_metrics(spark, sf001).count()
-    header = spark.read.option("header", True).csv(f"{folder}/yoy_city.csv").columns
+    jobs.export_report_snapshots(spark, sf001, folder)  # replaces the first ones
+    with open(f"{folder}/yoy_city.csv", newline="") as file:
+        header, *lines = csv.reader(file)
     assert header == dashboard.DISPLAY_LABELS["yoy_city"]
+    want = jobs.yoy_city(spark, sf001).collect()
+    assert [(a, int(b), int(c), float(d)) for a, b, c, d in lines] == [tuple(r) for r in want]
+
+
+def test_city_totals_read_the_summary_saved_for_their_data(spark, sf001):
+    database = f"totals_{unique_suffix()}"
+    want = jobs.city_metrics(spark, sf001, database).collect()
+    assert not spark.catalog.databaseExists(database)
+    jobs.daily_city_metrics(spark, sf001, database)
+    files = spark.table(f"{database}.daily_city_metrics").inputFiles()
+    saved = jobs.city_metrics(spark, sf001, database)
+    assert set(saved.inputFiles()) == set(files) and saved.collect() == want

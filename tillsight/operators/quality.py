@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.measures import n, year
-from pyspark.sql import Window
-
-from tillsight.functions.text import basket_items, has_padding, with_folded
+from tillsight.functions.text import basket_items, fold, has_padding
 from tillsight.schema import FACT_COLUMNS, LABEL_COLUMNS, TEXT_COLUMNS
 
 
@@ -25,11 +23,11 @@ def dedupe_fact_rows(tx: DataFrame) -> DataFrame:
 def duplicate_load_audit(tx: DataFrame) -> DataFrame:
     """Transaction ids on two or more rows: copies and distinct versions.
 
-    Rows are first counted per exact row (all 13 columns), then per id; both
-    steps combine partially before their shuffles, so a hot id costs one row
-    per version per partition.
+    Rows are first counted per id and 64-bit hash of all 13 columns, then per id;
+    both steps combine partially before their shuffles, so only ids and hashes are
+    moved and a hot id costs one row per version per partition.
     """
-    versions = tx.groupBy(*FACT_COLUMNS).agg(n().alias("_copies"))
+    versions = tx.groupBy("transaction_id", F.xxhash64(*FACT_COLUMNS).alias("_version")).agg(n().alias("_copies"))
     return (
         versions.groupBy("transaction_id")
         .agg(F.sum("_copies").cast("long").alias("copies"), n().alias("versions"))
@@ -62,7 +60,7 @@ def fact_column_profile(tx: DataFrame) -> DataFrame:
     The folded form (NFC, trimmed of spaces and tabs, lower case) is computed
     once per distinct value, after aggregation, not per fact row.
     """
-    counts = with_folded(_value_counts(tx, TEXT_COLUMNS), "value", "_folded")
+    counts = _value_counts(tx, TEXT_COLUMNS).withColumn("_folded", fold("value"))
     per_value = counts.select(
         "column_name",
         "rows",
@@ -83,7 +81,7 @@ def label_variants(tx: DataFrame) -> DataFrame:
 
     One row per column and exact value: folded_value, raw_value, row_count.
     """
-    counts = with_folded(_value_counts(tx, LABEL_COLUMNS), "value", "folded_value")
+    counts = _value_counts(tx, LABEL_COLUMNS).withColumn("folded_value", fold("value"))
     # A folded form groups only its own spelling variants, so window
     # partitions stay small even for the busiest label.
     variants = F.count(F.lit(1)).over(Window.partitionBy("column_name", "folded_value"))

@@ -28,12 +28,20 @@ def top_customers(tx: DataFrame, k: int = 20) -> DataFrame:
     smallest city text among ties), a deterministic stand-in for "any city".
     """
     agg = tx.groupBy("customer_name").agg(
-        F.min(F.struct("transaction_id", "city"))["city"].alias("city"),
         round2(revenue()).alias("total_value"),
         n().alias("transaction_count"),
         F.max("transaction_ts").alias("last_transaction_ts"),
     )
-    return agg.orderBy(F.desc("total_value"), F.asc("customer_name")).limit(k).select(
+    order = [F.desc("total_value"), F.asc("customer_name")]
+    top = agg.orderBy(*order).limit(k)
+    # Cities are looked up for these k customers alone, so that the aggregation over
+    # all customers has no text to carry and stays a hash aggregation.
+    cities = (
+        tx.join(F.broadcast(top.select("customer_name")), "customer_name", "left_semi")
+        .groupBy("customer_name")
+        .agg(F.min(F.struct("transaction_id", "city"))["city"].alias("city"))
+    )
+    return top.join(cities, "customer_name").orderBy(*order).limit(k).select(
         "customer_name", "city", "total_value", "transaction_count", "last_transaction_ts"
     )
 

@@ -114,10 +114,11 @@ def table_append(tx: DataFrame, table: str) -> DataFrame:
     return fact_rows(tx.sparkSession, table)
 
 
-def summary_replace(df: DataFrame, table: str, sort_by: list[str]) -> DataFrame:
+def summary_replace(df: DataFrame, table: str, sort_by: list[str], source: str = "") -> DataFrame:
     """Replace ``table`` with ``df``, keeping the old table if the rebuild fails.
 
-    The result is written, ordered by ``sort_by``, to a new version folder
+    ``source`` names the data that ``df`` comes from, for ``saved_summary``.
+    The result is written, each file ordered by ``sort_by``, to a new version folder
     beside the table; only after that write has committed is the table
     re-pointed at it. The swap drops and recreates the catalog entry, which
     is quick but not atomic.
@@ -126,13 +127,24 @@ def summary_replace(df: DataFrame, table: str, sort_by: list[str]) -> DataFrame:
     db, name = _split(table)
     ensure_database(spark, db)
     location = f"{database_location(spark, db)}/{name}/v_{unique_suffix()}"
-    df.orderBy(*sort_by).write.parquet(location)
+    df.sortWithinPartitions(*sort_by).write.parquet(location)
     if spark.catalog.tableExists(table):
         spark.sql(f"DROP TABLE `{db}`.`{name}`")
-    spark.sql(f"CREATE TABLE `{db}`.`{name}` USING parquet LOCATION '{location}'")
+    spark.sql(
+        f"CREATE TABLE `{db}`.`{name}` USING parquet LOCATION '{location}' TBLPROPERTIES (built_from = '{source}')"
+    )
     return spark.table(table)
 
 
+def saved_summary(spark: SparkSession, table: str, source: str) -> DataFrame | None:
+    """The saved ``table``, or None if there is none or it was built from other data."""
+    if not spark.catalog.tableExists(table):
+        return None
+    db, name = _split(table)
+    properties = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES `{db}`.`{name}`").collect()}
+    return spark.table(table) if properties.get("built_from") == source else None
+
+
 def table_query(spark: SparkSession, sql: str) -> DataFrame:
     """Run a SQL query (Spark dialect) over the catalog's fact and summary tables."""
     return spark.sql(sql)

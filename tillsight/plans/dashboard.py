@@ -35,6 +35,9 @@ DISPLAY_LABELS = {
 }
 
 
+# Text is saved exactly as it is, spaces at its ends included.
+CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 MISSING = ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND")
 
 
@@ -84,38 +87,40 @@ def panel_rows(panels: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()), p, jvm
-
-
 def export_report_snapshots(reports: dict[str, DataFrame], folder: str) -> DataFrame:
-    """Save each report as ``<folder>/<report_name>.csv`` with display labels.
+    """Save each report as the file ``<folder>/<report_name>.csv`` with display labels.
 
-    Each report is written as a CSV folder (one header per part file) to a
-    staging name first; only after that write has committed is the older
-    snapshot moved aside and the new one renamed into place. Returns
-    report_name and row_count (data rows written, read back from the files).
+    Tasks write a report in parts, which are then streamed into one file under one
+    header. Only when that file is complete is the older snapshot moved aside, into
+    ``_retired_<run>``, and the new one renamed into its place. Returns report_name and
+    row_count, the number of data rows written.
     """
     spark = next(iter(reports.values())).sparkSession
-    token = unique_suffix()
-    counts = []
+    hadoop, conf = spark._jvm.org.apache.hadoop, spark._jsc.hadoopConfiguration()
+    folder, token, counts = folder.rstrip("/"), unique_suffix(), []
+    staging = f"{folder}/_staging_{token}"
+    fs = hadoop.fs.Path(folder).getFileSystem(conf)
     for name, df in reports.items():
-        labels = DISPLAY_LABELS[name]
-        staged = f"{folder.rstrip('/')}/_staging_{token}/{name}.csv"
-        final = f"{folder.rstrip('/')}/{name}.csv"
-        df.toDF(*labels).write.option("header", True).option("escape", '"').csv(staged)
-        fs, final_path, jvm = _hadoop_fs(spark, final)
-        staged_path = jvm.org.apache.hadoop.fs.Path(staged)
-        if fs.exists(final_path):
-            retired = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/_retired_{token}/{name}.csv")
+        df.write.options(**CSV_OPTIONS).csv(f"{staging}/{name}")
+        counts.append((name, spark.read.schema(df.schema).options(**CSV_OPTIONS).csv(f"{staging}/{name}").count()))
+        joined = hadoop.fs.Path(f"{staging}/{name}.csv")
+        out = fs.create(joined)
+        out.write(bytearray(",".join(f'"{label}"' for label in DISPLAY_LABELS[name]) + "\n", "utf-8"))
+        for part in sorted(s.getPath().toString() for s in fs.globStatus(hadoop.fs.Path(f"{staging}/{name}/part-*"))):
+            content = fs.open(hadoop.fs.Path(part))
+            hadoop.io.IOUtils.copyBytes(content, out, conf, False)
+            content.close()
+        out.close()
+        final = hadoop.fs.Path(f"{folder}/{name}.csv")
+        if fs.exists(final):
+            retired = hadoop.fs.Path(f"{folder}/_retired_{token}/{name}.csv")
             fs.mkdirs(retired.getParent())
-            fs.rename(final_path, retired)
-        fs.rename(staged_path, final_path)
-        written = spark.read.option("header", True).option("escape", '"').csv(final)
-        counts.append((name, written.count()))
-    # The staging folder of this run is empty once every report has moved.
-    fs, staging_root, jvm = _hadoop_fs(spark, f"{folder.rstrip('/')}/_staging_{token}")
-    fs.delete(staging_root, True)
+            _rename(fs, final, retired)
+        _rename(fs, joined, final)
+    fs.delete(hadoop.fs.Path(staging), True)
     return spark.createDataFrame(counts, "report_name string, row_count bigint")
+
+
+def _rename(fs, source, target) -> None:
+    if not fs.rename(source, target):
+        raise OSError(f"cannot rename {source} to {target}")

@@ -89,7 +89,7 @@ def load_transactions_csv(spark: SparkSession, data_dir: str, fact_table: str =
 
 def _saved_summary(spark: SparkSession, data_dir: str, name: str, database: str) -> DataFrame:
     build, keys = summ.SUMMARIES[name]
-    return catalog.summary_replace(build(fact(spark, data_dir)), f"{database}.{name}", keys)
+    return catalog.summary_replace(build(fact(spark, data_dir)), f"{database}.{name}", keys, data_dir)
 
 
 def daily_city_metrics(spark: SparkSession, data_dir: str, database: str = SUMMARY_DATABASE) -> DataFrame:
@@ -114,7 +114,7 @@ def promo_effectiveness(spark: SparkSession, data_dir: str, database: str = SUMM
 
 def refresh_summaries(spark: SparkSession, data_dir: str, database: str = SUMMARY_DATABASE) -> DataFrame:
     """Rebuild all four summary tables and report what each holds."""
-    return refresh.refresh_summaries(fact(spark, data_dir), database)
+    return refresh.refresh_summaries(fact(spark, data_dir), database, data_dir)
 
 
 def summary_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,8 +151,9 @@ def loyalty_score(spark: SparkSession, data_dir: str, as_of: str = REPORT_DATE)
 
 
 def city_metrics(spark: SparkSession, data_dir: str, database: str = SUMMARY_DATABASE) -> DataFrame:
-    """City totals read from the saved daily city summary, refreshed from ``data_dir``."""
-    return reports.city_metrics(daily_city_metrics(spark, data_dir, database))
+    """City totals from the daily city summary: the one saved for ``data_dir``, else computed."""
+    daily = catalog.saved_summary(spark, f"{database}.daily_city_metrics", data_dir)
+    return reports.city_metrics(daily or summ.daily_city_metrics(fact(spark, data_dir)))
 
 
 def yoy_city(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -436,7 +437,7 @@ def daily_revenue_forecast(spark: SparkSession, data_dir: str, horizon_days: int
 
 
 def item_recommendations(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """Top ``k`` unbought items per customer from ALS over basket counts."""
+    """Top ``k`` items per customer from ALS over basket counts."""
     from tillsight.operators.recommend import item_recommendations as recommend
 
     return recommend(fact(spark, data_dir), k)
