@@ -29,7 +29,9 @@ from tillsight.session import checkpoint_root
 PASSAGE_BYTES = 100
 ANCHOR_BYTES = 24
 #: Bytes of run strings that a task sorts together, unless one anchor has more.
-SORT_BYTES = 2 << 20
+SORT_BYTES = 1 << 20
+#: Bytes of text that are worked on together. Each takes over a hundred bytes of memory.
+SLICE_BYTES = 1 << 20
 
 _RUN = "anchor long, run long, id long, start long, size long, turns boolean, gone boolean"
 _POSITION = np.uint64(0xFFFFFFFF)
@@ -57,7 +59,7 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs of windows with one anchor; repeats within some texts are settled at once."""
     for batch in batches:
         ids = batch.column("id").to_numpy().astype(np.int64)
-        for texts in text_slices(batch.column("text")):
+        for texts in text_slices(batch.column("text"), SLICE_BYTES):
             window, place, anchor, hash_of = _anchors(texts)
             if not len(window):
                 continue
@@ -216,7 +218,7 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
 def _report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         marks = batch.column("spans")
-        for texts in text_slices(batch.column("text")):
+        for texts in text_slices(batch.column("text"), SLICE_BYTES):
             marked = marks.slice(texts.first_row, len(texts))
             counts = marked.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
             rows = marked.flatten()
