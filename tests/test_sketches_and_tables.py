@@ -14,8 +14,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tests.compare import rows_equal
 from tillsight.operators import approximate, baskets, reports, summaries
-from tillsight.plans import catalog, dashboard, jobs
+from tillsight.plans import catalog, dashboard, jobs, refresh
 from tillsight.session import unique_suffix
 
 
@@ -72,6 +73,20 @@ def test_sample_is_a_seeded_sub_bag(tx):
     assert a.join(tx.distinct(), a.columns, "left_anti").count() == 0
 
 
+def test_sample_does_not_depend_on_file_splits(spark, tx):
+    folder = f"{tempfile.mkdtemp(prefix='sample-')}/tx"
+    tx.coalesce(1).write.option("parquet.block.size", 100_000).parquet(folder)
+    samples, tasks = [], []
+    for split in ("128m", "100k"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+        rows = spark.read.parquet(folder)
+        tasks.append(rows.rdd.getNumPartitions())
+        samples.append(sorted(map(tuple, approximate.sample_transactions_by_city(rows).collect())))
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert tasks[0] < tasks[1]
+    assert samples[0] and samples[0] == samples[1]
+
+
 def test_frequent_itemsets_match_brute_force(tx):
     rows = [set(r.product.split(", ")) if r.product else set() for r in tx.select("product").collect()]
     n = len(rows)
@@ -101,6 +116,33 @@ def test_replace_keeps_old_table_when_rebuild_fails(spark, tx):
     assert again.count() == before
 
 
+def test_incremental_refresh_leaves_other_dates_alone(spark, tx):
+    table = f"daily_{unique_suffix()}.daily_city_metrics"
+    first, second, *_, last = sorted(r.d for r in tx.select(F.to_date("transaction_ts").alias("d")).distinct().collect())
+    day = F.to_date("transaction_ts")
+    # One date is new to the summary, one only gets more rows.
+    new = tx.where((day == last) | ((day == second) & (F.col("transaction_id") % 2 == 0)))
+    old = tx.where((day != last) & ((day != second) | (F.col("transaction_id") % 2 != 0)))
+    catalog.summary_replace(summaries.daily_city_metrics(old), table, ["city"], partition_by="metric_date")
+    before = set(spark.table(table).inputFiles())
+    got = refresh.incremental_refresh_daily_city(tx, new, table)
+    want = summaries.daily_city_metrics(tx)
+    assert got.columns == want.columns
+    assert rows_equal([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()]) is None
+    gone = before - set(spark.table(table).inputFiles())
+    assert gone and all(f"metric_date={second}" in file for file in gone)
+
+
+def test_sql_reads_saved_summaries(spark, sf001):
+    database = f"adhoc_{unique_suffix()}"
+    jobs.daily_city_metrics(spark, sf001, database)
+    sql = f"""
+        SELECT (SELECT sum(total_transactions) FROM {database}.daily_city_metrics) AS summary,
+               (SELECT count(*) FROM pos_transactions) AS fact"""
+    (row,) = jobs.adhoc_sql_query(spark, sf001, sql).collect()
+    assert row.summary == row.fact > 0
+
+
 def test_table_create_keeps_existing_rows(spark, tx):
     table = f"create_{unique_suffix()}.pos_transactions"
     created = catalog.table_create(spark, table)

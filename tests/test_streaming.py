@@ -57,18 +57,32 @@ def test_summary_stream_survives_restarts(spark, sf001):
 def test_segment_stream_in_small_batches(spark, sf001):
     tx = read_fact(spark, fact_path(sf001))
     work = tempfile.mkdtemp(prefix="stream-")
+    table = f"stream_{unique_suffix()}.customer_segment_metrics"
     for i, part in enumerate(_split_by_id(tx, 4)):
         part.write.parquet(f"{work}/in/part={i}")
     stream = fs.read_fact_stream(spark, f"{work}/in/part=*", files_per_batch=1)
     fs.run_complete_summary(
         fs.customer_segment_state(stream), fs.customer_segment_output, f"{work}/out", f"{work}/cp",
-        ["metric_date", "customer_category"],
+        ["metric_date", "customer_category"], table=table,
     ).awaitTermination()
-    got = fs.read_summary(spark, f"{work}/out", "metric_date date")
+    got = spark.table(table)
     want = customer_segment_metrics(tx).select(*got.columns)
     assert rows_equal([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()]) is None
 
 
+def test_hours_do_not_depend_on_the_session_zone(spark):
+    # Made-up sales around the hours that New York's clocks repeat and skip.
+    times = ["2023-11-05 01:30:00", "2023-11-05 02:30:00", "2023-03-12 02:30:00", "2023-03-12 03:30:00"]
+    sales = spark.createDataFrame([(t, "Aville", 1) for t in times], "t string, city string, total_cost int")
+    sales = sales.select(F.col("t").cast("timestamp_ntz").alias("transaction_ts"), "city", "total_cost")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    rows = fs.hourly_city_sales(sales).collect()
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    assert sorted(str(r.hour_start) for r in rows) == sorted(t.replace(":30:", ":00:") for t in times)
+    assert all((r.hour_end - r.hour_start).seconds == 3600 and r.transactions == 1 for r in rows)
+
+
 def test_landing_stream_loads_each_file_once(spark, sf001):
     files = read_landing_table(spark, fact_path(sf001, "pos_landing_files"))
     work = tempfile.mkdtemp(prefix="landing-stream-")

@@ -2,8 +2,8 @@
 
 A seasonal average: the forecast for a future date is the city's mean
 revenue on the same weekday over the trailing ``weeks`` weeks, days without
-sales counting as zero. Only the trailing window's daily totals are read, and
-the forecast dates are generated per city from the table's last sale date.
+sales counting as zero. The last sale date is found first, so that the sums
+read only the trailing weeks.
 """
 
 from __future__ import annotations
@@ -16,25 +16,14 @@ from tillsight.functions.measures import day, revenue
 
 def daily_revenue_forecast(tx: DataFrame, horizon_days: int = 30, weeks: int = 8) -> DataFrame:
     """city, forecast_date, weekday, forecast_revenue for the next ``horizon_days`` days."""
-    daily = tx.groupBy("city", day().alias("metric_date")).agg(revenue().alias("revenue"))
-    last = tx.agg(F.max(day()).alias("_last")).withColumn("_k", F.lit(1))
-    window_days = 7 * weeks
-    # ``last`` is one row, joined on a constant key.
-    recent = (
-        daily.withColumn("_k", F.lit(1))
-        .join(last, "_k")
-        .filter(F.col("metric_date") > F.date_sub("_last", window_days))
+    last = F.lit(tx.agg(F.max(day())).first()[0]).cast("date")
+    recent = tx.where(F.col("transaction_ts") >= F.date_sub(last, 7 * weeks - 1).cast("timestamp_ntz"))
+    by_weekday = recent.groupBy("city", F.dayofweek(day()).alias("weekday")).agg(
+        (revenue() / F.lit(float(weeks))).alias("forecast_revenue")
     )
-    by_weekday = recent.groupBy("city", F.dayofweek("metric_date").alias("weekday")).agg(
-        (F.sum("revenue") / F.lit(float(weeks))).alias("forecast_revenue")
-    )
-    cities = daily.select("city").distinct().withColumn("_k", F.lit(1)).join(last, "_k")
-    future = cities.select(
-        "city",
-        F.explode(
-            F.sequence(F.date_add("_last", 1), F.date_add("_last", horizon_days))
-        ).alias("forecast_date"),
-    ).withColumn("weekday", F.dayofweek("forecast_date"))
+    dates = F.sequence(F.date_add(last, 1), F.date_add(last, horizon_days))
+    future = tx.select("city").distinct().select("city", F.explode(dates).alias("forecast_date"))
+    future = future.withColumn("weekday", F.dayofweek("forecast_date"))
     return future.join(by_weekday, ["city", "weekday"], "left").select(
         "city",
         "forecast_date",

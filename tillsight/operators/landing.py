@@ -181,8 +181,7 @@ def duplicate_landing_files(files: DataFrame) -> DataFrame:
     """Files whose text repeats, byte for byte, a file received earlier.
 
     Files are grouped by a SHA-256 digest and length of their text, so only
-    digests (not whole texts) are shuffled; candidate pairs are then confirmed
-    by comparing the texts themselves. ``original_file`` is the earliest file
+    digests (not whole texts) are shuffled. ``original_file`` is the earliest file
     (by received_at, then file_name) with the same text.
     """
     keyed = files.select(
@@ -195,19 +194,5 @@ def duplicate_landing_files(files: DataFrame) -> DataFrame:
         F.min(F.struct("received_at", "file_name"))["file_name"].alias("original_file"),
         F.count(F.lit(1)).alias("copies"),
     ).filter(F.col("copies") > 1)
-    candidates = keyed.join(first, ["digest", "n_chars"]).filter(
-        F.col("file_name") != F.col("original_file")
-    )
-    texts = files.select("file_name", "csv_text")
-    confirmed = (
-        candidates.join(texts, "file_name")
-        .join(
-            texts.select(
-                F.col("file_name").alias("original_file"),
-                F.col("csv_text").alias("original_text"),
-            ),
-            "original_file",
-        )
-        .filter(F.col("csv_text") == F.col("original_text"))
-    )
-    return confirmed.select("file_name", "original_file")
+    repeats = keyed.join(first, ["digest", "n_chars"]).filter(F.col("file_name") != F.col("original_file"))
+    return repeats.select("file_name", "original_file")

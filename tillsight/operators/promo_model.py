@@ -37,15 +37,19 @@ def promo_pipeline() -> Pipeline:
             StringIndexer(inputCols=CATEGORICAL, outputCols=indexed, handleInvalid="keep"),
             OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
             VectorAssembler(inputCols=encoded, outputCol="features"),
-            LogisticRegression(featuresCol="features", labelCol="_y", maxIter=100, regParam=0.0),
+            LogisticRegression(featuresCol="features", labelCol="_y", weightCol="_rows", maxIter=100, regParam=0.0),
         ]
     )
 
 
 def train_promo_model(tx: DataFrame, cutoff: str = "2023-07-01") -> PipelineModel:
-    """Fit the model on rows sold before ``cutoff``."""
+    """Fit the model on rows sold before ``cutoff``.
+
+    Rows with the same features and label are one weighted row, so that each pass of the
+    training reads a few hundred rows whatever the size of the table.
+    """
     train = labelled(tx).filter(F.col("transaction_ts") < F.lit(cutoff).cast("timestamp_ntz"))
-    return promo_pipeline().fit(train)
+    return promo_pipeline().fit(train.groupBy(*CATEGORICAL, "_y").agg(F.count("*").cast("double").alias("_rows")))
 
 
 def score_promo(model: PipelineModel, tx: DataFrame, cutoff: str = "2023-07-01") -> DataFrame:

@@ -114,26 +114,69 @@ def table_append(tx: DataFrame, table: str) -> DataFrame:
     return fact_rows(tx.sparkSession, table)
 
 
-def summary_replace(df: DataFrame, table: str, sort_by: list[str], source: str = "") -> DataFrame:
+def summary_replace(
+    df: DataFrame, table: str, sort_by: list[str], source: str = "", partition_by: str = ""
+) -> DataFrame:
     """Replace ``table`` with ``df``, keeping the old table if the rebuild fails.
 
     ``source`` names the data that ``df`` comes from, for ``saved_summary``.
     The result is written, each file ordered by ``sort_by``, to a new version folder
     beside the table; only after that write has committed is the table
-    re-pointed at it. The swap drops and recreates the catalog entry, which
-    is quick but not atomic.
+    re-pointed at it. With ``partition_by``, the table has a partition for each value of
+    that column, which ``replace_partitions`` can renew one by one.
     """
     spark = df.sparkSession
+    location = _new_version(spark, table)
+    _write_version(df, location, sort_by, partition_by)
+    point_table(spark, table, location, source)
+    if partition_by:
+        spark.catalog.recoverPartitions(table)
+    return spark.table(table).select(*df.columns)
+
+
+def _new_version(spark: SparkSession, table: str) -> str:
+    ensure_database(spark, _split(table)[0])
+    return f"{_location(spark, table)}/v_{unique_suffix()}"
+
+
+def _write_version(df: DataFrame, location: str, sort_by: list[str], partition_by: str) -> None:
+    if partition_by:
+        df.repartition(partition_by).sortWithinPartitions(*sort_by).write.partitionBy(partition_by).parquet(location)
+    else:
+        df.sortWithinPartitions(*sort_by).write.parquet(location)
+
+
+def point_table(spark: SparkSession, table: str, location: str, source: str = "") -> None:
+    """Let ``table`` show the Parquet files at ``location`` from now on.
+
+    The swap drops and recreates the catalog entry, which is quick but not atomic.
+    """
     db, name = _split(table)
     ensure_database(spark, db)
-    location = f"{database_location(spark, db)}/{name}/v_{unique_suffix()}"
-    df.sortWithinPartitions(*sort_by).write.parquet(location)
     if spark.catalog.tableExists(table):
         spark.sql(f"DROP TABLE `{db}`.`{name}`")
     spark.sql(
         f"CREATE TABLE `{db}`.`{name}` USING parquet LOCATION '{location}' TBLPROPERTIES (built_from = '{source}')"
     )
-    return spark.table(table)
+
+
+def replace_partitions(df: DataFrame, table: str, sort_by: list[str], partition_by: str) -> DataFrame:
+    """Replace those partitions of ``table`` that ``df`` has rows of, and leave the others as they are.
+
+    The new partitions are written aside; then each is re-pointed at its new files. If that
+    is interrupted, every partition is either old or new, and a rerun finishes the work.
+    """
+    spark = df.sparkSession
+    db, name = _split(table)
+    location = _new_version(spark, table)
+    _write_version(df, location, sort_by, partition_by)
+    values = [r[0] for r in spark.read.parquet(location).select(partition_by).distinct().collect()]
+    for value in values:
+        part, files = f"PARTITION ({partition_by} = '{value}')", f"LOCATION '{location}/{partition_by}={value}'"
+        spark.sql(f"ALTER TABLE `{db}`.`{name}` ADD IF NOT EXISTS {part} {files}")
+        spark.sql(f"ALTER TABLE `{db}`.`{name}` {part} SET {files}")
+    spark.catalog.refreshTable(table)
+    return spark.table(table).select(*df.columns)
 
 
 def saved_summary(spark: SparkSession, table: str, source: str) -> DataFrame | None:
