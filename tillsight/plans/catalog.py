@@ -141,7 +141,10 @@ def _new_version(spark: SparkSession, table: str) -> str:
 
 def _write_version(df: DataFrame, location: str, sort_by: list[str], partition_by: str) -> None:
     if partition_by:
-        df.repartition(partition_by).sortWithinPartitions(*sort_by).write.partitionBy(partition_by).parquet(location)
+        # Given their number, Spark keeps small tasks apart, and they write their files side by side.
+        tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        rows = df.repartition(tasks, partition_by).sortWithinPartitions(partition_by, *sort_by)
+        rows.write.partitionBy(partition_by).parquet(location)
     else:
         df.sortWithinPartitions(*sort_by).write.parquet(location)
 
