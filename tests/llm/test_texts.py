@@ -131,3 +131,12 @@ def test_urls_follow_the_longest_rule_and_then_the_words(spark):
     found = {r.page_id: tuple(r)[1:] for r in judge_urls(pages, rules).collect()}
     assert found == {i: expected for i, (_, expected) in urls.items()}
     assert judge_urls(pages.where("false"), []).count() == 0
+
+
+def test_host_names_of_many_pages_are_split(spark):
+    """The addresses are made up; no title has an unwanted word."""
+    names = ["luckycasinobets.com", "cheappills.com", "luckygarden.com", "cheapgarden.com"]
+    rows = [(f"http://{name}/p{'abcdefghijklmnopqrst'[k]}", "<title>lucky cheap garden</title>") for name in names for k in range(20)]
+    pages = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "page_id long, url string, html string")
+    found = {(r.host, r.verdict) for r in judge_urls(pages, []).collect()}
+    assert found == set(zip(names, ["block", "block", "allow", "allow"], strict=True))

@@ -1,7 +1,8 @@
 """Judge web addresses by rules, and by the words in them where no rule fits.
 
 Host names run words together. A unigram model of the words in page titles splits each
-name at its likeliest word boundaries (Viterbi). Addresses that contain a word from a
+name at its likeliest word boundaries (Viterbi). Whole host names are no part of that
+vocabulary, as each would then be its own likeliest split. Addresses that contain a word from a
 short list of unwanted topics then teach a multinomial naive Bayes model which other
 words go with these, and the model judges every address.
 """
@@ -118,7 +119,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], unwanted: Sequence[str]
     title = F.lower(F.regexp_extract("html", r"(?is)<title[^>]*>(.*?)</title>", 1))
     words = (
         pages.select(F.explode(F.regexp_extract_all(title, F.lit(r"\p{L}+"), F.lit(0))).alias("word"))
-        .unionByName(addresses.select(F.explode(F.regexp_extract_all("host", F.lit("[a-z]+"), F.lit(0))).alias("word")))
+        .unionByName(pages.sparkSession.createDataFrame([(word,) for word in unwanted], "word string"))
         .groupBy("word")
         .agg(F.count("*").alias("n"))
     )
