@@ -33,6 +33,19 @@ def test_learns_from_the_labels(spark, fit):
     assert correct_share(docs, labels, model) > 0.95
 
 
+def test_repeated_words_lower_the_quality(spark):
+    """The bad texts are made up: the words of a good one, but each twice in a row."""
+    texts = {}
+    for i in range(0, 800, 2):
+        words = prose(i, 40).split()
+        texts[i] = " ".join(word for word in words for _ in range(2))
+        texts[i + 1] = " ".join(words + words)
+    docs = documents(spark, texts)
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("y"))
+    model = fit_quality(docs, labels.where(~held_out(F.col("doc_id"))), "y")
+    assert correct_share(docs, labels, model) > 0.95
+
+
 def test_pairs_of_terms_count_together(spark):
     """Either made-up word alone is harmless; both in one text are not."""
     texts = {i: f"{prose(i, 12)} {'zork' if i % 2 else ''} {'quux' if i % 4 > 1 else ''}" for i in range(1500)}

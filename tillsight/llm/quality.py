@@ -1,6 +1,7 @@
 """Text quality by a support vector machine over naive Bayes features.
 
-The features of a text are the pairs of neighbouring bytes that occur in it. Each counts
+The features of a text are the pairs of neighbouring bytes that occur in it, and how often
+it says a word twice in a row, which no set of byte pairs can show. Each feature counts
 with the log ratio of its frequencies in good and in bad texts, and a linear classifier
 with hinge loss is fitted to these by dual coordinate descent.
 """
@@ -14,33 +15,43 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.llm.training import calibrate, distinct_features, held_out, labelled_features, score_texts
-from tillsight.llm.words import Texts
+from tillsight.llm.words import SPACED, Texts, find_words
 
 PAIRS = 1 << 16
+#: A text has a feature for each of these numbers of doubled words that it reaches.
+DOUBLED_WORDS = (1, 3, 9)
+FEATURES = PAIRS + len(DOUBLED_WORDS)
 #: Labelled documents that a model learns from at most.
 TRAINING_DOCUMENTS = 8000
 
 
-def byte_pairs(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's distinct pairs of neighbouring bytes."""
+def quality_features(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's distinct pairs of neighbouring bytes, and its steps of doubled words."""
     data = texts.data.astype(np.uint32)
     pair = data[:-1] << 8 | data[1:]
     text = np.repeat(np.arange(len(texts)), np.diff(texts.offsets))
     inside = text[:-1] == text[1:]
-    return distinct_features(text[:-1][inside], pair[inside], len(texts))
+    words = find_words(texts, SPACED)
+    owner = words.text_of
+    doubled = (words.hashes[1:] == words.hashes[:-1]) & (owner[1:] == owner[:-1])
+    times = np.bincount(owner[1:][doubled], minlength=len(texts))
+    reached, step = np.nonzero(times[:, None] >= np.array(DOUBLED_WORDS))
+    return distinct_features(
+        np.concatenate([text[:-1][inside], reached]), np.concatenate([pair[inside], PAIRS + step]), len(texts)
+    )
 
 
 @dataclass
 class QualityModel:
-    """Weight of each byte pair, and the curve from their sum to a probability."""
+    """Weight of each feature, and the curve from their sum to a probability."""
 
     weights: np.ndarray
     slope: float
     offset: float
 
     def score(self, texts: Texts) -> np.ndarray:
-        pairs, first = byte_pairs(texts)
-        sums = np.concatenate([[0.0], np.cumsum(self.weights[pairs])])
+        features, first = quality_features(texts)
+        sums = np.concatenate([[0.0], np.cumsum(self.weights[features])])
         margin = sums[first[1:]] - sums[first[:-1]]
         return 1 / (1 + np.exp(-np.clip(self.slope * margin + self.offset, -30, 30)))
 
@@ -54,13 +65,13 @@ def fit_quality(
     labels of both kinds every text gets the same score: the share of 1 among the
     labels, smoothed.
     """
-    rows, y = labelled_features(documents, labels, label, byte_pairs, limit)
+    rows, y = labelled_features(documents, labels, label, quality_features, limit)
     learn = np.arange(len(rows)) % 4 != 0
     if len(set(y[learn])) < 2:
         share = (y.sum() + 1) / (len(y) + 2)
-        return QualityModel(np.zeros(PAIRS), 1.0, float(np.log(share / (1 - share))))
+        return QualityModel(np.zeros(FEATURES), 1.0, float(np.log(share / (1 - share))))
     examples = [row for row, used in zip(rows, learn, strict=True) if used]
-    counts = np.ones((2, PAIRS))
+    counts = np.ones((2, FEATURES))
     for row, kind in zip(examples, y[learn], strict=True):
         counts[kind, row] += 1
     ratio = np.log(counts[1] / counts[1].sum()) - np.log(counts[0] / counts[0].sum())
@@ -77,7 +88,7 @@ def _hinge(
 
     Returns the weight of each indicator, its scale included, and the bias.
     """
-    weights, bias = np.zeros(PAIRS), 0.0
+    weights, bias = np.zeros(FEATURES), 0.0
     dual = np.zeros(len(examples))
     norms = np.array([(ratio[row] ** 2).sum() + 1 for row in examples])
     order = np.random.default_rng(0)
