@@ -6,8 +6,10 @@ import hashlib
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+import tillsight.llm.repeated_passages as repeated_passages
 from tests.llm.samples import SCHEMA, documents, odd_texts, prose
 from tillsight.llm.components import components
 from tillsight.llm.near_duplicates import near_duplicates
@@ -79,7 +81,9 @@ def test_lines_seen_before_are_cut(spark):
     assert without_repeated_lines(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
-def test_passages_match_a_window_by_window_search(spark, tmp_path):
+@pytest.mark.parametrize("sort_bytes", [repeated_passages.SORT_BYTES, 700, 0])
+def test_passages_match_a_window_by_window_search(spark, tmp_path, monkeypatch, sort_bytes):
+    monkeypatch.setattr(repeated_passages, "SORT_BYTES", sort_bytes)
     shared = prose(99, 60)
     texts = {
         **copies(),
@@ -103,6 +107,26 @@ def test_passages_match_a_window_by_window_search(spark, tmp_path):
         assert found[i] == (len(data), int(gone.sum()), spans, hashlib.sha256(left).hexdigest()), i
 
 
+def test_a_passage_in_very_many_texts_is_not_held_at_once():
+    """Each row is another text's string around one shared anchor."""
+    taken = []
+
+    def batches():
+        for k in range(50):
+            taken.append(k)
+            number = np.arange(1000 * k, 1000 * k + 1000)
+            same = {"anchor": np.full(1000, 5), "start": np.zeros(1000, int), "size": np.full(1000, 150)}
+            flags = {"turns": np.zeros(1000, bool), "gone": np.zeros(1000, bool)}
+            yield pa.RecordBatch.from_pydict({**same, "run": number, "id": number, **flags})
+
+    seen = 0
+    for out in repeated_passages._settle_runs(batches(), 400_000):
+        seen += out.num_rows
+        assert all(out.column("crowded").to_pylist())
+        assert 1000 * len(taken) - seen <= 3000
+    assert seen == 50_000
+
+
 @pytest.mark.parametrize("alphabet", [1, 2, 200])
 def test_equal_prefixes_match_the_strings(alphabet):
     draw = np.random.default_rng(alphabet)

@@ -10,6 +10,10 @@ only a small part to be sorted:
    in no other string is new.
 2. The runs left are those at the edges of repeated passages. Their suffixes are sorted,
    anchor by anchor, which shows every window that an earlier run also has.
+
+A passage that very many texts share gives its anchors as many distinct strings, too many
+to sort in one task. The windows of such a crowded anchor are filed one by one instead,
+each under the hash of its own bytes.
 """
 
 from __future__ import annotations
@@ -28,12 +32,13 @@ from tillsight.session import checkpoint_root
 
 PASSAGE_BYTES = 100
 ANCHOR_BYTES = 24
-#: Bytes of run strings that a task sorts together, unless one anchor has more.
+#: Bytes of run strings that a task sorts together. An anchor that has more is crowded.
 SORT_BYTES = 1 << 20
 #: Bytes of text that are worked on together. Each takes over a hundred bytes of memory.
 SLICE_BYTES = 1 << 20
 
 _RUN = "anchor long, run long, id long, start long, size long, turns boolean, gone boolean"
+_SETTLED = "anchor long, id long, start long, size long, gone boolean, crowded boolean"
 _POSITION = np.uint64(0xFFFFFFFF)
 
 
@@ -82,9 +87,15 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             order = np.lexsort([rows["start"], rows["id"], rows["run"]])
             rows = {name: values[order] for name, values in rows.items()}
             rows["gone"] = _later(rows)
+            rows["anchor"] = np.where(rows["gone"], _scattered(rows["id"], rows["start"]), rows["anchor"])
             yield pa.RecordBatch.from_pydict(rows)
 
 
+def _scattered(ids: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Anchors for rows that are settled, so that copies of one passage go to many tasks."""
+    return mix(mix(ids.view(np.uint64)) + start.astype(np.uint64)).view(np.int64)
+
+
 def _later(rows: dict[str, np.ndarray]) -> np.ndarray:
     """Which rows repeat the run of an earlier one; rows are in order of run, id, start."""
     new = np.ones(len(rows["run"]), bool)
@@ -111,25 +122,69 @@ def _by_anchor(
         yield settle(pa.Table.from_batches(held))
 
 
-def _settle_runs(table: pa.Table) -> pa.RecordBatch:
-    """Mark repeated runs as gone and keep those that need a closer look."""
-    rows = {name: table.column(name).to_numpy() for name in table.column_names}
-    order = np.lexsort([rows["start"], rows["id"], rows["run"], rows["gone"], rows["anchor"]])
-    rows = {name: values[order] for name, values in rows.items()}
-    gone = rows["gone"].copy()
-    judged = np.flatnonzero(~gone)
-    gone[judged] = _later({name: values[judged] for name, values in rows.items()})
-    own = np.flatnonzero(~gone)
-    # Anchors of several distinct strings, or of one that may repeat within itself.
-    anchor = rows["anchor"][own]
-    several = np.zeros(len(own), bool)
-    several[1:] |= anchor[1:] == anchor[:-1]
-    several[:-1] |= anchor[1:] == anchor[:-1]
-    kept = gone.copy()
-    kept[own] = several | rows["turns"][own]
-    return pa.RecordBatch.from_pydict(
-        {name: (gone if name == "gone" else rows[name])[kept] for name in ("anchor", "id", "start", "size", "gone")}
-    )
+def _settle_runs(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
+    """Mark repeated runs as gone and keep those that need a closer look.
+
+    Rows come in order of anchor, run, id and start. An anchor is ``crowded`` if its
+    distinct strings have more than ``most`` bytes; no more than that is held of it.
+    """
+    held: dict[str, np.ndarray] = {}
+    owner: dict[str, np.ndarray] = {}
+    crowd = None
+    for batch in batches:
+        rows = {name: batch.column(name).to_numpy(zero_copy_only=False) for name in batch.schema.names}
+        yield _settled(_take(rows, rows["gone"]), True, False)
+        rows = _take(rows, ~rows["gone"])
+        if not len(rows["run"]):
+            continue
+        known = len(owner.get("run", ()))  # the first row of the run that the last batch ended in
+        rows = _join(owner, rows)
+        later, new = _later(rows), np.ones(len(rows["run"]), bool)
+        new[1:] = rows["run"][1:] != rows["run"][:-1]
+        owner = _take(rows, np.flatnonzero(new)[-1:])
+        yield _settled(_take(rows, later), True, False)
+        new[:known] = False
+        held = _join(held, _take(rows, new))
+        anchors = held["anchor"]
+        if not len(anchors):
+            continue
+        whole = int(np.searchsorted(anchors, anchors[-1]))
+        if anchors[-1] == crowd or held["size"][whole:].sum() > most:
+            yield _close(held, most, crowd, anchors[-1])
+            crowd, held = anchors[-1], _take(held, slice(0, 0))
+        elif whole:
+            yield _close(_take(held, slice(0, whole)), most, crowd)
+            held = _take(held, slice(whole, None))
+    if held:
+        yield _close(held, most, crowd)
+
+
+def _close(rows: dict[str, np.ndarray], most: int, *crowds: int | None) -> pa.RecordBatch:
+    """Of distinct runs, those whose anchor has several, or one that may repeat within itself."""
+    anchor = rows["anchor"]
+    new = np.ones(len(anchor), bool)
+    new[1:] = anchor[1:] != anchor[:-1]
+    group = np.cumsum(new) - 1
+    crowded = np.bincount(group, rows["size"])[group] > most
+    for crowd in crowds:
+        if crowd is not None:
+            crowded |= anchor == crowd
+    several = np.bincount(group)[group] > 1
+    kept = several | rows["turns"] | crowded
+    return _settled(_take(rows, kept), False, crowded[kept])
+
+
+def _take(rows: dict[str, np.ndarray], which: np.ndarray | slice) -> dict[str, np.ndarray]:
+    return {name: values[which] for name, values in rows.items()}
+
+
+def _join(left: dict[str, np.ndarray], right: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    return {name: np.concatenate([left[name], right[name]]) for name in right} if left else right
+
+
+def _settled(rows: dict[str, np.ndarray], gone: bool, crowded: np.ndarray | bool) -> pa.RecordBatch:
+    marks = {"gone": np.full(len(rows["id"]), gone), "crowded": np.full(len(rows["id"]), crowded)}
+    return pa.RecordBatch.from_pydict({name: rows[name] for name in ("anchor", "id", "start", "size")} | marks)
 
 
 def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,13 +224,49 @@ def _settle_strings(table: pa.Table) -> pa.RecordBatch:
     order = np.lexsort([start, ids[string], group])
     later = np.zeros(len(window), bool)
     later[order] = _later({"run": group[order], "id": ids[string][order], "start": start[order]})
-    spans = np.flatnonzero(later)
-    new = np.ones(len(spans), bool)
-    new[1:] = (spans[1:] != spans[:-1] + 1) | (string[spans[1:]] != string[spans[:-1]])
+    first, size = _spans(later, string, start)
+    return pa.RecordBatch.from_pydict({"id": ids[string[first]], "start": start[first], "size": size})
+
+
+def _spans(later: np.ndarray, string: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Join neighbouring marked windows of a string: the first of each span, and its bytes."""
+    marked = np.flatnonzero(later)
+    new = np.ones(len(marked), bool)
+    new[1:] = (marked[1:] != marked[:-1] + 1) | (string[marked[1:]] != string[marked[:-1]])
     first = np.flatnonzero(new)
-    last = np.append(first[1:], len(spans))[: len(first)] - 1
-    size = start[spans[last]] - start[spans[first]] + PASSAGE_BYTES
-    return pa.RecordBatch.from_pydict({"id": ids[string[spans[first]]], "start": start[spans[first]], "size": size})
+    last = np.append(first[1:], len(marked))[: len(first)] - 1
+    return marked[first], start[marked[last]] - start[marked[first]] + PASSAGE_BYTES
+
+
+def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every window of some strings as a run of its own, under the hash of its bytes."""
+    for batch in batches:
+        ids, begin = batch.column("id").to_numpy(), batch.column("start").to_numpy()
+        for texts in text_slices(batch.column("string"), SLICE_BYTES):
+            window, _, anchor, hash_of = _anchors(texts)
+            string = np.searchsorted(texts.offsets, window, "right") - 1
+            start = begin[texts.first_row + string] + window - texts.offsets[string]
+            owner = ids[texts.first_row + string]
+            whole = hash_of(window, window + PASSAGE_BYTES)
+            run = mix(whole + anchor)
+            order = np.lexsort([start, owner, run])
+            later = np.zeros(len(window), bool)
+            later[order] = _later({"run": run[order], "id": owner[order], "start": start[order]})
+            first, size = _spans(later, string, start)
+            own = np.flatnonzero(~later)
+            row = np.concatenate([first, own])
+            gone = np.arange(len(row)) < len(first)
+            yield pa.RecordBatch.from_pydict(
+                {
+                    "anchor": np.where(gone, _scattered(owner[row], start[row]), whole[row].view(np.int64)),
+                    "run": run[row].view(np.int64),
+                    "id": owner[row],
+                    "start": start[row],
+                    "size": np.concatenate([size, np.full(len(own), PASSAGE_BYTES)]),
+                    "turns": np.zeros(len(row), bool),
+                    "gone": gone,
+                }
+            )
 
 
 def _with_text(documents: DataFrame) -> DataFrame:
@@ -196,22 +287,27 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     """
     checkpoint_root(documents.sparkSession)
     texts = _with_text(documents)
-
-    def settle_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _by_anchor(batches, _settle_runs, lambda table: table.num_rows >= 200_000)
+    most = SORT_BYTES
 
     def settle_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _by_anchor(batches, _settle_strings, lambda table: table.nbytes >= SORT_BYTES)
-
-    runs = texts.withColumnRenamed("doc_id", "id").mapInArrow(_runs, _RUN)
-    runs = runs.repartition("anchor").sortWithinPartitions("anchor")
-    runs = runs.mapInArrow(settle_runs, "anchor long, id long, start long, size long, gone boolean").checkpoint()
-    close = runs.where("not gone").groupBy("id").agg(F.collect_list(F.struct("anchor", "start", "size")).alias("runs"))
-    strings = texts.join(close, F.col("doc_id") == F.col("id")).select("doc_id", "text", "runs")
-    strings = strings.mapInArrow(_strings, "anchor long, id long, start long, string binary")
-    strings = strings.repartition("anchor").sortWithinPartitions("anchor")
-    found = strings.mapInArrow(settle_strings, "id long, start long, size long")
+        return _by_anchor(batches, _settle_strings, lambda table: table.nbytes >= most)
+
+    def settled(runs: DataFrame) -> DataFrame:
+        runs = runs.repartition("anchor").sortWithinPartitions("anchor", "run", "id", "start")
+        return runs.mapInArrow(lambda batches: _settle_runs(batches, most), _SETTLED)
+
+    def strings(wanted: str) -> DataFrame:
+        close = runs.where(wanted).groupBy("id").agg(F.collect_list(F.struct("anchor", "start", "size")).alias("runs"))
+        found = texts.join(close, F.col("doc_id") == F.col("id")).select("doc_id", "text", "runs")
+        return found.mapInArrow(_strings, "anchor long, id long, start long, string binary")
+
+    runs = settled(texts.withColumnRenamed("doc_id", "id").mapInArrow(_runs, _RUN)).checkpoint()
+    sorted_strings = strings("not gone and not crowded").repartition("anchor").sortWithinPartitions("anchor")
+    found = sorted_strings.mapInArrow(settle_strings, "id long, start long, size long")
     spans = runs.where("gone").select("id", "start", "size").unionByName(found)
+    if not runs.where("crowded").isEmpty():
+        windows = settled(strings("crowded").mapInArrow(_windows, _RUN))
+        spans = spans.unionByName(windows.where("gone").select("id", "start", "size"))
     return spans.groupBy("id").agg(F.collect_list(F.struct("start", "size")).alias("spans"))
 
 
