@@ -83,6 +83,12 @@ def test_fingerprints_compare_with_the_next_document(spark):
     assert compare_with_next(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_fingerprints_of_short_texts_show_what_they_share(spark):
+    """Half of each text, fifteen words, is as before."""
+    texts = {i: " ".join(f"{1000 * i + k:05}" for k in range(30)) for i in range(1, 31)}
+    assert all(r.near_edited > 0 for r in compare_with_next(documents(spark, texts)).collect())
+
+
 def test_token_counts_equal_the_tokenizer_and_are_kept(spark, tmp_path):
     from tokenizers import Tokenizer
 

@@ -1,8 +1,8 @@
 """Document fingerprints by winnowing.
 
-Every run of five words is hashed, and of each 16 consecutive runs the one with the
+Every run of five words is hashed, and of each 8 consecutive runs the one with the
 least hash is kept, the rightmost of equal ones, with its position. Two texts that share
-20 consecutive words therefore share a kept hash. All of it is built from Spark's own
+12 consecutive words therefore share a kept hash. All of it is built from Spark's own
 array functions.
 """
 
@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from tillsight.llm.ordering import numbered
 
 GRAM_WORDS = 5
-#: The widths by which a window's least hash is found: 1, 2, 4, 8, then 16 grams.
-DOUBLINGS = (1, 2, 4, 8)
+#: The widths by which a window's least hash is found: 1, 2, 4, then 8 grams.
+DOUBLINGS = (1, 2, 4)
 WINDOW_GRAMS = 2 * DOUBLINGS[-1]
 _POSITION_BITS = 30
 _LAST_POSITION = (1 << _POSITION_BITS) - 1
