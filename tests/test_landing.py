@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -221,7 +222,31 @@ def test_product_literals_read_as_python_reads_them(spark):
         "['a' 5]",
         "[,]",
         "['a', ]",
+        r"['21 \N{DEGREE SIGN}C', '\\\\N{x}']",
+        r"'\N{NO SUCH SIGN}'",
+        r"'\N{DEGREE SIGN'",
+        r"'\N'",
     ]
     rows = spark.createDataFrame(list(enumerate(literals)), "i int, raw string")
     found = {r.i: r.product for r in rows.select("i", product_text(F.col("raw")).alias("product")).collect()}
     assert found == {i: bf.product(text) for i, text in enumerate(literals)}
+
+
+def test_a_wide_junk_file_delays_no_other(spark):
+    """Fields are found by place, so one file with 100,000 commas costs only its own parse."""
+    junk = "," * 100_000
+    files = _files(spark, EDGE_CSV, f"{junk}\n{junk}\n", f'"a{"b,c" * 9}\n"x""y",z"')
+    began = time.monotonic()
+    rows = landing.validate_landing_rows(files).collect()
+    assert time.monotonic() - began < 20
+    assert {(r.file_name, r.line_no, r.reason) for r in rows if not r.line_ok} == {
+        ("drops/f1.csv", 0, "missing_column"), ("drops/f2.csv", 0, "missing_column"),
+    }
+    assert sum(r.line_ok for r in rows) == 7
+
+
+def test_names_far_behind_in_a_header_are_found(spark):
+    header = ",".join([*(f'"n{i}"' for i in range(30_000)), *bf.HEADER])
+    line = "," * 30_000 + "7,2024-06-03 1:02:03,\"A \"\"B\"\", C\",['Tea'],1,2.50" + ",b" * 7
+    row = landing.parse_transaction_rows(_files(spark, f"{header}\n{line}\n")).first()
+    assert (row.transaction_id, row.customer_name, row.promotion) == (7, 'A "B", C', "b")

@@ -108,3 +108,26 @@ def test_folder_edge_cases(spark, tmp_path):
     assert {r.file_name for r in load.load_folder(spark, str(tmp_path / "one.csv"), table).collect()} == {"one.csv"}
     assert load.load_folder(spark, str(tmp_path), table).count() == 7
     assert spark.table(table).count() == 7
+
+
+def test_hidden_files_load_too(spark, tmp_path):
+    for name in ("a.csv", "_b.csv", ".c/+d.csv", "_e=f/g.csv"):
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(EDGE_CSV)
+    table = f"load_{unique_suffix()}.pos_transactions"
+    rows = load.load_folder(spark, str(tmp_path), table)
+    assert {r.file_name for r in rows.collect()} == {"a.csv", "_b.csv", ".c/+d.csv", "_e=f/g.csv"}
+    assert load.load_folder(spark, str(tmp_path / "_b.csv"), table).count() == 7
+    assert spark.table(table).count() == 28
+
+
+def test_known_name_with_other_content(spark):
+    table = f"load_{unique_suffix()}.pos_transactions"
+    load.load_transactions(_files(spark, [("a", EDGE_CSV)]), table, names_once=True)
+    changed = _files(spark, [("a", EDGE_CSV.replace("Oslo", "Rome"))])
+    assert load.load_transactions(changed, table, names_once=True).count() == 0
+    ledger = spark.table(load.ledger_table_for(table)).where("not loaded").collect()
+    assert [(r.file_name, r.reason) for r in ledger] == [("drops/a.csv", "name_already_loaded")]
+    # Without that rule it is a new file.
+    assert load.load_transactions(changed, table).count() == 7
+    assert spark.table(table).count() == 14

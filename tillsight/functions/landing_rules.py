@@ -27,11 +27,12 @@ _MONEY = r"^[+-]?(?:[0-9]+(?:\.[0-9]{0,2})?|\.[0-9]{1,2})$"
 
 # Escapes that stand for one character, and those that give its number.
 _ESCAPED = {"n": "\n", "t": "\t", "r": "\r", "a": "\a", "b": "\b", "f": "\f", "v": "\v", "\\": "\\", "'": "'", '"': '"'}
-_PIECES = r"[^\\]++|\\x[0-9A-Fa-f]{2}|\\u[0-9A-Fa-f]{4}|\\U[0-9A-Fa-f]{8}|\\[0-7]{1,3}|\\."
-# Escapes that are no valid literal: too few digits, no character, or a character's name.
+_PIECES = r"[^\\]++|\\N\{[^}]*\}|\\x[0-9A-Fa-f]{2}|\\u[0-9A-Fa-f]{4}|\\U[0-9A-Fa-f]{8}|\\[0-7]{1,3}|\\."
+# Escapes that are no valid literal: too few digits, or no character.
 _BAD_ESCAPE = (
     r"^[^\\]*+(?:\\[^xuUN][^\\]*+|\\x[0-9A-Fa-f]{2}[^\\]*+|\\u(?![dD][89A-Fa-f])[0-9A-Fa-f]{4}[^\\]*+"
-    r"|\\U(?!0000[dD][89A-Fa-f])(?:000|0010(?=[0-9A-Fa-f]{4}))[0-9A-Fa-f]{4,5}[^\\]*+)*+\\[xuUN]"
+    r"|\\U(?!0000[dD][89A-Fa-f])(?:000|0010(?=[0-9A-Fa-f]{4}))[0-9A-Fa-f]{4,5}[^\\]*+"
+    r"|\\N\{[^}]++\}[^\\]*+)*+\\[xuUN]"
 )
 
 
@@ -39,8 +40,16 @@ def _character(hexadecimal: Column) -> Column:
     return F.decode(F.unhex(F.lpad(hexadecimal, 8, "0")), "UTF-32")
 
 
+def _named_character(piece: Column) -> Column:
+    r"""The character of an escape such as ``\N{DEGREE SIGN}``; NULL if Java knows none of that name."""
+    name = F.substring(piece, F.lit(4), F.length(piece) - F.lit(4))
+    code = F.try_reflect(F.lit("java.lang.Character"), F.lit("codePointOf"), name)
+    return _character(F.hex(code.cast("long")))
+
+
 def _unescape(piece: Column) -> Column:
-    out = F.when(piece.rlike(r"^\\[xuU]."), _character(F.substring(piece, F.lit(3), F.lit(8))))
+    out = F.when(piece.startswith(r"\N"), _named_character(piece))
+    out = out.when(piece.rlike(r"^\\[xuU]."), _character(F.substring(piece, F.lit(3), F.lit(8))))
     out = out.when(piece.rlike(r"^\\[0-7]"), _character(F.conv(F.substring(piece, F.lit(2), F.lit(3)), 8, 16)))
     for letter, character in _ESCAPED.items():
         out = out.when(piece == F.lit("\\" + letter), F.lit(character))
@@ -62,10 +71,13 @@ def product_text(raw: Column) -> Column:
     name no character) gives NULL.
     """
     tokens = F.regexp_extract_all(raw, F.lit(_QUOTED), 0)
+    names = F.filter(F.regexp_extract_all(raw, F.lit(_PIECES), F.lit(0)), lambda piece: piece.startswith(r"\N"))
+    unknown = F.exists(names, lambda piece: _named_character(piece).isNull())
     as_list = F.array_join(F.transform(tokens, _unquote), ", ")
     single = _unquote(F.trim(raw, F.lit(" \t")))
     return (
         F.when(raw.contains("\\") & raw.rlike(_BAD_ESCAPE), F.lit(None))
+        .when(raw.contains(r"\N") & unknown, F.lit(None))
         .when(raw.rlike(_LIST_LITERAL), as_list)
         .when(raw.rlike(_STRING_LITERAL), single)
     )

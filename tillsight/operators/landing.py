@@ -15,9 +15,9 @@ from tillsight.functions import landing_rules as rules
 from tillsight.sources.landing import (
     checked_lines,
     file_checks,
+    file_heads,
     landing_lines,
     with_file_verdict,
-    with_structure,
 )
 
 
@@ -49,7 +49,7 @@ def validate_landing_rows(files: DataFrame) -> DataFrame:
     lacks any of the 13 names gets one row with line_no 0 and reason
     ``missing_column`` and no line rows. ``reason`` is otherwise the first
     failing rule of the line (bad_product, bad_id, bad_date, bad_items,
-    bad_cost) or NULL. The rejected rows form the quarantine output.
+    bad_cost) or NULL.
     """
     lines = checked_lines(files).filter(F.col("header_ok")).select("file_name", "line_no", "reason")
     # The verdict needs only (file, line, reason) per line, so the window
@@ -63,8 +63,8 @@ def validate_landing_rows(files: DataFrame) -> DataFrame:
         "reason",
     )
     bad_header = (
-        with_structure(files)
-        .filter(F.size("missing") > 0)
+        file_heads(files)
+        .filter(~F.col("header_ok"))
         .select(
             "file_name",
             F.lit(0).cast("long").alias("line_no"),
@@ -76,11 +76,6 @@ def validate_landing_rows(files: DataFrame) -> DataFrame:
     return good_header.unionByName(bad_header)
 
 
-def quarantine(files: DataFrame) -> DataFrame:
-    """Rejected lines and files only (the failing rows of ``validate_landing_rows``)."""
-    return validate_landing_rows(files).filter(~F.col("line_ok"))
-
-
 def parse_transaction_rows(files: DataFrame) -> DataFrame:
     """Every valid line as a typed fact row, whatever the rest of its file holds.
 
@@ -94,36 +89,10 @@ def parse_transaction_rows(files: DataFrame) -> DataFrame:
 def loadable_rows(files: DataFrame) -> DataFrame:
     """Fact rows of the files that load as a whole (header complete, every line valid)."""
     lines = checked_lines(files).filter(F.col("header_ok"))
-    checks = file_checks(files, lines)
+    checks = file_checks(file_heads(files), lines)
     return fact_row(with_file_verdict(lines, checks).filter(F.col("file_ok")))
 
 
-def file_verdicts(files: DataFrame) -> DataFrame:
-    """One row per file: file_name, received_at, lines, loadable and reason.
-
-    ``reason`` names the missing header columns or the first failing line.
-    """
-    lines = checked_lines(files).filter(F.col("header_ok"))
-    checks = file_checks(files, lines)
-    return checks.select(
-        "file_name",
-        "received_at",
-        F.col("line_count").alias("lines"),
-        F.col("file_ok").alias("loadable"),
-        F.when(
-            ~F.col("header_ok"),
-            F.concat(F.lit("missing_column: "), F.array_join("missing", ", ")),
-        )
-        .when(
-            F.col("first_bad").isNotNull(),
-            F.concat(
-                F.col("first_bad.reason"), F.lit(" at line "), F.col("first_bad.line_no").cast("string")
-            ),
-        )
-        .alias("reason"),
-    )
-
-
 def landing_file_report(files: DataFrame) -> DataFrame:
     """Per file: arrival, line count, load verdict and sales time range.
 
@@ -137,10 +106,7 @@ def landing_file_report(files: DataFrame) -> DataFrame:
         F.max(F.when(F.col("header_ok") & F.col("reason").isNull(), F.col("parsed_transaction_ts"))).alias("last_ts"),
         F.count_if(F.col("reason").isNotNull()).alias("_bad"),
     )
-    heads = with_structure(files).select(
-        "file_name", "received_at", (F.size("missing") == 0).alias("header_ok")
-    )
-    joined = heads.join(per_file, "file_name", "left")
+    joined = file_heads(files).join(per_file, "file_name", "left")
     return joined.select(
         "file_name",
         "received_at",

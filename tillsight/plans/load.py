@@ -5,8 +5,7 @@ ledger and appends the rows of the accepted files as one load of the fact table.
 The ledger counts only for loads that the fact table lists, and the table lists a
 load when all its rows are written. So a load interrupted at any point leaves no
 rows behind, and the next one takes the same files again; files that a finished load
-holds (same name and same content) are skipped. A different file that reuses a name is
-a new file.
+holds (same name and same content) are skipped.
 
 Each line is parsed once: the checked lines are staged beside the cluster's
 checkpoints, and both the verdicts and the rows come from there.
@@ -16,14 +15,23 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillsight.operators.landing import fact_row
 from tillsight.plans.catalog import append_load, attach_loads, committed_loads, ensure_database, table_create
 from tillsight.schema import FACT_COLUMNS, FACT_TABLE
 from tillsight.session import checkpoint_root, database_location, unique_suffix
-from tillsight.sources.landing import checked_lines, file_checks, list_csv_files, numbered_lines, read_csv_lines
+from tillsight.sources.landing import (
+    checked_lines,
+    file_checks,
+    file_heads,
+    list_csv_files,
+    numbered_lines,
+    read_csv_lines,
+    show_hidden_files,
+    true_names,
+)
 
 log = logging.getLogger(__name__)
 
@@ -67,14 +75,17 @@ def _ensure_ledger(spark: SparkSession, ledger: str) -> None:
         )
 
 
-def load_transactions(files: DataFrame, fact_table: str = FACT_TABLE) -> DataFrame:
+def load_transactions(files: DataFrame, fact_table: str = FACT_TABLE, names_once: bool = False) -> DataFrame:
     """Load landing files (file_name, received_at, csv_text) into ``fact_table``.
 
+    A name that comes again with another content is a new file, or with ``names_once`` is
+    rejected.
+
     Returns the fact rows, with file_name, of every accepted file of ``files``:
     those appended now and those an earlier attempt appended. Rejected files are
     listed with the reason in the ledger table ``<fact_table>_load_ledger``.
     """
-    return _load(files.withColumn("digest", F.sha2("csv_text", 256)), None, fact_table)
+    return _load(files.withColumn("digest", F.sha2("csv_text", 256)), None, fact_table, names_once)
 
 
 def load_folder(spark: SparkSession, path: str, fact_table: str = FACT_TABLE) -> DataFrame:
@@ -85,9 +96,13 @@ def load_folder(spark: SparkSession, path: str, fact_table: str = FACT_TABLE) ->
     loads nothing.
     """
     found = list_csv_files(spark, path)
+    lines = read_csv_lines(spark, path)
     staged = f"{checkpoint_root(spark)}/csv-{unique_suffix()}"
-    read_csv_lines(spark, path).write.parquet(staged)
-    lines = numbered_lines(spark.read.parquet(staged))
+    if show_hidden_files(spark, path, f"{staged}/shown"):
+        found = found.unionByName(true_names(list_csv_files(spark, f"{staged}/shown"))).checkpoint()
+        lines = lines.unionByName(true_names(read_csv_lines(spark, f"{staged}/shown")))
+    lines.write.parquet(f"{staged}/lines")
+    lines = numbered_lines(spark.read.parquet(f"{staged}/lines"))
     content = F.sum(F.xxhash64("line_no", "line").cast("decimal(38,0)")).cast("string")
     heads = lines.groupBy("file_name").agg(
         F.max(F.when(F.col("line_no") == 0, F.col("line"))).alias("csv_text"),
@@ -99,27 +114,38 @@ def load_folder(spark: SparkSession, path: str, fact_table: str = FACT_TABLE) ->
     return rows
 
 
-def _load(files: DataFrame, lines: DataFrame | None, fact_table: str) -> DataFrame:
-    """Load files with a ``digest``, whose data lines are in ``csv_text`` or in ``lines``."""
+def _load(files: DataFrame, lines: DataFrame | None, fact_table: str, names_once: bool = False) -> DataFrame:
+    """Load files with a ``digest``, whose data lines are in ``csv_text`` or in ``lines``.
+
+    With ``names_once``, another content under a loaded file's name is rejected.
+    """
     spark = files.sparkSession
+    checkpoint_root(spark)
     table_create(spark, fact_table)
     attach_loads(spark, fact_table)
     ledger_name = ledger_table_for(fact_table)
     _ensure_ledger(spark, ledger_name)
     load_id = unique_suffix()
-    pending = files.join(_loaded_files(spark, fact_table), ["file_name", "digest"], "left_anti")
+    # The texts are read twice: for what names a file and its columns, and for its lines.
+    known = file_heads(files, "digest").checkpoint()
+    heads = known.join(_loaded_files(spark, fact_table), ["file_name", "digest"], "left_anti")
+    heads = heads.withColumn("name_taken", F.lit(False))
+    if names_once:
+        heads = _with_taken_names(heads, _loaded_files(spark, fact_table))
+    wanted = heads.where("header_ok and not name_taken").select("file_name", "digest")
+    pending = files.join(wanted, ["file_name", "digest"], "left_semi")
 
     staged = f"{checkpoint_root(spark)}/landing-{load_id}"
-    checked = checked_lines(pending, lines).filter(F.col("header_ok"))
-    checked.select("file_name", "line_no", "reason", *PARSED, *PASSED_THROUGH).write.parquet(staged)
+    checked = checked_lines(pending, lines).select("file_name", "line_no", "reason", *PARSED, *PASSED_THROUGH)
+    checked.write.parquet(staged)
     checked = spark.read.parquet(staged)
-    verdicts = file_checks(pending, checked).join(pending.select("file_name", "digest"), "file_name")
-    verdicts.select(
+    file_checks(heads, checked).select(
         "file_name",
         "digest",
         "received_at",
-        F.col("file_ok").alias("loaded"),
-        F.when(~F.col("header_ok"), F.concat(F.lit("missing_column: "), F.array_join("missing", ", ")))
+        (F.col("file_ok") & ~F.col("name_taken")).alias("loaded"),
+        F.when(F.col("name_taken"), F.lit("name_already_loaded"))
+        .when(~F.col("header_ok"), F.concat(F.lit("missing_column: "), F.array_join("missing", ", ")))
         .when(
             F.col("first_bad").isNotNull(),
             F.concat(F.col("first_bad.reason"), F.lit(" at line "), F.col("first_bad.line_no").cast("string")),
@@ -139,7 +165,15 @@ def _load(files: DataFrame, lines: DataFrame | None, fact_table: str) -> DataFra
         accepted = checked.join(now.where("loaded").select("file_name"), "file_name", "left_semi")
         append_load(fact_row(accepted).select(*FACT_COLUMNS, "file_name"), fact_table, load_id)
     _remove(spark, staged)
-    return loaded_rows(files, fact_table)
+    return loaded_rows(known, fact_table)
+
+
+def _with_taken_names(heads: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Mark files whose name a loaded file has, or one of ``heads`` received before."""
+    earlier = F.row_number().over(Window.partitionBy("file_name").orderBy("received_at", "digest")) > 1
+    names = loaded.select("file_name", F.lit(True).alias("_loaded")).distinct()
+    marked = heads.withColumn("name_taken", earlier).join(names, "file_name", "left")
+    return marked.withColumn("name_taken", F.col("name_taken") | F.col("_loaded").isNotNull()).drop("_loaded")
 
 
 def _loaded_files(spark: SparkSession, fact_table: str) -> DataFrame:

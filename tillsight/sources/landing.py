@@ -16,7 +16,10 @@ from tillsight.functions import landing_rules as rules
 from tillsight.functions.arrays import bind
 from tillsight.schema import CSV_HEADER
 
-CSV_OPTIONS = {"escape": '"', "quote": '"', "sep": ",", "mode": "PERMISSIVE"}
+# A field with the comma before it. A quoted one ends at a quote that a comma or nothing
+# follows; quotes in it are doubled. Other quotes are ordinary characters.
+_QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
+_FIELD = rf",({_QUOTED_FIELD}(?=,|\z)|[^,]*+)"
 
 
 def read_landing_table(spark: SparkSession, path: str) -> DataFrame:
@@ -41,7 +44,7 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
 
     Large files are read in parts. ``part`` tells where a line's part begins in its
     file, and ``place`` grows with the lines of a part, without gaps. ``file_name`` is
-    the path below the folder. Files whose names begin with ``_`` or ``.`` are hidden.
+    the path below the folder. Spark passes over hidden files: see ``show_hidden_files``.
     """
     lines = spark.read.option("lineSep", "\n").option("recursiveFileLookup", True).text(path)
     return (
@@ -63,16 +66,49 @@ def list_csv_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _name_below(spark: SparkSession, path: str) -> Column:
+def show_hidden_files(spark: SparkSession, path: str, folder: str) -> bool:
+    """Copy the files of ``path`` that Spark's readers pass over to a new ``folder``.
+
+    These are files such as ``_a.csv``, or below a folder such as ``.b``. Each part of their
+    names gets a ``+`` before it, which ``true_names`` takes away. Tells whether there are any.
+    """
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+    fs, root = _root(spark, path)
+    target = jvm.org.apache.hadoop.fs.Path(folder).getFileSystem(conf)
+    is_hidden = jvm.org.apache.spark.util.HadoopFSUtils.shouldFilterOutPathName
+    files, found = fs.listFiles(jvm.org.apache.hadoop.fs.Path(path), True), False
+    while files.hasNext():
+        file = files.next()
+        parts = file.getPath().toUri().getPath()[len(root) + 1 :].split("/")
+        if any(map(is_hidden, parts)):
+            copy = jvm.org.apache.hadoop.fs.Path("/".join([folder, *(f"+{part}" for part in parts)]))
+            jvm.org.apache.hadoop.fs.FileUtil.copy(fs, file.getPath(), target, copy, False, conf)
+            target.setTimes(copy, file.getModificationTime(), -1)
+            found = True
+    return found
+
+
+def true_names(files: DataFrame) -> DataFrame:
+    """Give files copied by ``show_hidden_files`` their own names back."""
+    return files.withColumn("file_name", F.regexp_replace("file_name", r"(^|/)\+", "$1"))
+
+
+def _root(spark: SparkSession, path: str):
+    """File system of ``path``, and the path of the folder that file names start from."""
     root = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
     root = fs.makeQualified(root)
     if fs.exists(root) and fs.getFileStatus(root).isFile():
         root = root.getParent()
+    return fs, root.toUri().getPath().rstrip("/")
+
+
+def _name_below(spark: SparkSession, path: str) -> Column:
+    _fs, root = _root(spark, path)
     # Spark gives file paths as URIs, in which only "+" stands for itself.
     full = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     below = F.regexp_replace(full, r"^[^:/]+:(//[^/]*)?", "")
-    return F.substring(below, len(root.toUri().getPath().rstrip("/")) + 2, 1 << 30).alias("file_name")
+    return F.substring(below, len(root) + 2, 1 << 30).alias("file_name")
 
 
 def numbered_lines(lines: DataFrame) -> DataFrame:
@@ -98,32 +134,35 @@ def _header_line() -> Column:
     return F.rtrim(F.substring_index(text, "\n", 1), F.lit("\r"))
 
 
-def _width(files: DataFrame) -> int:
-    """Number of fields of the widest header; a line's later fields have no name."""
-    commas = files.agg(F.max(F.regexp_count(_header_line(), F.lit(",")))).first()[0]
-    return (commas or 0) + 1
+def fields(line: Column) -> Column:
+    """All fields of a CSV line as they stand there, for ``field_text`` to read."""
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), F.lit(1))
+
 
+def field_text(field: Column) -> Column:
+    """What a CSV field says, without its quotes; NULL for a blank one."""
+    inside = F.replace(F.substring(field, F.lit(2), F.length(field) - F.lit(2)), F.lit('""'), F.lit('"'))
+    text = F.when(field.startswith('"') & field.rlike(rf"^{_QUOTED_FIELD}\z"), inside).otherwise(field)
+    return F.nullif(text, F.lit(""))
 
-def fields(line: Column, width: int) -> Column:
-    """The first ``width`` fields of a CSV line as an array, NULL where it has fewer."""
-    schema = ", ".join(f"_c{i} string" for i in range(width))
-    parsed = F.from_csv(line, schema, CSV_OPTIONS)
-    return bind(parsed, lambda row: F.array(*[row[f"_c{i}"] for i in range(width)]))
 
+def header_places(header: Column) -> Column:
+    """Where each of the 13 names stands in a header line: from 1, or 0 where it is missing."""
+    names = F.transform(fields(header), field_text)
+    return bind(names, lambda found: F.array(*[F.coalesce(F.array_position(found, h), F.lit(0)) for h in CSV_HEADER]))
 
-def with_structure(files: DataFrame, width: int | None = None) -> DataFrame:
-    """Add ``header`` (field names), ``positions`` (1-based place of each of the
-    13 names in the header, 0 when absent), ``missing`` (absent names) and
+
+def with_structure(files: DataFrame) -> DataFrame:
+    """Add ``positions`` (``header_places``), ``missing`` (names that the header lacks) and
     ``data_lines`` (the lines after the header). One row per file."""
-    header = fields(_header_line(), width or _width(files))
     # The one-element inline is a plan barrier: filters on what the header lacks
     # stay above it instead of parsing the header again.
-    staged = files.select("*", F.inline(F.array(F.struct(header.alias("header")))))
-    names = [F.lit(h) for h in CSV_HEADER]
+    positions = F.struct(header_places(_header_line()).alias("positions"))
+    names = F.array(*[F.lit(h) for h in CSV_HEADER])
     lines = _lines(F.col("csv_text"))
     return (
-        staged.withColumn("positions", F.array(*[F.array_position("header", h).cast("int") for h in names]))
-        .withColumn("missing", F.array_except(F.array(*names), F.coalesce("header", F.array().cast("array<string>"))))
+        files.select("*", F.inline(F.array(positions)))
+        .withColumn("missing", F.filter(names, lambda _name, i: F.get("positions", i) == 0))
         .withColumn("data_lines", bind(lines, lambda all_: F.slice(all_, 2, F.greatest(F.size(all_), F.lit(1)))))
     )
 
@@ -139,8 +178,7 @@ def landing_lines(files: DataFrame, lines: DataFrame | None = None) -> DataFrame
     header). Lines are exploded first, a narrow step, so the per-line
     parsing below runs as ordinary generated code with each line parsed once.
     """
-    width = _width(files)
-    structured = with_structure(files, width)
+    structured = with_structure(files)
     context = [
         "file_name",
         "received_at",
@@ -153,14 +191,9 @@ def landing_lines(files: DataFrame, lines: DataFrame | None = None) -> DataFrame
         exploded = exploded.withColumn("line_no", F.col("_pos") + F.lit(1))
     else:
         exploded = lines.join(structured.select(*context), "file_name")
-    parsed = exploded.withColumn("_fields", fields(F.col("line"), width))
-    positions = F.col("positions")
-    raw_fields = F.struct(
-        *[
-            F.when(positions[k] > 0, F.try_element_at(F.col("_fields"), positions[k])).alias(h)
-            for k, h in enumerate(CSV_HEADER)
-        ]
-    )
+    parsed = exploded.withColumn("_fields", fields(F.col("line")))
+    place = [F.get("positions", k).cast("int") - 1 for k in range(len(CSV_HEADER))]
+    raw_fields = F.struct(*[field_text(F.get("_fields", p)).alias(h) for p, h in zip(place, CSV_HEADER, strict=True)])
     # The one-element inline is a plan barrier: filters on the raw fields stay
     # above it instead of being rewritten into copies of the CSV parse.
     return parsed.select(
@@ -203,9 +236,15 @@ def checked_lines(files: DataFrame, lines: DataFrame | None = None) -> DataFrame
     )
 
 
-def file_checks(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """One row per file: file_name, received_at, header_ok, missing, line_count,
-    file_ok and first_bad (line_no, reason) of the first failing line.
+def file_heads(files: DataFrame, *more: str) -> DataFrame:
+    """One row per file: file_name, received_at, header_ok, missing and the columns ``more``."""
+    header = (F.size("missing") == 0).alias("header_ok")
+    return with_structure(files).select("file_name", "received_at", header, "missing", *more)
+
+
+def file_checks(heads: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add to the files of ``file_heads`` what their checked lines say: line_count, file_ok
+    and first_bad (line_no, reason) of the first failing line.
 
     Lines of one file sit in one partition after the explode, so the partial
     aggregate already reduces them to one row per file before the shuffle.
@@ -214,18 +253,10 @@ def file_checks(files: DataFrame, lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("line_count"),
         F.min(F.when(F.col("reason").isNotNull(), F.struct("line_no", "reason"))).alias("first_bad"),
     )
-    heads = with_structure(files).select(
-        "file_name", "received_at", (F.size("missing") == 0).alias("header_ok"), "missing"
-    )
-    out = heads.join(per_file, "file_name", "left")
-    return out.select(
-        "file_name",
-        "received_at",
-        "header_ok",
-        "missing",
-        F.coalesce(F.col("line_count"), F.lit(0)).cast("long").alias("line_count"),
-        (F.col("header_ok") & F.col("first_bad").isNull()).alias("file_ok"),
-        "first_bad",
+    return (
+        heads.join(per_file, "file_name", "left")
+        .fillna(0, ["line_count"])
+        .withColumn("file_ok", F.col("header_ok") & F.col("first_bad").isNull())
     )
 
 

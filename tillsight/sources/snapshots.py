@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillsight.sources.landing import fields
+from tillsight.sources.landing import field_text, fields
 
 
 def snapshot_rows(snapshots: DataFrame, report_name: str, schema: StructType) -> DataFrame:
@@ -26,10 +26,10 @@ def snapshot_rows(snapshots: DataFrame, report_name: str, schema: StructType) ->
             "pos", "line"
         )
     ).filter(F.col("pos") > 0)
-    parsed = lines.select(fields(F.col("line"), len(schema.fields)).alias("r"))
+    parsed = lines.select(fields(F.col("line")).alias("r"))
     return parsed.select(
         *[
-            F.col("r")[i].cast(field.dataType).alias(field.name)
+            field_text(F.get("r", i)).cast(field.dataType).alias(field.name)
             for i, field in enumerate(schema.fields)
         ]
     )

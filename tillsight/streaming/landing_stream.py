@@ -3,7 +3,8 @@
 Arriving files are read as a stream of (file_name, received_at, csv_text) rows. Each
 micro-batch is one load of the fact table, by the same code and ledger as the batch
 load. A micro-batch replayed after a crash finds its files in the ledger and appends
-nothing twice. Lines load however late their sale date is.
+nothing twice. A file name is loaded once; what comes later under it is rejected with that
+reason. Lines load however late their sale date is.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ def run_landing_stream(
 ):
     """Start the continuous load into ``fact_table``; returns the streaming query."""
     writer = files.writeStream.foreachBatch(
-        lambda batch, _batch_id: load_transactions(spread(batch), fact_table)
+        lambda batch, _batch_id: load_transactions(spread(batch), fact_table, names_once=True)
     ).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
