@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import csv
+import dataclasses
 import itertools
 import math
 import json
 import tempfile
+import threading
 from collections import Counter
 
 import pytest
@@ -16,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from tests.compare import rows_equal
 from tillsight.operators import approximate, baskets, reports, summaries
+from tillsight.operators.totals import DAILY_CITY
 from tillsight.plans import catalog, dashboard, jobs, refresh
 from tillsight.session import unique_suffix
 
@@ -116,21 +119,60 @@ def test_replace_keeps_old_table_when_rebuild_fails(spark, tx):
     assert again.count() == before
 
 
-def test_incremental_refresh_leaves_other_dates_alone(spark, tx):
+def test_readers_find_a_table_at_any_time(spark, tx):
+    table = f"replace_{unique_suffix()}.daily_city_metrics"
+    daily = summaries.daily_city_metrics(tx).cache()
+    sizes = {daily.count(), daily.where("total_transactions > 1").count()}
+    catalog.summary_replace(daily, table, ["metric_date"], "a")
+    stop, seen, errors = threading.Event(), [], []
+
+    def read():
+        while not stop.is_set():
+            try:
+                seen.append(spark.read.table(table).count())
+            except Exception as error:
+                errors.append(error)
+
+    reader = threading.Thread(target=read)
+    reader.start()
+    for k in range(6):
+        rows = daily if k % 2 else daily.where("total_transactions > 1")
+        catalog.summary_replace(rows, table, ["metric_date"], "ab"[k % 3 == 0])
+    stop.set()
+    reader.join()
+    assert not errors and len(seen) > 5 and set(seen) <= sizes
+    assert catalog.saved_summary(spark, table, "a").count() == daily.count()
+    assert catalog.saved_summary(spark, table, "b") is None
+
+
+@pytest.mark.parametrize("part", [DAILY_CITY.part, "CAST(metric_date AS STRING)"])
+def test_merged_rows_change_only_the_parts_they_touch(spark, tx, monkeypatch, part):
+    totals = dataclasses.replace(DAILY_CITY, part=part)
     table = f"daily_{unique_suffix()}.daily_city_metrics"
-    first, second, *_, last = sorted(r.d for r in tx.select(F.to_date("transaction_ts").alias("d")).distinct().collect())
+    recent = tx.where("transaction_ts >= '2024-04-10'")
+    _first, second, *_, last = sorted(r.d for r in recent.select(F.to_date("transaction_ts").alias("d")).distinct().collect())
     day = F.to_date("transaction_ts")
     # One date is new to the summary, one only gets more rows.
-    new = tx.where((day == last) | ((day == second) & (F.col("transaction_id") % 2 == 0)))
-    old = tx.where((day != last) & ((day != second) | (F.col("transaction_id") % 2 != 0)))
-    catalog.summary_replace(summaries.daily_city_metrics(old), table, ["city"], partition_by="metric_date")
+    is_new = (day == last) | ((day == second) & (F.col("transaction_id") % 2 == 0))
+    refresh.merge_totals(recent.where(~is_new), totals, table, "old")
     before = set(spark.table(table).inputFiles())
-    got = refresh.incremental_refresh_daily_city(tx, new, table)
-    want = summaries.daily_city_metrics(tx)
-    assert got.columns == want.columns
-    assert rows_equal([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()]) is None
+
+    point = catalog._point_partitions
+
+    def stop_halfway(spark, table, partition_by, versions):
+        point(spark, table, partition_by, dict(list(versions.items())[:1]))
+        raise InterruptedError
+
+    monkeypatch.setattr(catalog, "_point_partitions", stop_halfway)
+    with pytest.raises(InterruptedError):
+        refresh.merge_totals(recent.where(is_new), totals, table, "new")
+    monkeypatch.undo()
+    got = refresh.merge_totals(recent.where(is_new), totals, table, "new")
+    want = summaries.daily_city_metrics(recent)
+    assert rows_equal([tuple(r) for r in got.select(*want.columns).collect()], [tuple(r) for r in want.collect()]) is None
+    touched = {str(second)[: 7 if part == DAILY_CITY.part else 10], str(last)[: 7 if part == DAILY_CITY.part else 10]}
     gone = before - set(spark.table(table).inputFiles())
-    assert gone and all(f"metric_date={second}" in file for file in gone)
+    assert gone and all(any(f"part={value}/" in file for value in touched) for file in gone)
 
 
 def test_sql_reads_saved_summaries(spark, sf001):

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from tests.compare import rows_equal
 from tillsight.operators.landing import loadable_rows
 from tillsight.operators.summaries import customer_segment_metrics, daily_city_metrics
+from tillsight.operators.totals import DAILY_CITY, DAILY_SEGMENT
+from tillsight.plans.refresh import open_totals
 from tillsight.session import unique_suffix
 from tillsight.sources.fact import fact_path, read_fact
 from tillsight.sources.landing import read_landing_table
@@ -31,43 +33,36 @@ def _split_by_id(df, parts):
     return out
 
 
+def _agrees(got, want):
+    got = got.select(*want.columns)
+    assert rows_equal([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()]) is None
+
+
 def test_summary_stream_survives_restarts(spark, sf001):
     tx = read_fact(spark, fact_path(sf001))
     work = tempfile.mkdtemp(prefix="stream-")
-    source, output, checkpoint = f"{work}/in", f"{work}/out", f"{work}/cp"
-    slices = _split_by_id(tx, 3)
-    for i, part in enumerate(slices):
-        part.write.parquet(f"{source}/part={i}")
+    table = f"stream_{unique_suffix()}.daily_city_metrics"
+    for i, part in enumerate([*_split_by_id(tx, 3), None]):
+        if part:  # the last run finds nothing new
+            part.write.parquet(f"{work}/in/part={i}")
         # One run per arriving slice: the job stops and resumes each time.
-        stream = fs.read_fact_stream(spark, f"{source}/part=*")
-        q = fs.run_complete_summary(
-            fs.daily_city_state(stream), fs.daily_city_output, output, checkpoint, ["metric_date", "city"]
-        )
-        q.awaitTermination()
-    # A rerun with nothing new changes nothing.
-    stream = fs.read_fact_stream(spark, f"{source}/part=*")
-    fs.run_complete_summary(
-        fs.daily_city_state(stream), fs.daily_city_output, output, checkpoint, ["metric_date", "city"]
-    ).awaitTermination()
-    got = fs.read_summary(spark, output, "metric_date date")
-    want = daily_city_metrics(tx)
-    assert rows_equal([tuple(r) for r in got.collect()], [tuple(r) for r in want.select(*got.columns).collect()]) is None
+        stream = fs.read_fact_stream(spark, f"{work}/in/part=*")
+        fs.run_summary(stream, DAILY_CITY, table, f"{work}/cp").awaitTermination()
+        # A new application may know nothing of the table but its files.
+        spark.sql(f"DROP TABLE {table}")
+        open_totals(spark, DAILY_CITY, table)
+    _agrees(spark.table(table), daily_city_metrics(tx))
 
 
 def test_segment_stream_in_small_batches(spark, sf001):
     tx = read_fact(spark, fact_path(sf001))
     work = tempfile.mkdtemp(prefix="stream-")
     table = f"stream_{unique_suffix()}.customer_segment_metrics"
-    for i, part in enumerate(_split_by_id(tx, 4)):
+    for i, part in enumerate(_split_by_id(tx, 3)):
         part.write.parquet(f"{work}/in/part={i}")
     stream = fs.read_fact_stream(spark, f"{work}/in/part=*", files_per_batch=1)
-    fs.run_complete_summary(
-        fs.customer_segment_state(stream), fs.customer_segment_output, f"{work}/out", f"{work}/cp",
-        ["metric_date", "customer_category"], table=table,
-    ).awaitTermination()
-    got = spark.table(table)
-    want = customer_segment_metrics(tx).select(*got.columns)
-    assert rows_equal([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()]) is None
+    fs.run_summary(stream, DAILY_SEGMENT, table, f"{work}/cp").awaitTermination()
+    _agrees(spark.table(table), customer_segment_metrics(tx))
 
 
 def test_hours_do_not_depend_on_the_session_zone(spark):

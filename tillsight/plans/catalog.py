@@ -12,9 +12,11 @@ So an append shows all of its rows or none, wherever it is interrupted.
 from __future__ import annotations
 
 import logging
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillsight.schema import FACT_COLUMNS, FACT_SCHEMA
 from tillsight.session import database_location, unique_suffix
@@ -114,81 +116,119 @@ def table_append(tx: DataFrame, table: str) -> DataFrame:
     return fact_rows(tx.sparkSession, table)
 
 
-def summary_replace(
-    df: DataFrame, table: str, sort_by: list[str], source: str = "", partition_by: str = ""
-) -> DataFrame:
+def summary_replace(df: DataFrame, table: str, sort_by: list[str], source: str = "") -> DataFrame:
     """Replace ``table`` with ``df``, keeping the old table if the rebuild fails.
 
     ``source`` names the data that ``df`` comes from, for ``saved_summary``.
     The result is written, each file ordered by ``sort_by``, to a new version folder
     beside the table; only after that write has committed is the table
-    re-pointed at it. With ``partition_by``, the table has a partition for each value of
-    that column, which ``replace_partitions`` can renew one by one.
+    re-pointed at it.
     """
     spark = df.sparkSession
     location = _new_version(spark, table)
-    _write_version(df, location, sort_by, partition_by)
+    df.sortWithinPartitions(*sort_by).write.parquet(location)
     point_table(spark, table, location, source)
-    if partition_by:
-        spark.catalog.recoverPartitions(table)
-    return spark.table(table).select(*df.columns)
+    return spark.table(table)
 
 
 def _new_version(spark: SparkSession, table: str) -> str:
+    """A new folder of ``table``; later ones have greater names."""
     ensure_database(spark, _split(table)[0])
-    return f"{_location(spark, table)}/v_{unique_suffix()}"
-
-
-def _write_version(df: DataFrame, location: str, sort_by: list[str], partition_by: str) -> None:
-    if partition_by:
-        # Given their number, Spark keeps small tasks apart, and they write their files side by side.
-        tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        rows = df.repartition(tasks, partition_by).sortWithinPartitions(partition_by, *sort_by)
-        rows.write.partitionBy(partition_by).parquet(location)
-    else:
-        df.sortWithinPartitions(*sort_by).write.parquet(location)
+    return f"{_location(spark, table)}/v_{time.time_ns()}_{unique_suffix()}"
 
 
 def point_table(spark: SparkSession, table: str, location: str, source: str = "") -> None:
     """Let ``table`` show the Parquet files at ``location`` from now on.
 
-    The swap drops and recreates the catalog entry, which is quick but not atomic.
+    Readers find the old rows or the new ones at any time. Only if the columns change is
+    the table dropped and made anew, and missing for a moment.
     """
     db, name = _split(table)
     ensure_database(spark, db)
     if spark.catalog.tableExists(table):
+        if spark.table(table).dtypes == spark.read.parquet(location).dtypes:
+            known = _built_from(spark, table) == source
+            if not known:  # no rows may pass for those of another source in between
+                spark.sql(f"ALTER TABLE `{db}`.`{name}` SET TBLPROPERTIES (built_from = '')")
+            spark.sql(f"ALTER TABLE `{db}`.`{name}` SET LOCATION '{location}'")
+            spark.catalog.refreshTable(table)
+            if not known:
+                spark.sql(f"ALTER TABLE `{db}`.`{name}` SET TBLPROPERTIES (built_from = '{source}')")
+            return
         spark.sql(f"DROP TABLE `{db}`.`{name}`")
     spark.sql(
         f"CREATE TABLE `{db}`.`{name}` USING parquet LOCATION '{location}' TBLPROPERTIES (built_from = '{source}')"
     )
 
 
-def replace_partitions(df: DataFrame, table: str, sort_by: list[str], partition_by: str) -> DataFrame:
+def partitioned_table(spark: SparkSession, table: str, columns: StructType, partition_by: str) -> DataFrame:
+    """A table whose partitions ``replace_partitions`` renews one by one; made if absent.
+
+    If its files outlive the catalog entry, every partition shows its newest version again.
+    """
+    db, name = _split(table)
+    ensure_database(spark, db)
+    if not spark.catalog.tableExists(table):
+        ddl = ", ".join(f"`{c.name}` {c.dataType.simpleString()}" for c in columns)
+        location = _location(spark, table)
+        spark.sql(
+            f"CREATE TABLE `{db}`.`{name}` ({ddl}) USING parquet PARTITIONED BY ({partition_by}) LOCATION '{location}'"
+        )
+        done = spark._jvm.org.apache.hadoop.fs.Path(f"{location}/v_*/_SUCCESS")
+        fs, newest = done.getFileSystem(spark._jsc.hadoopConfiguration()), {}
+        for version in sorted(str(mark.getPath().getParent()) for mark in fs.globStatus(done) or []):
+            for part in fs.globStatus(spark._jvm.org.apache.hadoop.fs.Path(f"{version}/{partition_by}=*")) or []:
+                newest[part.getPath().getName().split("=", 1)[1]] = version
+        _point_partitions(spark, table, partition_by, newest)
+    return spark.table(table)
+
+
+def replace_partitions(df: DataFrame, table: str, sort_by: list[str], partition_by: str) -> None:
     """Replace those partitions of ``table`` that ``df`` has rows of, and leave the others as they are.
 
     The new partitions are written aside; then each is re-pointed at its new files. If that
-    is interrupted, every partition is either old or new, and a rerun finishes the work.
+    is interrupted, every partition is either old or new. The values of ``partition_by`` must be
+    plain words or numbers.
     """
     spark = df.sparkSession
-    db, name = _split(table)
     location = _new_version(spark, table)
-    _write_version(df, location, sort_by, partition_by)
-    values = [r[0] for r in spark.read.parquet(location).select(partition_by).distinct().collect()]
-    for value in values:
-        part, files = f"PARTITION ({partition_by} = '{value}')", f"LOCATION '{location}/{partition_by}={value}'"
-        spark.sql(f"ALTER TABLE `{db}`.`{name}` ADD IF NOT EXISTS {part} {files}")
+    # Given their number, Spark keeps small tasks apart, and they write their files side by side.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = df.repartition(tasks, partition_by).sortWithinPartitions(partition_by, *sort_by)
+    rows.write.partitionBy(partition_by).parquet(location)
+    folders = spark._jvm.org.apache.hadoop.fs.Path(f"{location}/{partition_by}=*")
+    found = folders.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(folders) or []
+    written = [folder.getPath().getName().split("=", 1)[1] for folder in found]
+    _point_partitions(spark, table, partition_by, dict.fromkeys(written, location))
+
+
+def _point_partitions(spark: SparkSession, table: str, partition_by: str, versions: dict[str, str]) -> None:
+    db, name = _split(table)
+    listed = spark.sql(f"SHOW PARTITIONS `{db}`.`{name}`").collect()
+    known = {r.partition.split("=", 1)[1] for r in listed}
+    parts = {
+        value: (f"PARTITION ({partition_by} = '{value}')", f"LOCATION '{version}/{partition_by}={value}'")
+        for value, version in sorted(versions.items())
+    }
+    new = " ".join(f"{part} {files}" for value, (part, files) in parts.items() if value not in known)
+    if new:
+        spark.sql(f"ALTER TABLE `{db}`.`{name}` ADD {new}")
+    for part, files in (parts[value] for value in parts if value in known):
         spark.sql(f"ALTER TABLE `{db}`.`{name}` {part} SET {files}")
     spark.catalog.refreshTable(table)
-    return spark.table(table).select(*df.columns)
+
+
+def _built_from(spark: SparkSession, table: str) -> str | None:
+    db, name = _split(table)
+    properties = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES `{db}`.`{name}`").collect()}
+    return properties.get("built_from")
 
 
 def saved_summary(spark: SparkSession, table: str, source: str) -> DataFrame | None:
     """The saved ``table``, or None if there is none or it was built from other data."""
     if not spark.catalog.tableExists(table):
         return None
-    db, name = _split(table)
-    properties = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES `{db}`.`{name}`").collect()}
-    return spark.table(table) if properties.get("built_from") == source else None
+    return spark.table(table) if _built_from(spark, table) == source else None
 
 
 def table_query(spark: SparkSession, sql: str) -> DataFrame:
