@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from tests.compare import assert_matches_sql
@@ -42,6 +44,8 @@ CASES = [
     ("customer_rfm", breakdowns.CUSTOMER_RFM_SQL, False),
     ("dedupe_fact_rows", quality.DEDUPE_FACT_ROWS_SQL, False),
     ("duplicate_load_audit", quality.DUPLICATE_LOAD_AUDIT_SQL, False),
+    ("fact_column_profile", quality.FACT_COLUMN_PROFILE_SQL, False),
+    ("label_variants", quality.LABEL_VARIANTS_SQL, False),
     ("item_count_mismatch", quality.ITEM_COUNT_MISMATCH_SQL, False),
     ("top_products", baskets.TOP_PRODUCTS_SQL, True),
     ("product_pairs", baskets.PRODUCT_PAIRS_SQL, True),
@@ -54,10 +58,22 @@ def test_job_matches_sql(spark, sf001, name, sql, ordered):
     assert_matches_sql(df, sf001, sql, ordered=ordered)
 
 
-@pytest.mark.parametrize(
-    "name,sql,ordered",
-    [c for c in CASES if c[0] in {"top_customers", "loyalty_score", "city_metrics", "promo_response", "label_variants", "duplicate_load_audit", "product_pairs"}],
-)
+ON_ODD_ROWS = {
+    "top_customers", "loyalty_score", "city_metrics", "promo_response", "label_variants", "fact_column_profile",
+    "duplicate_load_audit", "product_pairs", "revenue_anomaly_days",
+}
+
+
+@pytest.mark.parametrize("name,sql,ordered", [c for c in CASES if c[0] in ON_ODD_ROWS])
 def test_job_matches_sql_on_odd_rows(spark, odd, name, sql, ordered):
     df = getattr(jobs, name)(spark, odd)
     assert_matches_sql(df, odd, sql, ordered=ordered)
+
+
+def test_steady_revenue_is_no_anomaly(spark):
+    days = [(dt.datetime(2024, 1, 1) + dt.timedelta(days=k), c) for k in range(60) for c in ("Aville", "Bville")]
+    rows = [(d, c, 0.1 if c == "Aville" or d.day != 20 else 0.11) for d, c in days for _ in range(7)]
+    tx = spark.createDataFrame(rows, "ts timestamp, city string, cost double")
+    tx = tx.select(tx.ts.cast("timestamp_ntz").alias("transaction_ts"), "city", tx.cost.cast("decimal(12, 2)").alias("total_cost"))
+    found = trends.revenue_anomaly_days(tx).collect()
+    assert [(r.city, r.metric_date, r.revenue) for r in found] == [("Bville", dt.date(2024, 2, 20), 0.77)]

@@ -5,7 +5,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
@@ -29,16 +29,19 @@ def _nfc(values: pd.Series) -> pd.Series:
     )
 
 
-def fold(c: str | Column) -> Column:
-    """Folded form of a label: Unicode NFC, spaces and tabs trimmed, lower case.
+def with_clean_labels(values: DataFrame, column: str, name: str) -> DataFrame:
+    """Add ``name``: the label ``column`` in Unicode NFC form, without spaces and tabs at its ends.
 
-    Spark has no Unicode normalization built in, so NFC runs in an Arrow-batched
-    pandas UDF. Callers apply it to distinct values only, after an aggregation
-    has shrunk the data, never per fact row.
+    Spark has no Unicode normalization built in, so labels beyond ASCII go through an
+    Arrow-batched pandas UDF. Pass distinct values, after an aggregation has shrunk the
+    data, never fact rows.
     """
-    col = F.col(c) if isinstance(c, str) else c
-    trimmed = F.regexp_replace(_nfc(col), r"^[ \t]+|[ \t]+$", "")
-    return F.lower(trimmed)
+    # The one-element inline keeps both filters above the aggregation, which then runs once.
+    staged = values.select(F.inline(F.array(F.struct(*values.columns))))
+    is_ascii = F.octet_length(column) == F.char_length(column)
+    plain = staged.where(is_ascii).withColumn(name, F.col(column))
+    other = staged.where(~is_ascii).withColumn(name, _nfc(F.col(column)))
+    return plain.unionByName(other).withColumn(name, F.trim(F.col(name), F.lit(" \t")))
 
 
 def has_padding(c: str | Column) -> Column:

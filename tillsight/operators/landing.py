@@ -93,6 +93,17 @@ def loadable_rows(files: DataFrame) -> DataFrame:
     return fact_row(with_file_verdict(lines, checks).filter(F.col("file_ok")))
 
 
+def latest_versions(rows: DataFrame) -> DataFrame:
+    """One fact row per transaction id: the last one of the file received last.
+
+    Takes fact rows with received_at, file_name and line_no. Of files received at the same
+    time, the one with the greatest name by code point counts as the last.
+    """
+    place = F.struct("received_at", "file_name", "line_no")
+    row = F.struct(*[c for c in rows.columns if c not in ("received_at", "line_no")])
+    return rows.groupBy("transaction_id").agg(F.max_by(row, place).alias("row")).select("row.*")
+
+
 def landing_file_report(files: DataFrame) -> DataFrame:
     """Per file: arrival, line count, load verdict and sales time range.
 

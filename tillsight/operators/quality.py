@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.measures import n, year
-from tillsight.functions.text import basket_items, fold, has_padding
+from tillsight.functions.text import basket_items, has_padding, with_clean_labels
 from tillsight.schema import FACT_COLUMNS, LABEL_COLUMNS, TEXT_COLUMNS
 
 
@@ -35,7 +35,7 @@ def duplicate_load_audit(tx: DataFrame) -> DataFrame:
     )
 
 
-def _value_counts(tx: DataFrame, columns: list[str]) -> DataFrame:
+def value_counts(tx: DataFrame, columns: list[str]) -> DataFrame:
     """(column_name, value, rows) for every exact value of each column.
 
     One stacked aggregation: each fact row emits one (column, value) pair per
@@ -60,13 +60,13 @@ def fact_column_profile(tx: DataFrame) -> DataFrame:
     The folded form (NFC, trimmed of spaces and tabs, lower case) is computed
     once per distinct value, after aggregation, not per fact row.
     """
-    counts = _value_counts(tx, TEXT_COLUMNS).withColumn("_folded", fold("value"))
+    counts = with_clean_labels(value_counts(tx, TEXT_COLUMNS), "value", "_clean")
     per_value = counts.select(
         "column_name",
         "rows",
         F.when(F.col("value") == "", F.col("rows")).otherwise(0).alias("_blank"),
         F.when(has_padding("value"), F.col("rows")).otherwise(0).alias("_padded"),
-        "_folded",
+        F.lower("_clean").alias("_folded"),
     )
     return per_value.groupBy("column_name").agg(
         F.sum("_blank").cast("long").alias("blank_rows"),
@@ -81,7 +81,8 @@ def label_variants(tx: DataFrame) -> DataFrame:
 
     One row per column and exact value: folded_value, raw_value, row_count.
     """
-    counts = _value_counts(tx, LABEL_COLUMNS).withColumn("folded_value", fold("value"))
+    counts = with_clean_labels(value_counts(tx, LABEL_COLUMNS), "value", "_clean")
+    counts = counts.withColumn("folded_value", F.lower("_clean"))
     # A folded form groups only its own spelling variants, so window
     # partitions stay small even for the busiest label.
     variants = F.count(F.lit(1)).over(Window.partitionBy("column_name", "folded_value"))

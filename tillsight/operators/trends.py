@@ -8,6 +8,8 @@ table is.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -84,30 +86,35 @@ def revenue_anomaly_days(tx: DataFrame, lookback_days: int = 28, n_std: float =
     counting as zero. Only days whose whole baseline lies after the table's
     earliest date are considered. With a zero deviation any difference counts.
     """
-    days = _city_days(tx)
-    first_day = tx.agg(F.unix_date(F.min(day())).alias("_first"))
-    w = Window.partitionBy("city").orderBy("_d").rangeBetween(-lookback_days, -1)
-    total = F.coalesce(F.sum("revenue").over(w), F.lit(0.0))
-    squares = F.coalesce(F.sum(F.col("revenue") * F.col("revenue")).over(w), F.lit(0.0))
+    # Whole cents keep the sums and squares exact, so equal days have no deviation at all.
+    cents = (F.sum("total_cost") * 100).cast("decimal(18, 0)")
+    days = tx.groupBy("city", day().alias("metric_date")).agg(cents.alias("cents"))
+    days = days.withColumn("_d", F.unix_date("metric_date"))
+    before = Window.partitionBy("city").orderBy("_d").rangeBetween(-lookback_days, -1)
+    none = F.lit(0).cast("decimal(18, 0)")
+    total = F.coalesce(F.sum("cents").over(before), none).cast("decimal(18, 0)")
+    squares = F.coalesce(F.sum(F.col("cents") * F.col("cents")).over(before), none).cast("decimal(36, 0)")
     stats = days.select(
         "city",
         "metric_date",
-        "revenue",
+        "cents",
         "_d",
-        (total / lookback_days).alias("baseline_mean"),
-        (squares / lookback_days).alias("_mean_sq"),
-    ).withColumn(
-        "baseline_std",
-        F.sqrt(F.greatest(F.col("_mean_sq") - F.col("baseline_mean") ** 2, F.lit(0.0))),
+        total.alias("total"),
+        # Both are multiplied by the number of days, which spares a division.
+        (F.col("cents") * lookback_days - total).alias("distance"),
+        (squares * lookback_days - total * total).alias("spread"),
+    )
+    first_day = tx.agg(F.unix_date(F.min(day())).alias("_first"))
+    # The earliest day is one row.
+    eligible = stats.join(first_day, F.col("_d") >= F.col("_first") + F.lit(lookback_days + 1))
+    unusual = F.col("distance") * F.col("distance") > F.lit(Decimal(str(n_std)) ** 2) * F.col("spread")
+    return eligible.filter(unusual).select(
+        "city",
+        "metric_date",
+        (F.col("cents") / 100).cast("double").alias("revenue"),
+        (F.col("total").cast("double") / (100 * lookback_days)).alias("baseline_mean"),
+        (F.sqrt(F.col("spread").cast("double")) / (100 * lookback_days)).alias("baseline_std"),
     )
-    # One-row frame of the earliest day, joined on a constant key.
-    eligible = stats.withColumn("_k", F.lit(1)).join(
-        first_day.withColumn("_k", F.lit(1)), "_k"
-    ).filter(F.col("_d") >= F.col("_first") + F.lit(lookback_days + 1))
-    deviation = F.abs(F.col("revenue") - F.col("baseline_mean"))
-    return eligible.filter(
-        (deviation > F.lit(n_std) * F.col("baseline_std"))
-    ).select("city", "metric_date", "revenue", "baseline_mean", "baseline_std")
 
 
 def cohort_retention(tx: DataFrame) -> DataFrame:
@@ -199,18 +206,17 @@ WHERE spend_rank <= 5
 
 REVENUE_ANOMALY_DAYS_SQL = """
 WITH d AS (SELECT city, CAST(transaction_ts AS DATE) AS metric_date,
-                  CAST(sum(total_cost) AS DOUBLE) AS revenue
+                  CAST(sum(total_cost) * 100 AS HUGEINT) AS cents
            FROM pos_transactions GROUP BY 1, 2),
      lo AS (SELECT min(CAST(transaction_ts AS DATE)) AS first_day FROM pos_transactions),
-     b AS (SELECT a.city, a.metric_date, a.revenue,
-                  coalesce(sum(p.revenue), 0) / 28 AS baseline_mean,
-                  coalesce(sum(p.revenue * p.revenue), 0) / 28 AS mean_sq
+     b AS (SELECT a.city, a.metric_date, a.cents,
+                  coalesce(sum(p.cents), 0) AS total, coalesce(sum(p.cents * p.cents), 0) AS squares
            FROM d a LEFT JOIN d p ON p.city = a.city
                 AND p.metric_date BETWEEN a.metric_date - 28 AND a.metric_date - 1
            GROUP BY 1, 2, 3)
-SELECT city, metric_date, revenue, baseline_mean,
-       sqrt(greatest(mean_sq - baseline_mean * baseline_mean, 0)) AS baseline_std
+SELECT city, metric_date, cents / 100.0 AS revenue, total / 2800.0 AS baseline_mean,
+       sqrt(CAST(28 * squares - total * total AS DOUBLE)) / 2800 AS baseline_std
 FROM b, lo
 WHERE metric_date >= first_day + 29
-  AND abs(revenue - baseline_mean) > 3 * sqrt(greatest(mean_sq - baseline_mean * baseline_mean, 0))
+  AND (28 * cents - total) * (28 * cents - total) > 9 * (28 * squares - total * total)
 """

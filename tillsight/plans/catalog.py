@@ -4,9 +4,10 @@ Tables are Parquet data-source tables. A summary is replaced by writing the
 new result to a fresh versioned folder first and only then pointing the table
 at it, so a failed rebuild leaves the previous table readable.
 
-The fact table is append-only and partitioned by load: each append writes a new
+The fact table is partitioned by load: each append writes a new
 partition folder, and readers see it only once the table lists that partition.
-So an append shows all of its rows or none, wherever it is interrupted.
+So an append shows all of its rows or none, wherever it is interrupted. A merge writes
+new versions of the loads that it changes, and counts once all of them are written.
 """
 
 from __future__ import annotations
@@ -72,20 +73,37 @@ def table_create(spark: SparkSession, table: str) -> DataFrame:
 
 
 def attach_loads(spark: SparkSession, table: str) -> None:
-    """List every completely written load as a partition of ``table``.
+    """Let ``table`` show every load and merge that is completely written.
 
     Spark marks a folder as complete after its last file; folders of interrupted
-    loads lack the mark and stay invisible.
+    loads lack the mark and stay invisible. A merge has new versions of the loads that it
+    changes in one folder, so its mark stands for all of them.
     """
-    db, name = _split(table)
-    done = spark._jvm.org.apache.hadoop.fs.Path(f"{_location(spark, table)}/load_id=*/_SUCCESS")
+    root = _location(spark, table)
+    written = [folder.rsplit("=", 1)[1] for folder in _complete_folders(spark, f"{root}/load_id=*")]
+    known = {r.load_id for r in committed_loads(spark, table).collect()}
+    versions = {load_id: root for load_id in written if load_id not in known}
+    merged = _property(spark, table, "merged_up_to") or ""
+    merges = [folder for folder in _complete_folders(spark, f"{root}/v_*") if folder.rsplit("/", 1)[1] > merged]
+    for folder in merges:
+        versions |= dict.fromkeys(_written_partitions(spark, folder, "load_id"), folder)
+    _point_partitions(spark, table, "load_id", versions)
+    if merges:
+        _set_property(spark, table, "merged_up_to", merges[-1].rsplit("/", 1)[1])
+
+
+def _complete_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders that Spark has finished writing, in order of their names."""
+    done = spark._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
     found = done.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(done) or []
-    written = {status.getPath().getParent().getName().split("=", 1)[1] for status in found}
-    new = sorted(written - {r.load_id for r in committed_loads(spark, table).collect()})
-    if new:
-        parts = " ".join(f"PARTITION (load_id='{load_id}')" for load_id in new)
-        spark.sql(f"ALTER TABLE `{db}`.`{name}` ADD IF NOT EXISTS {parts}")
-    spark.catalog.refreshTable(table)
+    return sorted(str(mark.getPath().getParent()) for mark in found)
+
+
+def _written_partitions(spark: SparkSession, version: str, partition_by: str) -> list[str]:
+    """Values of ``partition_by`` that have a folder in ``version``."""
+    parts = spark._jvm.org.apache.hadoop.fs.Path(f"{version}/{partition_by}=*")
+    found = parts.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(parts) or []
+    return [part.getPath().getName().split("=", 1)[1] for part in found]
 
 
 def committed_loads(spark: SparkSession, table: str) -> DataFrame:
@@ -107,6 +125,28 @@ def append_load(rows: DataFrame, table: str, load_id: str) -> None:
     attach_loads(rows.sparkSession, table)
 
 
+def merge_load(rows: DataFrame, table: str, load_id: str) -> None:
+    """Put ``rows`` in place of all rows with their transaction ids, all or nothing.
+
+    ``rows`` have the fact columns and ``file_name`` and become one load. Earlier loads that
+    hold any of the ids are written anew without them; the others are only searched for ids.
+    """
+    spark = rows.sparkSession
+    ids = rows.select("transaction_id").distinct()
+    old = spark.table(table)
+    hit = [r.load_id for r in old.join(ids, "transaction_id", "left_semi").select("load_id").distinct().collect()]
+    kept = old.where(F.col("load_id").isin(hit)).join(ids, "transaction_id", "left_anti")
+    both = rows.withColumn("load_id", F.lit(load_id)).unionByName(kept)
+    version = _new_version(spark, table)
+    for replaced in hit:  # a load may have no row left
+        folder = spark._jvm.org.apache.hadoop.fs.Path(f"{version}/load_id={replaced}")
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(folder)
+    # Rebalancing splits large loads over tasks and keeps small ones in one file.
+    dealt = both.hint("rebalance", "load_id").sortWithinPartitions("load_id", "transaction_id")
+    dealt.write.mode("append").partitionBy("load_id").parquet(version)
+    attach_loads(spark, table)
+
+
 def table_append(tx: DataFrame, table: str) -> DataFrame:
     """Append fact rows to ``table`` with no deduplication; return the table's rows.
 
@@ -147,13 +187,13 @@ def point_table(spark: SparkSession, table: str, location: str, source: str = ""
     ensure_database(spark, db)
     if spark.catalog.tableExists(table):
         if spark.table(table).dtypes == spark.read.parquet(location).dtypes:
-            known = _built_from(spark, table) == source
+            known = _property(spark, table, "built_from") == source
             if not known:  # no rows may pass for those of another source in between
-                spark.sql(f"ALTER TABLE `{db}`.`{name}` SET TBLPROPERTIES (built_from = '')")
+                _set_property(spark, table, "built_from", "")
             spark.sql(f"ALTER TABLE `{db}`.`{name}` SET LOCATION '{location}'")
             spark.catalog.refreshTable(table)
             if not known:
-                spark.sql(f"ALTER TABLE `{db}`.`{name}` SET TBLPROPERTIES (built_from = '{source}')")
+                _set_property(spark, table, "built_from", source)
             return
         spark.sql(f"DROP TABLE `{db}`.`{name}`")
     spark.sql(
@@ -174,11 +214,9 @@ def partitioned_table(spark: SparkSession, table: str, columns: StructType, part
         spark.sql(
             f"CREATE TABLE `{db}`.`{name}` ({ddl}) USING parquet PARTITIONED BY ({partition_by}) LOCATION '{location}'"
         )
-        done = spark._jvm.org.apache.hadoop.fs.Path(f"{location}/v_*/_SUCCESS")
-        fs, newest = done.getFileSystem(spark._jsc.hadoopConfiguration()), {}
-        for version in sorted(str(mark.getPath().getParent()) for mark in fs.globStatus(done) or []):
-            for part in fs.globStatus(spark._jvm.org.apache.hadoop.fs.Path(f"{version}/{partition_by}=*")) or []:
-                newest[part.getPath().getName().split("=", 1)[1]] = version
+        newest = {}
+        for version in _complete_folders(spark, f"{location}/v_*"):
+            newest |= dict.fromkeys(_written_partitions(spark, version, partition_by), version)
         _point_partitions(spark, table, partition_by, newest)
     return spark.table(table)
 
@@ -196,9 +234,7 @@ def replace_partitions(df: DataFrame, table: str, sort_by: list[str], partition_
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = df.repartition(tasks, partition_by).sortWithinPartitions(partition_by, *sort_by)
     rows.write.partitionBy(partition_by).parquet(location)
-    folders = spark._jvm.org.apache.hadoop.fs.Path(f"{location}/{partition_by}=*")
-    found = folders.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(folders) or []
-    written = [folder.getPath().getName().split("=", 1)[1] for folder in found]
+    written = _written_partitions(spark, location, partition_by)
     _point_partitions(spark, table, partition_by, dict.fromkeys(written, location))
 
 
@@ -218,17 +254,20 @@ def _point_partitions(spark: SparkSession, table: str, partition_by: str, versio
     spark.catalog.refreshTable(table)
 
 
-def _built_from(spark: SparkSession, table: str) -> str | None:
-    db, name = _split(table)
-    properties = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES `{db}`.`{name}`").collect()}
-    return properties.get("built_from")
+def _property(spark: SparkSession, table: str, name: str) -> str | None:
+    rows = spark.sql("SHOW TBLPROPERTIES `{}`.`{}`".format(*_split(table))).collect()
+    return {r.key: r.value for r in rows}.get(name)
+
+
+def _set_property(spark: SparkSession, table: str, name: str, value: str) -> None:
+    spark.sql("ALTER TABLE `{}`.`{}` SET TBLPROPERTIES ({} = '{}')".format(*_split(table), name, value))
 
 
 def saved_summary(spark: SparkSession, table: str, source: str) -> DataFrame | None:
     """The saved ``table``, or None if there is none or it was built from other data."""
     if not spark.catalog.tableExists(table):
         return None
-    return spark.table(table) if _built_from(spark, table) == source else None
+    return spark.table(table) if _property(spark, table, "built_from") == source else None
 
 
 def table_query(spark: SparkSession, sql: str) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillsight.operators import approximate, baskets, breakdowns, landing, quality, reports, trends
+from tillsight.operators import approximate, baskets, breakdowns, labels, landing, quality, reports, trends
 from tillsight.operators import summaries as summ
 from tillsight.plans import catalog, dashboard, load, refresh
 from tillsight.schema import FACT_TABLE, SUMMARY_DATABASE
@@ -357,6 +357,11 @@ def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.label_variants(fact(spark, data_dir))
 
 
+def standardize_labels(spark: SparkSession, data_dir: str, table: str = "raw.pos_transactions_clean") -> DataFrame:
+    """Write the fact table with standard label spellings to ``table`` and return it."""
+    return catalog.summary_replace(labels.standardize_labels(fact(spark, data_dir)), table, ["transaction_id"])
+
+
 def item_count_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.item_count_mismatch(fact(spark, data_dir))
 

@@ -18,8 +18,16 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillsight.operators.landing import fact_row
-from tillsight.plans.catalog import append_load, attach_loads, committed_loads, ensure_database, table_create
+from tillsight.operators.landing import fact_row, latest_versions
+from tillsight.plans.catalog import (
+    append_load,
+    attach_loads,
+    committed_loads,
+    ensure_database,
+    fact_rows,
+    merge_load,
+    table_create,
+)
 from tillsight.schema import FACT_COLUMNS, FACT_TABLE
 from tillsight.session import checkpoint_root, database_location, unique_suffix
 from tillsight.sources.landing import (
@@ -88,6 +96,20 @@ def load_transactions(files: DataFrame, fact_table: str = FACT_TABLE, names_once
     return _load(files.withColumn("digest", F.sha2("csv_text", 256)), None, fact_table, names_once)
 
 
+def merge_transactions(files: DataFrame, fact_table: str = FACT_TABLE) -> DataFrame:
+    """Load landing files whose rows replace those that the fact table has under the same ids.
+
+    Tills send a purchase again, under its transaction id, to correct it. Each id of the
+    accepted files keeps only its latest version, as ``latest_versions`` chooses it; all other
+    rows stay as they are, repeated ids included. Returns the rows of the fact table.
+
+    Files are checked, recorded and loaded once as by ``load_transactions``, so merging the
+    same files again changes nothing, and a merge that fails leaves the table as it was.
+    """
+    _load(files.withColumn("digest", F.sha2("csv_text", 256)), None, fact_table, replace=True)
+    return fact_rows(files.sparkSession, fact_table)
+
+
 def load_folder(spark: SparkSession, path: str, fact_table: str = FACT_TABLE) -> DataFrame:
     """Load a CSV file, or all files below a folder, as ``load_transactions`` does.
 
@@ -114,10 +136,13 @@ def load_folder(spark: SparkSession, path: str, fact_table: str = FACT_TABLE) ->
     return rows
 
 
-def _load(files: DataFrame, lines: DataFrame | None, fact_table: str, names_once: bool = False) -> DataFrame:
+def _load(
+    files: DataFrame, lines: DataFrame | None, fact_table: str, names_once: bool = False, replace: bool = False
+) -> DataFrame:
     """Load files with a ``digest``, whose data lines are in ``csv_text`` or in ``lines``.
 
-    With ``names_once``, another content under a loaded file's name is rejected.
+    With ``names_once``, another content under a loaded file's name is rejected. With
+    ``replace``, loaded rows replace those with the same transaction ids.
     """
     spark = files.sparkSession
     checkpoint_root(spark)
@@ -163,7 +188,13 @@ def _load(files: DataFrame, lines: DataFrame | None, fact_table: str, names_once
         log.warning("%d landing files rejected; see %s", n_rejected, ledger_name)
     if n_accepted:
         accepted = checked.join(now.where("loaded").select("file_name"), "file_name", "left_semi")
-        append_load(fact_row(accepted).select(*FACT_COLUMNS, "file_name"), fact_table, load_id)
+        rows = fact_row(accepted)
+        if replace:
+            received = heads.select("file_name", "received_at")
+            latest = latest_versions(rows.join(received, "file_name")).checkpoint()
+            merge_load(latest, fact_table, load_id)
+        else:
+            append_load(rows.select(*FACT_COLUMNS, "file_name"), fact_table, load_id)
     _remove(spark, staged)
     return loaded_rows(known, fact_table)
 
