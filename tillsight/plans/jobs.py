@@ -10,10 +10,23 @@ DataFrame. Jobs that save tables write them to the session catalog
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillsight.operators import approximate, baskets, breakdowns, labels, landing, quality, reports, trends
+from tillsight.operators import (
+    approximate,
+    baskets,
+    breakdowns,
+    demand,
+    labels,
+    landing,
+    quality,
+    reports,
+    sequences,
+    trends,
+)
 from tillsight.operators import summaries as summ
 from tillsight.plans import catalog, dashboard, load, refresh
 from tillsight.schema import FACT_TABLE, SUMMARY_DATABASE
@@ -441,6 +454,18 @@ def daily_revenue_forecast(spark: SparkSession, data_dir: str, horizon_days: int
     return forecast(fact(spark, data_dir), horizon_days)
 
 
+def item_demand_forecast(
+    spark: SparkSession, data_dir: str, as_of: tuple[str, ...] = ("2024-04-29", "2024-05-27")
+) -> DataFrame:
+    """Baskets expected to contain each item in the four weeks from each Monday in ``as_of``."""
+    return demand.item_demand_forecast(fact(spark, data_dir), [dt.date.fromisoformat(day) for day in as_of])
+
+
+def purchase_sequences(spark: SparkSession, data_dir: str, min_support: float = 0.05) -> DataFrame:
+    """What many loyalty-card members buy together and after one another."""
+    return sequences.frequent_sequences(spark.read.parquet(fact_path(data_dir, "member_purchases")), min_support)
+
+
 def item_recommendations(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Top ``k`` items per customer from ALS over basket counts."""
     from tillsight.operators.recommend import item_recommendations as recommend
