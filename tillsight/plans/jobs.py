@@ -20,6 +20,7 @@ from tillsight.operators import (
     baskets,
     breakdowns,
     demand,
+    items,
     labels,
     landing,
     quality,
@@ -414,6 +415,21 @@ def sample_transactions_by_city(spark: SparkSession, data_dir: str) -> DataFrame
     return approximate.sample_transactions_by_city(fact(spark, data_dir))
 
 
+def _known_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    return items.known_items(spark.read.parquet(fact_path(data_dir, "member_purchases")))
+
+
+def basket_lines(spark: SparkSession, data_dir: str, table: str = "raw.basket_lines") -> DataFrame:
+    """Write the item-level sales to ``table`` and return them: one row per item bought."""
+    lines = items.basket_lines(fact(spark, data_dir), _known_items(spark, data_dir))
+    return catalog.summary_replace(lines, table, ["transaction_id", "line_no"])
+
+
+def item_seasonal_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each item's monthly baskets, split into trend, season and rest."""
+    return items.seasonal_trends(items.monthly_baskets(fact(spark, data_dir), _known_items(spark, data_dir)))
+
+
 # Models ----------------------------------------------------------------------
 
 
