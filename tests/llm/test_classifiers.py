@@ -55,6 +55,20 @@ def test_pairs_of_terms_count_together(spark):
     assert correct_share(docs, labels, model) > 0.95
 
 
+def test_rare_pairs_of_common_terms_are_learned(spark):
+    """Two made-up words, in 4% and 10% of the texts, are toxic only together."""
+    texts = {
+        i: f"{prose(i, 8)} {'zork' if i % 25 == 0 else ''} {'quux' if i // 25 % 10 == 0 else ''}" for i in range(15_000)
+    }
+    docs = documents(spark, texts)
+    labels = docs.select("doc_id", (F.col("doc_id") % 250 == 0).cast("int").alias("y"))
+    model = fit_toxicity(docs, labels.where(~held_out(F.col("doc_id"))), "y")
+    scored = score_texts(docs, model.score).join(labels, "doc_id").where(held_out(F.col("doc_id")) & (F.col("doc_id") % 25 == 0))
+    found, wrong = scored.agg(F.avg(F.when(F.col("y") == 1, (F.col("score") >= 0.5).cast("int"))),
+                              F.avg(F.when(F.col("y") == 0, (F.col("score") >= 0.5).cast("int")))).first()
+    assert found >= 0.9 and wrong <= 0.02
+
+
 @pytest.mark.parametrize("fit", [fit_quality, fit_toxicity])
 def test_odd_texts_and_missing_labels(spark, fit):
     docs = documents(spark, odd_texts()).withColumn("score", F.lit("replaced"))

@@ -17,11 +17,14 @@ from tillsight.llm.training import calibrate, distinct_features, held_out, label
 from tillsight.llm.words import ALPHANUMERIC, Texts, find_words
 
 HASH_BITS = 20
-#: Hashed terms that the model weighs: those that tell the labels apart best.
-TERMS = 1024
 FACTORS = 4
-#: Chi-square of a term below which its choice of labels may be chance.
-LEAST_SURPRISE = 20
+#: Likelihood ratio below which a term's choice of labels may be chance, and a pair's. There
+#: are thousands of times as many pairs.
+LEAST_SURPRISE, LEAST_PAIR_SURPRISE = 20, 40
+#: Share of texts from which on a term is tried in pairs. Rarer ones meet too seldom to tell.
+COMMON = 0.01
+#: Terms and texts that are counted together.
+PAIR_BLOCK, TEXT_BLOCK = 512, 2048
 #: Labelled documents that a model learns from at most.
 TRAINING_DOCUMENTS = 30_000
 
@@ -34,10 +37,12 @@ def hashed_terms(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class ToxicityModel:
-    """``place`` gives a hashed term's row in ``weights`` and ``factors``, or -1."""
+    """``place`` gives a hashed term's row in ``weights`` and ``factors``, or -1.
+
+    The last row belongs to a term that every text has.
+    """
 
     place: np.ndarray
-    bias: float
     weights: np.ndarray
     factors: np.ndarray
     slope: float = 1.0
@@ -46,12 +51,13 @@ class ToxicityModel:
     def margins(self, texts: int, text: np.ndarray, terms: np.ndarray) -> np.ndarray:
         """Sum of weights and pairwise products for each text's terms."""
         place = self.place[terms]
-        text, place = text[place >= 0], place[place >= 0]
+        text = np.concatenate([text[place >= 0], np.arange(texts)])
+        place = np.concatenate([place[place >= 0], np.full(texts, len(self.weights) - 1)])
 
         def total(values: np.ndarray) -> np.ndarray:
             return np.bincount(text, values, texts)
 
-        margin = self.bias + total(self.weights[place])
+        margin = total(self.weights[place])
         for factor in self.factors.T:
             margin += (total(factor[place]) ** 2 - total(factor[place] ** 2)) / 2
         return margin
@@ -67,8 +73,9 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn a 0/1 label from at most ``limit`` of the labelled documents.
 
-    A quarter of them sets the probability curve and the rest the machine. Without labels of both kinds every text gets the same score: the share of 1 among
-    the labels, smoothed.
+    A quarter of them sets the probability curve and the rest the machine. It takes every term that goes
+    with a label by itself or beside another term. Without labels of both kinds every text
+    gets the same score: the share of 1 among the labels, smoothed.
     """
     rows, y = labelled_features(documents, labels, label, hashed_terms, limit)
     share = (y.sum() + 1) / (len(y) + 2)
@@ -76,58 +83,94 @@ def fit_toxicity(
     place = np.full(1 << HASH_BITS, -1)
     learn = np.arange(len(rows)) % 4 != 0
     if len(set(y[learn])) < 2:
-        return ToxicityModel(place, bias, np.zeros(1), np.zeros((1, FACTORS)))
+        return ToxicityModel(place, np.array([bias]), np.zeros((1, FACTORS)))
     examples = [row for row, used in zip(rows, learn, strict=True) if used]
     terms = _telling_terms(examples, y[learn])
     place[terms] = np.arange(len(terms))
-    present = np.zeros((len(examples), len(terms)), np.float32)
-    for k, row in enumerate(examples):
-        found = place[row]
-        present[k, found[found >= 0]] = 1
-    model = ToxicityModel(place, *_descend(present, y[learn].astype(np.float32), bias))
+    everywhere = [len(terms)]
+    known = [np.concatenate([found[found >= 0], everywhere]) for found in (place[row] for row in examples)]
+    model = ToxicityModel(place, *_descend(known, y[learn], len(terms) + 1, bias))
     text = np.repeat(np.arange(len(rows)), [len(row) for row in rows])
     margins = model.margins(len(rows), text, np.concatenate(rows))
     model.slope, model.offset = calibrate(margins[~learn], y[~learn])
     return model
 
 
+def _surprise(count: np.ndarray, positive: np.ndarray, expected: np.ndarray) -> np.ndarray:
+    """Likelihood ratio of ``positive`` out of ``count`` texts, where ``expected`` were likely."""
+    with np.errstate(divide="ignore", invalid="ignore"):
+        more = np.where(positive > 0, positive * np.log(positive / expected), 0)
+        rest = count - positive
+        return 2 * (more + np.where(rest > 0, rest * np.log(rest / (count - expected)), 0))
+
+
 def _telling_terms(rows: list[np.ndarray], y: np.ndarray) -> np.ndarray:
-    """Terms by how surely their presence goes with a label (chi-square)."""
-    counts = np.zeros((2, 1 << HASH_BITS))
-    for row, kind in zip(rows, y, strict=True):
-        counts[kind, row] += 1
-    total = counts.sum(axis=0)
-    expected = total * y.mean()
-    surprise = (counts[1] - expected) ** 2 / np.maximum(expected * (1 - y.mean()), 1e-9)
-    best = np.argsort(-surprise, kind="stable")[:TERMS]
-    return np.sort(best[surprise[best] >= LEAST_SURPRISE])
+    """Terms whose presence goes with a label, alone or beside another term."""
+    text, flat = np.repeat(np.arange(len(rows)), [len(row) for row in rows]), np.concatenate(rows)
+    count = np.bincount(flat, minlength=1 << HASH_BITS)
+    positive = np.bincount(flat, y[text], 1 << HASH_BITS)
+    telling = _surprise(count, positive, count * y.mean()) >= LEAST_SURPRISE
+    common = np.flatnonzero((count >= COMMON * len(rows)) & (count <= (1 - COMMON) * len(rows)))
+    telling[common[_in_pairs(rows, y, common, count[common], positive[common])]] = True
+    return np.flatnonzero(telling)
+
+
+def _in_pairs(
+    rows: list[np.ndarray], y: np.ndarray, terms: np.ndarray, count: np.ndarray, positive: np.ndarray
+) -> np.ndarray:
+    """Terms that tell the labels apart beside another one otherwise than both do by themselves."""
+    place = np.full(1 << HASH_BITS, -1)
+    place[terms] = np.arange(len(terms))
+    rows = [found[found >= 0] for found in (place[row] for row in rows)]
+    share = (positive + y.mean()) / (count + 1)
+    odds, usual = np.log(share / (1 - share)), np.log(y.mean() / (1 - y.mean()))
+    found = np.zeros(len(terms), bool)
+    for start in range(0, len(terms), PAIR_BLOCK):
+        block = slice(start, start + PAIR_BLOCK)
+        both = np.zeros((2, len(terms) - start, len(terms[block])))
+        for label in (0, 1):
+            chosen = np.flatnonzero(y == label)
+            for k in range(0, len(chosen), TEXT_BLOCK):
+                part = [rows[i] for i in chosen[k : k + TEXT_BLOCK]]
+                present = np.zeros((len(part), len(terms)), np.float32)
+                present[np.repeat(np.arange(len(part)), [len(row) for row in part]), np.concatenate(part)] = 1
+                both[label] += present[:, start:].T @ present[:, block]
+        together = both.sum(axis=0)
+        expected = together / (1 + np.exp(usual - odds[start:, None] - odds[block]))
+        pairs = _surprise(together, both[1], expected) >= LEAST_PAIR_SURPRISE
+        np.fill_diagonal(pairs, False)
+        found[start:] |= pairs.any(axis=1)
+        found[block] |= pairs.any(axis=0)
+    return found
 
 
 def _descend(
-    present: np.ndarray, y: np.ndarray, bias: float, passes: int = 30, batch: int = 256, rate: float = 0.02
-) -> tuple[float, np.ndarray, np.ndarray]:
-    """Fit bias, weights and factors to the logistic loss by Adam in small batches."""
+    rows: list[np.ndarray], y: np.ndarray, terms: int, bias: float, passes: int = 20, batch: int = 256, rate: float = 0.05
+) -> tuple[np.ndarray, np.ndarray]:
+    """Fit weights and factors to the logistic loss. Each step touches the terms of a few texts only."""
     draw = np.random.default_rng(0)
-    terms = present.shape[1]
-    values = np.concatenate([np.zeros((terms, 1)), draw.normal(0, 0.05, (terms, FACTORS))], axis=1).astype(np.float32)
-    mean, square, steps = np.zeros_like(values), np.zeros_like(values), 0
+    values = np.concatenate([np.zeros((terms, 1)), draw.normal(0, 0.05, (terms, FACTORS))], axis=1)
+    values[-1, 0] = bias
+    squares = np.full(values.shape, 1e-4)
     for _ in range(passes):
-        order = draw.permutation(len(y))
-        for start in range(0, len(y), batch):
-            x, target = present[order[start : start + batch]], y[order[start : start + batch]]
-            sums = x @ values
-            pairs = (sums[:, 1:] ** 2 - x @ values[:, 1:] ** 2).sum(axis=1) / 2
-            error = 1 / (1 + np.exp(-np.clip(bias + sums[:, 0] + pairs, -30, 30))) - target
-            gradient = np.empty_like(values)
-            gradient[:, 0] = x.T @ error
-            gradient[:, 1:] = x.T @ (error[:, None] * sums[:, 1:]) - (x.T @ error)[:, None] * values[:, 1:]
-            gradient = gradient / len(target) + 1e-4 * values
-            steps += 1
-            mean = 0.9 * mean + 0.1 * gradient
-            square = 0.999 * square + 0.001 * gradient**2
-            values -= rate * (mean / (1 - 0.9**steps)) / (np.sqrt(square / (1 - 0.999**steps)) + 1e-6)
-            bias -= rate * float(error.mean())
-    return bias, values[:, 0].astype(float), values[:, 1:].astype(float)
+        order = draw.permutation(len(rows))
+        for start in range(0, len(order), batch):
+            chosen = order[start : start + batch]
+            sizes = np.array([len(rows[i]) for i in chosen])
+            term, first = np.concatenate([rows[i] for i in chosen]), np.cumsum(sizes) - sizes
+            own = values[term]
+            sums = np.add.reduceat(own, first, axis=0)
+            pairs = (sums[:, 1:] ** 2 - np.add.reduceat(own[:, 1:] ** 2, first, axis=0)).sum(axis=1) / 2
+            error = 1 / (1 + np.exp(-np.clip(sums[:, 0] + pairs, -30, 30))) - y[chosen]
+            slope = np.repeat(sums, sizes, axis=0) - own
+            slope[:, 0] = 1
+            slope *= np.repeat(error, sizes)[:, None]
+            touched, at = np.unique(term, return_inverse=True)
+            gradient = np.stack([np.bincount(at, column) for column in slope.T], axis=1)
+            gradient += 1e-4 * len(chosen) * values[touched]
+            squares[touched] += gradient**2
+            values[touched] -= rate * gradient / np.sqrt(squares[touched])
+    return values[:, 0], values[:, 1:]
 
 
 def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
