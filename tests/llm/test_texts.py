@@ -16,7 +16,7 @@ from tillsight.llm.fingerprints import compare_with_next
 from tillsight.llm.mixing import mix_sources
 from tillsight.llm.phrase_index import PhraseIndex
 from tillsight.llm.token_counts import count_tokens
-from tillsight.llm.url_filter import judge_urls
+from tillsight.llm.url_filter import _likeliest, judge_urls
 
 
 def test_phrase_index_finds_every_occurrence():
@@ -146,3 +146,25 @@ def test_host_names_of_many_pages_are_split(spark):
     pages = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "page_id long, url string, html string")
     found = {(r.host, r.verdict) for r in judge_urls(pages, []).collect()}
     assert found == set(zip(names, ["block", "block", "allow", "allow"], strict=True))
+
+
+def test_words_that_go_with_unwanted_ones_block_too(spark):
+    """Made-up addresses: "jackpot" goes with "casino", and some hosts have only the former."""
+    names = [f"{w}{i}" for i, w in enumerate(["casinojackpot", "jackpotcasino", "bets-jackpot"] * 5)]
+    clean = [f"garden{w}" for w in ["tools", "free", "net", "books", "seeds"] * 8]
+    alone = ["jackpotcity", "free-jackpot"]
+    rows = [(f"http://{name}.com/", "<title>jackpot garden tools books seeds city</title>") for name in names + clean + alone]
+    pages = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "page_id long, url string, html string")
+    blocked = {r.host for r in judge_urls(pages, []).where("verdict = 'block'").collect()}
+    assert blocked == {f"{name}.com" for name in names + alone}
+
+
+def test_names_are_split_at_known_words():
+    def split(name, words):
+        counts = {(a, n): words[name[a : a + n]] for a in range(len(name)) for n in range(1, 9) if name[a : a + n] in words}
+        return _likeliest(name, counts, 100_000)
+
+    words = {"ree": 900, "et": 900, "lucky": 5, "casino": 1, "bets": 1}
+    assert split("free", words) == ["free"] and split("net", words) == ["net"]
+    assert split("luckycasinobets", words) == ["lucky", "casino", "bets"]
+    assert split("q" * 5000, words) == ["q" * 5000]

@@ -2,9 +2,11 @@
 
 Host names run words together. A unigram model of the words in page titles splits each
 name at its likeliest word boundaries (Viterbi). Whole host names are no part of that
-vocabulary, as each would then be its own likeliest split. Addresses that contain a word from a
-short list of unwanted topics then teach a multinomial naive Bayes model which other
-words go with these, and the model judges every address.
+vocabulary, as each would then be its own likeliest split.
+
+A multinomial naive Bayes model of these words judges every address. It starts from a short list of
+words of unwanted topics: with these words hidden, it learns from the addresses that have one which
+other words go with them, and finds more such addresses. From all of them it learns the weight of every word.
 """
 
 from __future__ import annotations
@@ -17,10 +19,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.session import checkpoint_root
+
 #: Words of gambling, adult, drug, spam and advertising sites.
 UNWANTED = ("ads", "adult", "bets", "casino", "pills", "poker", "porn", "spam", "viagra", "xxx")
-#: The longest word that a name is split into.
-WORD_CHARACTERS = 20
+#: Length up to which a shorter stretch of a name is no likelier to be an unknown word.
+SHORT = 4
 
 #: Rules as verdict, host and path.
 Rule = tuple[str, str, str]
@@ -54,8 +58,8 @@ def segment_names(names: DataFrame, words: DataFrame) -> DataFrame:
     ``words`` has ``word`` and its count ``n``. Only the substrings of the names are
     looked up in it, so neither table has to fit in memory.
     """
-    total = words.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    length = F.least(F.length("name") - F.col("start"), F.lit(WORD_CHARACTERS))
+    total, longest = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.max(F.length("word")), F.lit(1))).first()
+    length = F.least(F.length("name") - F.col("start"), F.lit(longest))
     pieces = (
         names.select("name", F.explode(F.sequence(F.lit(0), F.length("name") - 1)).alias("start"))
         .select("name", "start", F.explode(F.sequence(F.lit(1), length)).alias("length"))
@@ -82,16 +86,19 @@ def _likeliest(name: str, counts: dict[tuple[int, int], int], total: int) -> lis
     """The split of a name with the highest product of word probabilities.
 
     An unknown stretch is as likely as a word seen once in so many times ten to the
-    power of its length.
+    power of its length, or of ``SHORT`` if that is more.
     """
-    best = [(0.0, 0)]
+    known: dict[int, list[tuple[int, int]]] = {}
+    for (start, length), n in counts.items():
+        known.setdefault(start + length, []).append((start, n))
+    unknown, letter = math.log(total + 1), math.log(10)
+    best, far = [(0.0, 0)], (math.inf, 0)
     for end in range(1, len(name) + 1):
-        choices = []
-        for start in range(max(0, end - WORD_CHARACTERS), end):
-            n = counts.get((start, end - start))
-            cost = math.log(total / n) if n else math.log(total + 1) + (end - start) * math.log(10)
-            choices.append((best[start][0] + cost, start))
-        best.append(min(choices))
+        if end >= SHORT:  # the best start of a long unknown stretch, whatever its end
+            far = min(far, (best[end - SHORT][0] - (end - SHORT) * letter, end - SHORT))
+        choices = [(best[start][0] + math.log(total / n), start) for start, n in known.get(end, [])]
+        choices += [(best[k][0] + unknown + SHORT * letter, k) for k in range(max(0, end - SHORT + 1), end)]
+        best.append(min([*choices, (far[0] + unknown + end * letter, far[1])]))
     parts, end = [], len(name)
     while end:
         start = best[end][1]
@@ -100,6 +107,23 @@ def _likeliest(name: str, counts: dict[tuple[int, int], int], total: int) -> lis
     return parts[::-1]
 
 
+def _scores(tokens: DataFrame, labelled: DataFrame) -> DataFrame:
+    """How much likelier each address's words are in bad addresses than in others, as a logarithm.
+
+    ``labelled`` says which addresses are ``bad``.
+    """
+    counts = tokens.join(labelled, ["host", "path_words"]).groupBy("word").agg(
+        F.count_if("bad").alias("in_bad"), F.count_if(~F.col("bad")).alias("in_good")
+    )
+    bad, good, known = counts.agg(F.sum("in_bad"), F.sum("in_good"), F.count("*")).first()
+    if not bad:
+        return labelled.select("host", "path_words", F.lit(0.0).alias("score"))
+    ratio = F.log((F.col("in_bad") + 1) / (bad + known)) - F.log((F.col("in_good") + 1) / (good + known))
+    return tokens.join(counts.select("word", ratio.alias("ratio")), "word").groupBy("host", "path_words").agg(
+        (F.sum("ratio") + math.log(bad / (good + 1))).alias("score")
+    )
+
+
 def judge_urls(pages: DataFrame, rules: Sequence[Rule], unwanted: Sequence[str] = UNWANTED) -> DataFrame:
     """Allow or block every page by its address.
 
@@ -135,21 +159,13 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], unwanted: Sequence[str]
         .where("word <> ''")
         .distinct()
     )
-    blocked = tokens.groupBy("host", "path_words").agg(F.max(F.col("word").isin(*unwanted)).alias("bad"))
-    examples = tokens.join(blocked, ["host", "path_words"])
-    counts = examples.groupBy("word").agg(
-        F.count_if("bad").alias("in_bad"), F.count_if(~F.col("bad")).alias("in_good")
-    )
-    bad, good, known = counts.agg(F.sum("in_bad"), F.sum("in_good"), F.count("*")).first()
-    if bad:
-        ratio = F.log((F.col("in_bad") + 1) / (bad + known)) - F.log((F.col("in_good") + 1) / (good + known))
-        prior = math.log(bad / ((good or 0) + 1))
-        scores = tokens.join(counts.select("word", ratio.alias("ratio")), "word").groupBy("host", "path_words").agg(
-            (F.sum("ratio") + prior).alias("score")
-        )
-        judged = judged.join(scores, ["host", "path_words"], "left")
-    else:
-        judged = judged.withColumn("score", F.lit(0.0))
+    checkpoint_root(pages.sparkSession)
+    tokens = tokens.checkpoint()
+    named = tokens.groupBy("host", "path_words").agg(F.max(F.col("word").isin(*unwanted)).alias("bad"))
+    alike = _scores(tokens.where(~F.col("word").isin(*unwanted)), named)
+    more = F.col("bad") | (F.coalesce("score", F.lit(0.0)) > 0)
+    found = named.join(alike, ["host", "path_words"], "left").select("host", "path_words", more.alias("bad"))
+    judged = judged.join(_scores(tokens, found.checkpoint()), ["host", "path_words"], "left")
     rule = fitting_rule(F.col("host"), F.col("path"), rules)
     return judged.withColumn("fit", rule).select(
         "page_id",
