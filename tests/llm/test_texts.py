@@ -35,7 +35,9 @@ def test_phrase_index_finds_every_occurrence():
     assert len(number) == len(expected)
 
 
-def test_overlap_matches_a_word_by_word_search(spark):
+@pytest.mark.parametrize("block", [16 << 20, 100])
+def test_overlap_matches_a_word_by_word_search(spark, monkeypatch, block):
+    monkeypatch.setattr("tillsight.llm.decontamination.BLOCK_BYTES", block)
     items = {"q1": prose(1, 25), "q2": prose(2, 4), "q3": prose(2, 4), "q4": None, "q5": "", "q6": "?!"}
     one = items["q1"].split()
     texts = {

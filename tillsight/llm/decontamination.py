@@ -137,8 +137,9 @@ def benchmark_overlap(documents: DataFrame, benchmark: DataFrame, column: str =
     is hit.
     """
     out = documents.drop(column).withColumn(column, F.lit(None).cast(OVERLAP))
-    blocks = list(_blocks(benchmark)) or [None]
-    for number, phrases in enumerate(blocks):
+    blocks = _blocks(benchmark)
+    phrases = next(blocks, None)
+    while True:
         shared = documents.sparkSession.sparkContext.broadcast(phrases)
 
         def add(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
@@ -146,9 +147,11 @@ def benchmark_overlap(documents: DataFrame, benchmark: DataFrame, column: str =
                 yield from _overlapping(batch, column, shared.value)
 
         out = out.mapInArrow(add, out.schema)
-        if number + 1 < len(blocks):
-            out = out.checkpoint()  # one block in memory at a time
-    return out
+        phrases = next(blocks, None)
+        if phrases is None:
+            return out
+        out = out.checkpoint()  # one block in memory at a time
+        shared.destroy()
 
 
 def _overlapping(batch: pa.RecordBatch, column: str, phrases: Phrases | None) -> Iterator[pa.RecordBatch]:

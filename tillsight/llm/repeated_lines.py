@@ -41,10 +41,12 @@ def without_repeated_lines(documents: DataFrame, removed: str = "removed_lines")
     windows = windows.mapInArrow(_windows, "id long, digest long, line int, window long, again boolean")
     firsts = windows.groupBy("window").agg(F.min("id").alias("first_id"), F.count("*").alias("n")).where("n > 1")
     repeats = windows.join(firsts, "window").where("again or id > first_id")
-    lines = repeats.groupBy("id", "digest").agg(F.collect_set("line").alias("_lines"))
+    lines = repeats.groupBy(F.col("id").alias("_of_id"), F.col("digest").alias("_of_digest")).agg(
+        F.collect_set("line").alias("_lines")
+    )
     marked = keyed.join(
-        lines, (F.col("doc_id") == F.col("id")) & (F.col("_digest") == F.col("digest")), "left"
-    ).drop("id", "digest", "_digest")
+        lines, (F.col("doc_id") == F.col("_of_id")) & (F.col("_digest") == F.col("_of_digest")), "left"
+    ).drop("_of_id", "_of_digest", "_digest")
     schema = T.StructType([f for f in marked.schema if f.name != "_lines"]).add(removed, "long")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
