@@ -47,9 +47,12 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents of the mix, with ``taken``: how many words of each it has, repeats counted."""
-    taken = mix_sources(docs).where("taken > 0").select(F.col("doc_id").alias("_id"), "taken")
-    return docs.drop("taken").join(taken, F.col("doc_id") == F.col("_id")).drop("_id")
+    """The documents of the mix, with ``taken``: how many words of each it has, repeats counted.
+
+    Rows that share an id, or have none, all get the greatest share that one of them has.
+    """
+    shares = mix_sources(docs).groupBy(F.col("doc_id").alias("_mixed")).agg(F.max("taken").alias("taken"))
+    return docs.drop("taken").join(shares.where("taken > 0"), F.col("doc_id").eqNullSafe(F.col("_mixed"))).drop("_mixed")
 
 
 STAGES = [
