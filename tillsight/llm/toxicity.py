@@ -24,7 +24,7 @@ LEAST_SURPRISE, LEAST_PAIR_SURPRISE = 20, 40
 #: Share of texts from which on a term is tried in pairs. Rarer ones meet too seldom to tell.
 COMMON = 0.01
 #: Terms and texts that are counted together.
-PAIR_BLOCK, TEXT_BLOCK = 512, 2048
+PAIR_BLOCK, TEXT_BLOCK = 256, 1024
 #: Labelled documents that a model learns from at most.
 TRAINING_DOCUMENTS = 30_000
 
@@ -80,19 +80,19 @@ def fit_toxicity(
     rows, y = labelled_features(documents, labels, label, hashed_terms, limit)
     share = (y.sum() + 1) / (len(y) + 2)
     bias = float(np.log(share / (1 - share)))
-    place = np.full(1 << HASH_BITS, -1)
+    place = np.full(1 << HASH_BITS, -1, np.int32)
     learn = np.arange(len(rows)) % 4 != 0
     if len(set(y[learn])) < 2:
         return ToxicityModel(place, np.array([bias]), np.zeros((1, FACTORS)))
     examples = [row for row, used in zip(rows, learn, strict=True) if used]
     terms = _telling_terms(examples, y[learn])
     place[terms] = np.arange(len(terms))
-    everywhere = [len(terms)]
+    everywhere = np.array([len(terms)], np.int32)
     known = [np.concatenate([found[found >= 0], everywhere]) for found in (place[row] for row in examples)]
     model = ToxicityModel(place, *_descend(known, y[learn], len(terms) + 1, bias))
-    text = np.repeat(np.arange(len(rows)), [len(row) for row in rows])
-    margins = model.margins(len(rows), text, np.concatenate(rows))
-    model.slope, model.offset = calibrate(margins[~learn], y[~learn])
+    others = [row for row, used in zip(rows, learn, strict=True) if not used]
+    text = np.repeat(np.arange(len(others)), [len(row) for row in others])
+    model.slope, model.offset = calibrate(model.margins(len(others), text, np.concatenate(others)), y[~learn])
     return model
 
 
@@ -106,9 +106,10 @@ def _surprise(count: np.ndarray, positive: np.ndarray, expected: np.ndarray) ->
 
 def _telling_terms(rows: list[np.ndarray], y: np.ndarray) -> np.ndarray:
     """Terms whose presence goes with a label, alone or beside another term."""
-    text, flat = np.repeat(np.arange(len(rows)), [len(row) for row in rows]), np.concatenate(rows)
-    count = np.bincount(flat, minlength=1 << HASH_BITS)
-    positive = np.bincount(flat, y[text], 1 << HASH_BITS)
+    count, positive = np.zeros((2, 1 << HASH_BITS), np.int32)
+    for row, label in zip(rows, y, strict=True):
+        count[row] += 1
+        positive[row] += label
     telling = _surprise(count, positive, count * y.mean()) >= LEAST_SURPRISE
     common = np.flatnonzero((count >= COMMON * len(rows)) & (count <= (1 - COMMON) * len(rows)))
     telling[common[_in_pairs(rows, y, common, count[common], positive[common])]] = True
@@ -119,7 +120,7 @@ def _in_pairs(
     rows: list[np.ndarray], y: np.ndarray, terms: np.ndarray, count: np.ndarray, positive: np.ndarray
 ) -> np.ndarray:
     """Terms that tell the labels apart beside another one otherwise than both do by themselves."""
-    place = np.full(1 << HASH_BITS, -1)
+    place = np.full(1 << HASH_BITS, -1, np.int32)
     place[terms] = np.arange(len(terms))
     rows = [found[found >= 0] for found in (place[row] for row in rows)]
     share = (positive + y.mean()) / (count + 1)
