@@ -12,8 +12,11 @@ def test_plans_stay_in_the_jvm_and_push_down(spark, sf001):
     assert "PushedFilters: [IsNotNull(promotion), Not(EqualTo(promotion,None))]" in promo_plan
     top_plan = reports.top_customers(fact)._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject" in top_plan
-    variants = quality.label_variants(fact)._jdf.queryExecution().executedPlan().toString()
-    assert variants.count("FileScan") == 1
+    # Labels beyond ASCII take another way than the rest; both come from one aggregation, once it has run.
+    variants = quality.label_variants(fact)
+    variants.collect()
+    run = variants._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert (run.count("FileScan"), run.count("ReusedExchange")) == (1, 1)
     for df in (reports.loyalty_score(fact, "2024-06-01"), reports.promo_response(fact), reports.city_metrics(summaries.daily_city_metrics(fact))):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
