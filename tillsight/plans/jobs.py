@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillsight.operators import (
@@ -20,6 +21,7 @@ from tillsight.operators import (
     baskets,
     breakdowns,
     demand,
+    item_revenue as revenue,
     items,
     labels,
     landing,
@@ -430,6 +432,15 @@ def item_seasonal_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return items.seasonal_trends(items.monthly_baskets(fact(spark, data_dir), _known_items(spark, data_dir)))
 
 
+def item_revenue(spark: SparkSession, data_dir: str, learn_before: str = "2024-01-01") -> DataFrame:
+    """What each item sold and is estimated to have brought in, the best seller first.
+
+    Prices are learned from rows dated before ``learn_before``.
+    """
+    found = revenue.item_revenue(fact(spark, data_dir), _known_items(spark, data_dir), learn_before)
+    return found.orderBy(F.desc("revenue"), "item")
+
+
 # Models ----------------------------------------------------------------------
 
 
