@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import tillsight.llm.near_duplicates as near_duplicates_module
 import tillsight.llm.repeated_passages as repeated_passages
 from tests.llm.samples import SCHEMA, documents, odd_texts, prose
 from tillsight.llm.components import components
@@ -50,6 +51,40 @@ def test_near_duplicates_match_all_pairs(spark):
     }
 
 
+@pytest.mark.parametrize("block", [near_duplicates_module.BLOCK_SIGNATURES, 3])
+def test_candidates_are_all_pairs_with_close_signatures(spark, monkeypatch, block):
+    """Made-up signatures around a few centres, some of them joined only through others."""
+    monkeypatch.setattr(near_duplicates_module, "BLOCK_SIGNATURES", block)
+    draw = np.random.default_rng(3)
+    rows = []
+    for _centre in range(4):
+        centre = draw.integers(0, 1 << 16, 80)
+        for errors in (0, 10, 15, 18, 20, 25, 28, 45, 50, 55):
+            changed = draw.permutation(80)[:errors]
+            rows.append(np.where(np.isin(np.arange(80), changed), draw.integers(0, 1 << 16, 80), centre).astype(np.uint16))
+    group = list(range(len(rows)))
+    for _ in rows:
+        for i, a in enumerate(rows):
+            for j, b in enumerate(rows):
+                # Beyond 31 errors two signatures need not share a key, but these are joined through others.
+                if (a != b).sum() <= 31:
+                    group[i] = group[j] = min(group[i], group[j])
+    table = spark.createDataFrame([(i, r.tobytes()) for i, r in enumerate(rows)], "id long, signature binary")
+    found = {r.node: r.component for r in near_duplicates_module.candidates(table).collect()}
+    assert {i: found.get(i, i) for i in range(len(rows))} == dict(enumerate(group))
+
+
+def test_pages_of_one_template_are_not_candidates(spark):
+    """Made-up pages that share nearly half of their words, but are no near copies."""
+    shared = prose(7, 90)
+    texts = {k: shared + " " + prose(1000 + k, 110) for k in range(400)}
+    signed = documents(spark, texts).select("doc_id", "text").mapInArrow(
+        near_duplicates_module._sign, "doc_id long, n_shingles long, set_a long, set_b long, signature binary"
+    )
+    found = near_duplicates_module.candidates(signed.selectExpr("doc_id AS id", "signature"))
+    assert found.count() <= 40
+
+
 def test_near_duplicates_of_odd_tables(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
     without_id = near_duplicates(documents(spark, odd_texts())).where("doc_id is null").collect()

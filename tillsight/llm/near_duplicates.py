@@ -1,20 +1,22 @@
 """Near-duplicate documents by a multi-index Hamming join of MinHash signatures.
 
-A document is the set of its distinct five-word shingles. Its signature holds 50
-symbols: the low 16 bits of the least hash of the set under 50 hash functions. Two
+A document is the set of its distinct five-word shingles. Its signature holds 80
+symbols: the low 16 bits of the least hash of the set under 80 hash functions. Two
 signatures differ in about as many positions as the Jaccard distance of the sets
-says, a quarter of them at a similarity of 0.75.
+says, a quarter of them at a similarity of 0.75. Documents are candidates for each other
+if their signatures differ in at most 40 positions.
 
-The 50 positions form 10 chunks of 5. If two signatures differ in at most 19
+The 80 positions form 16 chunks of 5. If two signatures differ in at most 31
 positions, then by the pigeonhole principle some chunk differs in at most one. Each
 document is therefore filed under every chunk with each one of its positions left
-out: 50 keys of four symbols. All pairs within 19 errors meet under a common key, and
-pairs beyond that usually do too: at a similarity of 0.75 all but 1 in 20,000 pairs
-meet, at 0.8 all but 1 in 600,000.
+out: 80 keys of four symbols. All pairs within 31 errors meet under a common key, and
+candidates beyond that usually do too: at a similarity of 0.75 all but 1 in 2,000,000 pairs
+meet and are candidates, and fewer are missed above it.
 
-Documents with equal sets count as one from the start, so copies cost nothing.
-Documents that meet are compared on their full sets, in blocks of bounded size, and a
-block returns a spanning forest of its links, never its pairs.
+Documents with equal sets count as one from the start, so copies cost nothing. Under each key,
+documents are compared by signature, first with one of them, then only those that this did not
+join with it. Documents that candidates join are compared on their full sets, in blocks
+of bounded size. A block returns a spanning forest of its links, never its pairs.
 """
 
 from __future__ import annotations
@@ -32,10 +34,14 @@ from tillsight.llm.words import SPACED, find_words, mix, shingles, text_slices
 from tillsight.session import checkpoint_root
 
 SHINGLE_WORDS = 5
-CHUNKS, CHUNK_SYMBOLS, CHUNK_ERRORS = 10, 5, 1
+CHUNKS, CHUNK_SYMBOLS, CHUNK_ERRORS = 16, 5, 1
 SYMBOLS = CHUNKS * CHUNK_SYMBOLS
+#: Positions in which the signatures of candidates may differ.
+MOST_ERRORS = 40
 #: Documents of one group that a task compares with another such block.
 BLOCK_DOCUMENTS = 400
+#: Signatures under one key that a task compares with another such block.
+BLOCK_SIGNATURES = 2000
 
 _SEEDS = mix(np.arange(1, 2 * SYMBOLS + 1, dtype=np.uint64)).reshape(2, SYMBOLS)
 _FACTORS, _MASKS = _SEEDS[0] | np.uint64(1), _SEEDS[1]
@@ -62,10 +68,8 @@ def near_duplicates(documents: DataFrame, similarity_percent: int = 75) -> DataF
     classes = filled.groupBy("set_a", "set_b").agg(
         F.min("doc_id").alias("first_id"), F.any_value("signature").alias("signature")
     )
-    keys = classes.where("first_id is not null").select("first_id", "signature").mapInArrow(_keys, "key long, id long")
-    pivots = keys.groupBy("key").agg(F.min("id").alias("pivot"), F.count("*").alias("n")).where("n > 1")
-    meetings = keys.join(pivots, "key").where("id <> pivot").select(F.col("id").alias("a"), F.col("pivot").alias("b"))
-    links = _confirmed(components(meetings), texts, similarity_percent)
+    signatures = classes.where("first_id is not null").select(F.col("first_id").alias("id"), "signature")
+    links = _confirmed(candidates(signatures), texts, similarity_percent)
     found = components(links)
     by_class = (
         classes.select("set_a", "set_b", "first_id")
@@ -82,6 +86,44 @@ def near_duplicates(documents: DataFrame, similarity_percent: int = 75) -> DataF
     )
 
 
+def candidates(signatures: DataFrame) -> DataFrame:
+    """Groups of documents joined by signatures that differ in few positions: ``node``, ``component``.
+
+    ``signatures`` has ``id`` and ``signature``. Documents without a candidate are left out.
+    """
+    keys = signatures.mapInArrow(_keys, "key long, id long")
+    pivots = keys.groupBy("key").agg(F.min("id").alias("pivot"), F.count("*").alias("n")).where("n > 1")
+    met = keys.join(pivots, "key").checkpoint()
+    # Each document against the first one under the same key.
+    pairs = met.where("id <> pivot").select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct()
+    for side in ("a", "b"):
+        pairs = pairs.join(signatures.select(F.col("id").alias(side), F.col("signature").alias(f"of_{side}")), side)
+    joined = components(pairs.mapInArrow(_close, "a long, b long")).checkpoint()
+    # What the first one did not join is compared with everything under the key.
+    placed = (
+        met.where("n > 2")
+        .join(joined, F.col("id") == F.col("node"), "left")
+        .select("key", "id", "n", (F.col("id") == F.col("pivot")).alias("first"), F.coalesce("component", "id").alias("side"))
+    )
+    homes = placed.groupBy("key").agg(F.max(F.when(F.col("first"), F.col("side"))).alias("home"))
+    placed = placed.join(homes, "key").withColumn("apart", F.col("side") != F.col("home"))
+    parts = placed.where("apart").groupBy("key").agg(
+        F.ceil(F.count("*") / BLOCK_SIGNATURES).cast("int").alias("rows"),
+        F.ceil(F.max("n") / BLOCK_SIGNATURES).cast("int").alias("columns"),
+    )
+    placed = placed.join(parts, "key")
+
+    def dealt(own: str, other: str) -> list:
+        part = F.pmod(F.xxhash64("id"), F.col(own)).cast("int").alias(own)
+        return [part, F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other)]
+
+    rows = placed.where("apart").select("key", "id", F.lit(True).alias("apart"), *dealt("rows", "columns"))
+    columns = placed.select("key", "id", F.lit(False).alias("apart"), *dealt("columns", "rows"))
+    cells = rows.unionByName(columns).join(signatures, "id").groupBy("key", "rows", "columns")
+    more = cells.applyInArrow(_close_forest, "a long, b long")
+    return components(joined.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
+
+
 def _confirmed(groups: DataFrame, texts: DataFrame, similarity_percent: int) -> DataFrame:
     """Links between the documents of each group, as a forest: columns ``a``, ``b``.
 
@@ -145,9 +187,8 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if not batch.num_rows:
             continue
-        ids = batch.column("first_id")
-        symbols = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint16)
-        symbols = symbols.reshape(-1, CHUNKS, CHUNK_SYMBOLS).astype(np.uint64)
+        ids = batch.column("id")
+        symbols = _symbols(batch.column("signature")).reshape(-1, CHUNKS, CHUNK_SYMBOLS).astype(np.uint64)
         kept = combinations(range(CHUNK_SYMBOLS), CHUNK_SYMBOLS - CHUNK_ERRORS)
         for number, positions in enumerate(kept):
             for chunk in range(CHUNKS):
@@ -158,6 +199,39 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.RecordBatch.from_arrays([pa.array(packed.view(np.int64)), ids], ["key", "id"])
 
 
+def _symbols(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint16).reshape(-1, SYMBOLS)
+
+
+def _close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep the pairs whose signatures differ in few positions."""
+    for batch in batches:
+        errors = (_symbols(batch.column("of_a")) != _symbols(batch.column("of_b"))).sum(axis=1)
+        yield batch.select(["a", "b"]).filter(pa.array(errors <= MOST_ERRORS))
+
+
+def _close_forest(cell: pa.Table) -> pa.Table:
+    """Join the documents set apart with all others of the cell whose signatures are close."""
+    apart = cell.column("apart").to_numpy()
+    nodes, symbols = cell.column("id").to_numpy(), _symbols(cell.column("signature"))
+    rows, columns = nodes[apart], nodes[~apart]
+    errors = np.zeros((len(rows), len(columns)), np.uint8)
+    for k in range(SYMBOLS):
+        errors += symbols[apart, k][:, None] != symbols[~apart, k][None, :]
+    close = errors <= MOST_ERRORS
+    none = len(columns)
+    least = np.arange(none, dtype=np.int32)
+    while True:
+        of_rows = np.where(close, least[None, :], none).min(axis=1, initial=none)
+        lower = np.minimum(least, np.where(close, of_rows[:, None], none).min(axis=0, initial=none))
+        if (lower == least).all():
+            break
+        least = lower
+    found = of_rows < none
+    a, b = np.concatenate([rows[found], columns]), np.concatenate([columns[of_rows[found]], columns[least]])
+    return pa.table({"a": pa.array(a[a != b], pa.int64()), "b": pa.array(b[a != b], pa.int64())})
+
+
 def _links(block: pa.Table, similarity_percent: int) -> pa.Table:
     """Compare all sets of a block and return a spanning forest of its links."""
     nodes = block.column("node").to_numpy()
