@@ -36,6 +36,8 @@ from tillsight.session import checkpoint_root
 SHINGLE_WORDS = 5
 CHUNKS, CHUNK_SYMBOLS, CHUNK_ERRORS = 16, 5, 1
 SYMBOLS = CHUNKS * CHUNK_SYMBOLS
+#: Text signed at a time: its hashes, gone through once per symbol, then stay in the processor's cache.
+SIGNED_BYTES = 1 << 20
 #: Positions in which the signatures of candidates may differ.
 MOST_ERRORS = 40
 #: Documents of one group that a task compares with another such block.
@@ -157,7 +159,7 @@ def _shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids = batch.column("doc_id")
-        for texts in text_slices(batch.column("text")):
+        for texts in text_slices(batch.column("text"), SIGNED_BYTES):
             hashes, first = shingles(find_words(texts, SPACED), SHINGLE_WORDS)
             sizes, digests = np.zeros(len(texts), np.int64), np.zeros((2, len(texts)), np.uint64)
             for k, (start, end) in enumerate(zip(first[:-1], first[1:], strict=True)):
@@ -167,8 +169,9 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             filled = np.flatnonzero(sizes)
             signature = np.zeros((len(texts), SYMBOLS), np.uint16)
             if len(filled):
+                short = (hashes >> np.uint64(32)).astype(np.uint32)
                 for k in range(SYMBOLS):
-                    hashed = (hashes ^ _MASKS[k]) * _FACTORS[k]
+                    hashed = (short ^ _MASKS[k].astype(np.uint32)) * _FACTORS[k].astype(np.uint32)
                     signature[filled, k] = np.minimum.reduceat(hashed, first[filled]).astype(np.uint16)
             yield pa.RecordBatch.from_arrays(
                 [
