@@ -106,6 +106,19 @@ def test_frequent_itemsets_match_brute_force(tx):
     assert got == frequent
 
 
+def test_item_sets_of_any_size_come_from_rows_counted_together(spark):
+    products = ["d, c, b, a", "a, b, c", "a, b, a, e", "", None, "f"] * 50
+    rows = spark.createDataFrame([(p,) for p in products], "product string")
+    got = {tuple(r["items"]): (r.set_size, r.baskets) for r in baskets.frequent_itemsets(rows, 1 / 6).collect()}
+    held = [sorted(set(p.split(", "))) if p else [] for p in products]
+    every = Counter(s for b in held for k in range(1, len(b) + 1) for s in itertools.combinations(b, k))
+    assert got == {s: (len(s), count) for s, count in every.items()} and ("a", "b", "c", "d") in got
+    later = spark.createDataFrame([([], b, 1) for b in held], "items array<string>, later array<string>, baskets long")
+    assert sorted((r.later, r.baskets) for r in baskets._counted(later).collect()) == [
+        (["a", "b", "c"], 50), (["a", "b", "c", "d"], 50), (["a", "b", "e"], 50)
+    ]
+
+
 def test_replace_keeps_old_table_when_rebuild_fails(spark, tx):
     table = f"replace_{unique_suffix()}.daily_city_metrics"
     catalog.summary_replace(summaries.daily_city_metrics(tx), table, ["metric_date", "city"])

@@ -8,12 +8,14 @@ rows.
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.measures import n
 from tillsight.functions.text import basket_items
+from tillsight.session import checkpoint_root
 
 
 def item_counts(tx: DataFrame) -> DataFrame:
@@ -69,19 +71,48 @@ def product_pairs(tx: DataFrame, k: int = 50) -> DataFrame:
 def frequent_itemsets(tx: DataFrame, min_support: float = 0.005) -> DataFrame:
     """Every item set contained in at least ``min_support`` of all baskets.
 
-    Uses Spark ML's parallel FP-growth over the distinct items of each
-    basket; every row counts, empty baskets included. Output: items (sorted
-    by code point), set_size, baskets and support.
+    Sets grow by one item at a time. Each frequent set keeps the later items of the baskets
+    that hold it, as far as they extend it to a frequent set, and equal rows are counted
+    together. Every row counts, empty baskets included. Output: items (sorted by code point),
+    set_size, baskets and support.
     """
-    baskets = tx.select(F.array_distinct(basket_items("product")).alias("items"))
+    checkpoint_root(tx.sparkSession)
     total = tx.count()
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=1.0).fit(baskets)
-    return model.freqItemsets.select(
-        F.array_sort("items").alias("items"),
+    least = min_support * total
+    listed = tx.select(F.array_distinct(basket_items("product")).alias("listed"))
+    single = listed.select(F.explode("listed").alias("item")).groupBy("item").agg(n().alias("baskets"))
+    single = single.where(F.col("baskets") >= least).checkpoint()
+    levels = [single.select(F.array("item").alias("items"), "baskets")]
+    # Each is in a share of all baskets, so they are few, however many items there are.
+    frequent = [row["item"] for row in single.select("item").collect()]
+    later = F.sort_array(F.filter("listed", lambda item: item.isin(frequent)))
+    rows = _counted(listed.select(F.array().cast("array<string>").alias("items"), later.alias("later"), F.lit(1).alias("baskets")))
+    while True:
+        rows = rows.select("items", "later", "baskets", F.posexplode("later").alias("place", "item")).select(
+            F.concat("items", F.array("item")).alias("items"),
+            F.slice("later", F.col("place") + 2, F.size("later")).alias("later"),
+            "baskets",
+        )
+        extended = rows.select("items", F.explode("later").alias("item"), "baskets").groupBy("items", "item")
+        found = extended.agg(F.sum("baskets").alias("baskets")).where(F.col("baskets") >= least).checkpoint()
+        if found.isEmpty():
+            break
+        levels.append(found.select(F.concat("items", F.array("item")).alias("items"), "baskets"))
+        more = F.broadcast(found.groupBy("items").agg(F.collect_list("item").alias("more")))
+        rows = _counted(rows.join(more, "items").select("items", F.array_intersect("later", "more").alias("later"), "baskets"))
+    return reduce(DataFrame.unionByName, levels).select(
+        "items",
         F.size("items").cast("long").alias("set_size"),
-        F.col("freq").cast("long").alias("baskets"),
-        (F.col("freq") / F.lit(float(total))).alias("support"),
-    ).filter(F.col("baskets") >= F.lit(min_support * total))
+        "baskets",
+        (F.col("baskets") / F.lit(float(total))).alias("support"),
+    )
+
+
+def _counted(rows: DataFrame) -> DataFrame:
+    """Put equal rows together, without those that can't make a set larger by two items."""
+    # The one-element explode keeps the filter above it, so that ``later`` is worked out once.
+    rows = rows.select("items", F.explode(F.array("later")).alias("later"), "baskets").where("size(later) > 1")
+    return rows.groupBy("items", "later").agg(F.sum("baskets").alias("baskets")).checkpoint()
 
 
 TOP_PRODUCTS_SQL = """
