@@ -9,8 +9,10 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, LongType, StructField, StructType
 
 from tillsight.operators.quality import dedupe_fact_rows
 from tillsight.session import checkpoint_root
@@ -19,6 +21,7 @@ SEPARATOR = ", "
 #: Item names that every task gets at once.
 BLOCK_NAMES = 1_000_000
 _ITEMS = "array<struct<item: string, known: boolean>>"
+_BASKET = pa.list_(pa.struct([("item", pa.string()), ("known", pa.bool_())]))
 #: A run of pieces is kept as one number: its start times this, plus its length.
 _START = 1 << 20
 
@@ -38,22 +41,27 @@ def with_items(tx: DataFrame, known: DataFrame) -> DataFrame:
     back; the empty product, and null, have none.
     """
     checkpoint_root(tx.sparkSession)
+    tx = tx.hint("rebalance", "product")  # tasks of one size, however the table's files are cut
     known = known.select("item").checkpoint()
     blocks = max(1, -(-known.count() // BLOCK_NAMES))
-    out = tx.withColumn("spans", F.lit(None).cast("array<long>")).withColumn("basket", F.lit(None).cast(_ITEMS))
+    # Array columns are slow to hand to Python, so the first block gets the rows without them.
+    out, between = tx, StructType([*tx.schema, StructField("spans", ArrayType(LongType()))])
+    done = StructType([*tx.schema, StructField("basket", DataType.fromDDL(_ITEMS))])
     for number in range(blocks):
         rows = known.where(F.pmod(F.xxhash64("item"), F.lit(blocks)) == number).collect()
         names = tx.sparkSession.sparkContext.broadcast(_sizes({row["item"] for row in rows}))
-        last = number + 1 == blocks
+        first, last = number == 0, number + 1 == blocks
 
-        def find(batches: Iterator[pa.RecordBatch], names=names, last=last) -> Iterator[pa.RecordBatch]:
+        def find(batches: Iterator[pa.RecordBatch], names=names, first=first, last=last) -> Iterator[pa.RecordBatch]:
             for batch in batches:
+                if first:
+                    batch = batch.append_column("spans", pa.nulls(len(batch), pa.list_(pa.int64())))
                 yield _cut(batch, names.value) if last else _with_spans(batch, names.value)
 
-        out = out.mapInArrow(find, out.schema)
+        out = out.mapInArrow(find, done if last else between)
         if not last:
             out = out.checkpoint()  # one block of names in memory at a time
-    return out.drop("spans")
+    return out
 
 
 #: Names, and how many pieces the names of several pieces have, by their first piece.
@@ -89,20 +97,46 @@ def _with_spans(batch: pa.RecordBatch, known: Names) -> pa.RecordBatch:
 
 
 def _cut(batch: pa.RecordBatch, known: Names) -> pa.RecordBatch:
-    at = batch.schema.get_field_index("basket")
+    names, sizes = known
+    product = batch.column("product")
+    pieces = pc.split_pattern(product, SEPARATOR)
+    ends = pc.cumulative_sum(pc.fill_null(pc.list_value_length(pieces), 0)).to_pylist()
+    single = pieces.flatten().dictionary_encode()
+    different = single.dictionary.to_pylist()
+    baskets = _baskets([0, *ends], single.dictionary_decode(), _each(single, [piece in names for piece in different]))
+    # Only empty products, and those with a piece that longer names begin with or with names found before, differ.
+    begins = _each(single, [piece in sizes for piece in different])
+    row = pc.list_parent_indices(pieces)
+    found = pc.fill_null(pc.greater(pc.list_value_length(batch.column("spans")), 0), False)
+    longer = {*row.filter(begins).to_pylist(), *pc.indices_nonzero(found).to_pylist()}
+    longer.update(pc.indices_nonzero(pc.equal(product, "")).to_pylist())
+    if longer:
+        rows = sorted(longer)
+        places = list(range(len(batch)))
+        for place, changed in enumerate(rows, len(batch)):
+            places[changed] = place
+        baskets = pa.concat_arrays([baskets, _best_baskets(batch.take(pa.array(rows)), known)]).take(pa.array(places))
+    return batch.drop_columns("spans").append_column("basket", baskets)
+
+
+def _each(pieces: pa.DictionaryArray, values: list[bool]) -> pa.Array:
+    """The value of each piece, from those of the different ones."""
+    return pa.array(values, pa.bool_()).take(pieces.indices)
+
+
+def _baskets(ends: list[int], items: pa.Array, sure: pa.Array) -> pa.ListArray:
+    lines = pa.StructArray.from_arrays([items, sure], fields=list(_BASKET.value_type))
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), lines, _BASKET)
+
+
+def _best_baskets(batch: pa.RecordBatch, known: Names) -> pa.ListArray:
     ends, items, sure = [0], [], []
     for pieces, spans in _rows(batch, known):
-        if any(span % _START > 1 for span in spans):
-            pieces, flags = _best_items(pieces, spans)
-        else:
-            single = set(spans)
-            flags = [start * _START + 1 in single for start in range(len(pieces))]
-        items += pieces
+        names, flags = _best_items(pieces, spans)
+        items += names
         sure += flags
         ends.append(len(items))
-    kind = batch.schema.field(at).type
-    lines = pa.StructArray.from_arrays([pa.array(items, pa.string()), pa.array(sure, pa.bool_())], fields=list(kind.value_type))
-    return batch.set_column(at, batch.schema.field(at), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), lines, kind))
+    return _baskets(ends, pa.array(items, pa.string()), pa.array(sure, pa.bool_()))
 
 
 def _best_items(pieces: list[str], spans: list[int]) -> tuple[list[str], list[bool]]:
