@@ -7,6 +7,11 @@ rarely bought towards the mean price of all.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import CountVectorizer, Normalizer
 from pyspark.ml.regression import LinearRegression
@@ -62,17 +67,28 @@ def item_revenue(tx: DataFrame, known: DataFrame, learn_before: str) -> DataFram
     names = F.transform("basket", lambda line: line["item"]).alias("items")
     early = (F.col("transaction_ts") < F.lit(learn_before).cast("timestamp_ntz")).alias("early")
     cut = with_items(tx.select("product", "total_cost", "transaction_ts"), known)
-    baskets = cut.select(F.monotonically_increasing_id().alias("row"), "total_cost", early, names).checkpoint()
+    baskets = cut.select("total_cost", early, names).checkpoint()
     prices, mean = unit_prices(baskets.where("early"))
+    by_item = tx.sparkSession.sparkContext.broadcast({row["item"]: row["unit_price"] for row in prices.collect()})
+
+    def share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield _shares(batch, by_item.value, mean)
+
+    costs = baskets.select(F.coalesce(F.col("total_cost").cast("double"), F.lit(0.0)).alias("cost"), "items")
+    shared = costs.where("size(items) > 0").mapInArrow(share, "item string, units long, revenue double")
+    sums = shared.groupBy("item").agg(F.sum("units").alias("units"), F.sum("revenue").alias("revenue"))
     price = F.coalesce("unit_price", F.lit(mean)).alias("unit_price")
-    listed = baskets.select("row", F.col("total_cost").cast("double").alias("cost"), F.explode("items").alias("item"))
-    lines = listed.groupBy("row", "cost", "item").agg(F.count("*").alias("units"))
-    lines = lines.join(prices, "item", "left").select("row", "cost", "item", "units", price)
-    worth = F.col("units") * F.col("unit_price")
-    basket = lines.groupBy("row").agg(F.sum(worth).alias("basket_worth"))
-    shared = lines.join(basket, "row").withColumn("part", F.col("cost") * worth / F.col("basket_worth"))
-    return shared.groupBy("item").agg(
-        F.sum("units").alias("units"),
-        F.first("unit_price").alias("unit_price"),
-        F.coalesce(F.sum("part"), F.lit(0.0)).alias("revenue"),
-    )
+    return sums.join(prices, "item", "left").select("item", "units", price, "revenue")
+
+
+def _shares(baskets: pa.RecordBatch, prices: dict[str, float], mean: float) -> pa.RecordBatch:
+    """Share each basket's cost among its units by their prices, and sum up by item."""
+    listed = baskets.column("items")
+    items = listed.flatten().dictionary_encode()
+    names, item = items.dictionary, items.indices.to_numpy()
+    row = pc.list_parent_indices(listed).to_numpy()
+    price = np.array([prices.get(name, mean) for name in names.to_pylist()])[item]
+    part = (baskets.column("cost").to_numpy() / np.bincount(row, price))[row] * price
+    units, revenue = np.bincount(item, minlength=len(names)), np.bincount(item, part, len(names))
+    return pa.RecordBatch.from_arrays([names, pa.array(units), pa.array(revenue)], ["item", "units", "revenue"])
