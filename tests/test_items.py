@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillsight.operators import items
 from tillsight.plans import jobs
+from tillsight.schema import FACT_SCHEMA
 
 
 def _best(product, known):
@@ -72,3 +73,12 @@ def test_a_planted_season_is_found(spark):
             assert math.isclose(seasonal.rest, plain.rest, abs_tol=1e-8)
             assert math.isclose(plain.rest + plain.season + plain.trend, flat[k], abs_tol=1e-8)
     assert all(r.season is None and r.rest is None for r in found if r["item"] == "short")
+
+
+def test_rows_are_dealt_out_anew_and_cut_once(spark):
+    known = spark.createDataFrame([("a, b",)], "item string")
+    rows = spark.createDataFrame([("a, b, c",)], "product string")
+    plan = items.with_items(rows, known)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow") == 1 and "RebalancePartitions" in plan and "spans" not in plan
+    monthly = items.monthly_baskets(spark.createDataFrame([], FACT_SCHEMA), known)
+    assert "MapInArrow" not in monthly._jdf.queryExecution().optimizedPlan().toString()

@@ -178,8 +178,9 @@ def monthly_baskets(tx: DataFrame, known: DataFrame) -> DataFrame:
     """
     month = F.trunc("transaction_ts", "month").alias("month")
     items = F.explode(F.array_distinct(F.transform("basket", lambda line: line["item"]))).alias("item")
-    counts = with_items(dedupe_fact_rows(tx), known).select(items, month).groupBy("item", "month")
-    counts = counts.agg(F.count("*").alias("baskets"))
+    listed = dedupe_fact_rows(tx).select("product", "transaction_ts")
+    counts = with_items(listed, known).select(items, month).groupBy("item", "month")
+    counts = counts.agg(F.count("*").alias("baskets")).checkpoint()  # used twice below
     ends = tx.select(month).agg(F.min("month").alias("first"), F.max("month").alias("last"))
     months = F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 MONTH"))).alias("month")
     # A row for every month of each item, without baskets, and the one row of the table's ends.
