@@ -8,7 +8,9 @@ import random
 from collections import Counter, defaultdict
 from decimal import Decimal
 
-from tillsight.operators.item_revenue import item_revenue
+import pyarrow as pa
+
+from tillsight.operators.item_revenue import _shares, item_revenue
 
 SCHEMA = "product string, total_cost decimal(12,2), transaction_ts timestamp_ntz, item string"
 PRICES = {"Tea": 3.0, "Beans, Black": 7.5, "Oil": 12.0, "Salt": 1.0, "Rice": 5.0}
@@ -60,3 +62,10 @@ def test_tables_without_earlier_or_any_rows(spark):
     free = [("Tea, Oil", Decimal("0.00"), dt.datetime(2023, 3, 1))]
     found = item_revenue(_sales(spark, free), _known(spark), "2024-01-01").collect()
     assert all(r.unit_price > 0 and r.revenue == 0 for r in found) and len(found) == 2
+
+
+def test_a_batch_of_baskets_is_summed_up_by_item():
+    batch = pa.RecordBatch.from_pydict({"cost": [8.0, 3.0], "items": [["Tea", "Oil", "Tea"], ["Tea", "Soap"]]})
+    found = _shares(batch, {"Tea": 1.0, "Oil": 2.0}, mean=0.5).to_pylist()
+    assert {r["item"]: (r["units"], r["revenue"]) for r in found} == {"Tea": (3, 6.0), "Oil": (1, 4.0), "Soap": (1, 1.0)}
+    assert len(found) == 3
