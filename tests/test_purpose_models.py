@@ -46,3 +46,5 @@ def test_recommendations_are_ranked_known_items(spark, sf001):
     assert per_customer and all(sorted(r.ranks) == list(range(1, len(r.ranks) + 1)) for r in per_customer)
     known = {r.item for r in tx.select(F.explode(F.split("product", ", ")).alias("item")).distinct().collect()}
     assert {r.item for r in recs.select("item").distinct().collect()} <= known
+    # The baskets are split once, before the items are numbered.
+    assert "split(" not in recs._jdf.queryExecution().optimizedPlan().toString()

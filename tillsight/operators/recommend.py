@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.measures import n
 from tillsight.functions.text import basket_items
-
+from tillsight.session import checkpoint_root
 
 #: Parts in which names are numbered.
 BUCKETS = 1024
@@ -45,8 +45,9 @@ def numbered(rows: DataFrame, column: str, number: str) -> DataFrame:
 
 def item_recommendations(tx: DataFrame, k: int = 5, rank: int = 16, seed: int = 3) -> DataFrame:
     """customer_name, rank (1..k), item, score: the items scoring highest for each customer."""
-    counts = customer_item_counts(tx)
-    users, labels = numbered(counts, "customer_name", "user"), numbered(counts, "item", "item_id")
+    checkpoint_root(tx.sparkSession)
+    counts = customer_item_counts(tx).checkpoint()  # the numbers and the model all start from it
+    users, labels = numbered(counts, "customer_name", "user").checkpoint(), numbered(counts, "item", "item_id").checkpoint()
     indexed = counts.join(users, "customer_name").join(labels, "item").select(
         "user", "item_id", F.col("baskets").cast("float")
     )
