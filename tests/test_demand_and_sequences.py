@@ -67,9 +67,8 @@ def _by_levels(members, least):
     return found
 
 
-@pytest.mark.parametrize("longest", [10_000, 18])
-def test_sequences_equal_a_search_by_levels(spark, sf0001, monkeypatch, longest):
-    monkeypatch.setattr(sequences, "LONGEST", longest)  # 18: the busiest members are searched in stretches
+@pytest.mark.parametrize("busiest", [0, 3])
+def test_sequences_equal_a_search_by_levels(spark, sf0001, monkeypatch, busiest):
     purchases = spark.read.parquet(f"{sf0001}/member_purchases.parquet")
     odd = spark.createDataFrame(
         [(-1, -1, dt.datetime(2021, 1, 1), ["x", None, "x"]), (-2, -2, dt.datetime(2021, 1, 1), None)], purchases.schema
@@ -79,8 +78,10 @@ def test_sequences_equal_a_search_by_levels(spark, sf0001, monkeypatch, longest)
     for r in sorted(purchases.collect(), key=lambda r: (r.purchase_ts, r.purchase_id)):
         by_member.setdefault(r.member_id, []).append({i for i in r["items"] or [] if i is not None})
     least = -(-len(by_member) * 15 // 100)
+    longest = sorted(map(len, by_member.values()))[-1 - busiest]
+    monkeypatch.setattr(sequences, "LONGEST", longest)  # members with more purchases are searched in stretches
     want = _by_levels(list(by_member.values()), least)
     got = sequences.frequent_sequences(purchases, 0.15).collect()
     assert {tuple(map(tuple, r.sequence)): r.members for r in got} == want and len(got) == len(want)
     assert all(r.support == r.members / len(by_member) for r in got)
-    assert 0 < sum(len(b) > 18 for b in by_member.values()) < least
+    assert (0 < sum(len(b) > longest for b in by_member.values()) < least) == (busiest > 0)
