@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import re
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +19,7 @@ from tillsight.llm.near_duplicates import near_duplicates
 from tillsight.llm.repeated_lines import without_repeated_lines
 from tillsight.llm.repeated_passages import report_repeated_passages
 from tillsight.llm.suffix_sort import equal_prefixes
+from tillsight.session import checkpoint_root
 
 
 def copies() -> dict[int, str]:
@@ -97,6 +100,23 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert found == {**{i: 0 for i in range(41)}, **{i: 100 for i in range(100, 140)}}
 
 
+def test_components_of_few_edges_leave_few_files(spark):
+    folder = Path(urlparse(checkpoint_root(spark)).path)
+    conf = {"spark.sql.shuffle.partitions": "100", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    old = {key: spark.conf.get(key) for key in conf}
+    before = set(folder.rglob("part-*"))
+    try:
+        for key, value in conf.items():
+            spark.conf.set(key, value)
+        found = components(spark.createDataFrame([(k, k + 1) for k in range(20)], "a long, b long")).collect()
+    finally:
+        for key, value in old.items():
+            spark.conf.set(key, value)
+    assert {r.node: r.component for r in found} == dict.fromkeys(range(21), 0)
+    # The first checkpoint has as many files as the shuffle before it, those of the passes one for each core.
+    assert len(set(folder.rglob("part-*")) - before) < 200
+
+
 def test_lines_seen_before_are_cut(spark):
     texts = {
         1: "a\nb\nc\nd\n",

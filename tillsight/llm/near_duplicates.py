@@ -107,8 +107,8 @@ def candidates(signatures: DataFrame) -> DataFrame:
         .join(joined, F.col("id") == F.col("node"), "left")
         .select("key", "id", "n", (F.col("id") == F.col("pivot")).alias("first"), F.coalesce("component", "id").alias("side"))
     )
-    homes = placed.groupBy("key").agg(F.max(F.when(F.col("first"), F.col("side"))).alias("home"))
-    placed = placed.join(homes, "key").withColumn("apart", F.col("side") != F.col("home"))
+    homes = placed.where("first").select("key", F.col("side").alias("home")).distinct()
+    placed = placed.join(homes, "key").select("key", "id", "n", (F.col("side") != F.col("home")).alias("apart")).checkpoint()
     parts = placed.where("apart").groupBy("key").agg(
         F.ceil(F.count("*") / BLOCK_SIGNATURES).cast("int").alias("rows"),
         F.ceil(F.max("n") / BLOCK_SIGNATURES).cast("int").alias("columns"),
