@@ -85,3 +85,19 @@ def test_sequences_equal_a_search_by_levels(spark, sf0001, monkeypatch, busiest)
     assert {tuple(map(tuple, r.sequence)): r.members for r in got} == want and len(got) == len(want)
     assert all(r.support == r.members / len(by_member) for r in got)
     assert (0 < sum(len(b) > longest for b in by_member.values()) < least) == (busiest > 0)
+
+
+def test_sequences_are_searched_in_many_small_tasks(spark, sf0001, monkeypatch):
+    parts = []
+
+    class Watched(sequences.PrefixSpan):
+        def findFrequentSequentialPatterns(self, dataset):
+            parts.append(dataset.rdd.getNumPartitions())
+            return super().findFrequentSequentialPatterns(dataset)
+
+    monkeypatch.setattr(sequences, "PrefixSpan", Watched)
+    purchases = spark.read.parquet(f"{sf0001}/member_purchases.parquet")
+    whole = sequences.frequent_sequences(purchases, 0.3).collect()
+    monkeypatch.setattr(sequences, "TASK_ITEMS", 50)  # fewer than follow most beginnings
+    assert whole and sorted(sequences.frequent_sequences(purchases, 0.3).collect()) == sorted(whole)
+    assert min(parts) >= 200

@@ -21,6 +21,11 @@ from tillsight.session import checkpoint_root
 
 #: Purchases up to which a member is searched in one piece, and that one stretch has about.
 LONGEST = 10_000
+#: Tasks among which members are shared out, and then patterns by how they begin. With many tasks,
+#: each holds the purchases that follow few beginnings.
+PARTS = 200
+#: Items bought after one beginning that a task may hold. Where there are more, they stay with their members.
+TASK_ITEMS = 16_000_000
 
 Pattern = list[list[str]]
 
@@ -44,11 +49,11 @@ def frequent_sequences(purchases: DataFrame, min_support: float = 0.05) -> DataF
 
     short = baskets.join(F.broadcast(busy), "member_id", "left_anti")
     in_order = F.array_sort(F.collect_list(F.struct("purchase_ts", "purchase_id", "items")))
-    sequences = short.groupBy("member_id").agg(in_order.alias("s")).select(F.col("s.items").alias("sequence"))
-    sequences = sequences.checkpoint()
+    by_member = short.repartition(PARTS, "member_id").groupBy("member_id").agg(in_order.alias("s"))
+    sequences = by_member.select(F.col("s.items").alias("sequence")).checkpoint()
     # Busy members can lift a pattern by their number at most.
     share = (max(1, least - n_busy) - 0.5) / max(1, sequences.count())
-    span = PrefixSpan(minSupport=min(1.0, share), maxPatternLength=2**31 - 1)
+    span = PrefixSpan(minSupport=min(1.0, share), maxPatternLength=2**31 - 1, maxLocalProjDBSize=TASK_ITEMS)
     found = span.findFrequentSequentialPatterns(sequences)
     found = found.select(F.transform("sequence", lambda items: F.array_sort(items)).alias("sequence"), F.col("freq").alias("members"))
     if n_busy:
@@ -64,10 +69,13 @@ def frequent_sequences(purchases: DataFrame, min_support: float = 0.05) -> DataF
 def _frequent_items(purchases: DataFrame, least: int) -> DataFrame:
     """Purchases reduced to the items that at least ``least`` members have bought."""
     bought = purchases.select("member_id", F.explode(F.array_distinct("items")).alias("item")).where("item is not null")
-    items = bought.distinct().groupBy("item").count().where(F.col("count") >= least).select("item")
+    # Dealt out before repeats are dropped: a task that reads many purchases would hold all their items.
+    bought = bought.repartition(PARTS, "member_id", "item").distinct()
+    items = bought.groupBy("item").count().where(F.col("count") >= least).select("item")
     # Each is bought by a share of all members, so they are few, however many items there are.
-    frequent = F.broadcast(items.agg(F.collect_list("item").alias("frequent")))
-    kept = purchases.crossJoin(frequent).withColumn("items", F.array_sort(F.array_intersect("items", "frequent")))
+    frequent = [r["item"] for r in items.collect()]
+    bought_often = F.filter("items", lambda item: item.isin(frequent))
+    kept = purchases.withColumn("items", F.array_sort(F.array_distinct(bought_often)))
     return kept.where(F.size("items") > 0).select("purchase_id", "member_id", "purchase_ts", "items")
 
 
